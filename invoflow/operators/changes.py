@@ -42,7 +42,9 @@ def patch(column: str, source: str | Column | None = None, when: Column | None =
     return Write(column, value, cond)
 
 
-def fold_writes(changes: DataFrame, key: str, writes: Sequence[Write], seq: str = "change_seq") -> DataFrame:
+def fold_writes(
+    changes: DataFrame, key: str | Sequence[str], writes: Sequence[Write], seq: str = "change_seq"
+) -> DataFrame:
     """One row per key: for each target column, the last written value and its sequence number.
 
     Writes to the same column from different change kinds are merged: the column gets the value
@@ -61,14 +63,15 @@ def fold_writes(changes: DataFrame, key: str, writes: Sequence[Write], seq: str
         order = F.when(cond, F.col(seq))
         aggs.append(F.max_by(value, order).alias(f"_v_{column}"))
         aggs.append(F.max(order).alias(f"_s_{column}"))
-    return changes.groupBy(key).agg(*aggs)
+    keys = [key] if isinstance(key, str) else list(key)
+    return changes.groupBy(*keys).agg(*aggs)
 
 
 def apply_folded(
     table: DataFrame,
-    table_key: Column,
+    table_key: Column | Sequence[Column],
     folded: DataFrame,
-    key: str,
+    key: str | Sequence[str],
     columns: Iterable[str],
 ) -> DataFrame:
     """Overwrite ``columns`` of ``table`` where the folded changes wrote them; keep all table columns.
@@ -78,8 +81,16 @@ def apply_folded(
     size is small and splits skewed keys of ``table`` otherwise.
     """
     columns = list(columns)
-    renamed = folded.select(F.col(key).alias("_fold_key"), *[c for c in folded.columns if c != key])
-    joined = table.join(renamed, table_key == F.col("_fold_key"), "left")
+    keys = [key] if isinstance(key, str) else list(key)
+    table_keys = [table_key] if isinstance(table_key, Column) else list(table_key)
+    renamed = folded.select(
+        *[F.col(k).alias(f"_fold_key{i}") for i, k in enumerate(keys)], *[c for c in folded.columns if c not in keys]
+    )
+    cond = None
+    for i, tk in enumerate(table_keys):
+        part = tk == F.col(f"_fold_key{i}")
+        cond = part if cond is None else (cond & part)
+    joined = table.join(renamed, cond, "left")
     types = {f.name: f.dataType for f in table.schema.fields}
     updates = {
         c: F.when(F.col(f"_s_{c}").isNotNull(), F.col(f"_v_{c}")).otherwise(F.col(c)).cast(types[c])

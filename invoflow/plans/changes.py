@@ -18,6 +18,7 @@ from invoflow.functions.text import plain_number_text, trimmed
 from invoflow.operators.changes import Write, apply_folded, fold_writes, for_kind, patch, replace
 from invoflow.operators.latest import distinct_lines
 from invoflow.schemas import CLOSED_CODE, FUNDER_DECISION_WORDS
+from invoflow.sources.lake import is_committed, publish, read_published
 from invoflow.sources.tables import read_table
 
 TERMS, STATUS, PAYMENT, OUTLET_PAYMENT = "terms", "status", "payment", "outlet_payment"
@@ -480,3 +481,46 @@ SELECT change_seq, 'requester', k, 'Advance Status Update',
 FROM acc
 WHERE funder_request_id IN (1, 2, 3) AND (kind = 'payment' OR (kind = 'status' AND in_r AND in_f))
 """
+
+
+BATCH_TABLES = ["requester_lines", "funder_lines", "inflow_transactions", "outlet_transactions", "outlet_bill_lines"]
+
+
+def with_new_ids(new_notifications: DataFrame, existing: DataFrame) -> DataFrame:
+    """Give derived notifications ids above every existing one: base + change_seq.
+
+    Each change emits at most one notification, so the ids are unique without numbering rows
+    in one place; ``base`` is a single aggregated value.
+    """
+    base = existing.agg(F.max("notification_id")).first()[0] or 0
+    return new_notifications.select(
+        (F.lit(base) + F.col("change_seq")).alias("notification_id"), "audience", "invoice_no",
+        "notification_type", "notification_date", "message", "is_read", "created_at",
+        F.col("created_at").alias("updated_at"),
+    )
+
+
+def run_change_batch(spark: SparkSession, lake_root: str, invoice_changes: DataFrame, run_id: str) -> dict[str, str]:
+    """Apply one batch of changes to the published tables and publish every output together.
+
+    Outputs: the five updated tables, notifications with the new ones appended, and the rejected
+    changes of the batch. A run id that is already committed is skipped, so replaying a batch
+    after a stop never applies it twice.
+    """
+    if is_committed(spark, lake_root, run_id):
+        return {}
+    tables = {name: read_published(spark, lake_root, name) for name in BATCH_TABLES}
+    result = change_batch_apply(tables, invoice_changes)
+    notifications = read_published(spark, lake_root, "notifications")
+    appended = notifications.unionByName(with_new_ids(result["new_notifications"], notifications))
+    outputs = {name: result[name] for name in BATCH_TABLES}
+    outputs["notifications"] = appended
+    outputs["rejected_changes"] = result["rejected_changes"]
+    return publish(spark, lake_root, run_id, outputs, parallel_tables=4)
+
+
+def change_batch_apply_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Requester lines after applying the whole change table as one batch."""
+    tables = {name: read_table(spark, base_dir, name) for name in BATCH_TABLES}
+    result = change_batch_apply(tables, read_table(spark, base_dir, "invoice_changes"))
+    return result["requester_lines"]

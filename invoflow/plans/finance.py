@@ -16,7 +16,9 @@ from invoflow.functions.money import as_total, sum_nulls_as_zero
 from invoflow.functions.text import trimmed
 from invoflow.functions.timing import accrual_days, simple_interest
 from invoflow.operators.latest import distinct_lines
+from invoflow.plans.changes import apply_inflow_to_lines
 from invoflow.schemas import MONEY
+from invoflow.sources.lake import publish, read_published
 from invoflow.sources.tables import read_table
 
 ACCRUAL_COLUMNS = ["id", "advance_amount", "adv_paid_date", "closing_date", "interest_days", "interest_amt"]
@@ -148,3 +150,65 @@ SELECT requester_invoice_no, invoice_date, funder_invoice_no, debit_no, debit_da
        total_mrp_amt
 FROM g
 """
+
+
+def inflow_then_interest(requester_lines: DataFrame, invoice_changes: DataFrame, as_of: Column) -> DataFrame:
+    """Apply received payments to the requester lines, then recompute interest on the result.
+
+    This is the payment flow: a payment sets the paid date, so interest starts accruing on the
+    updated lines; closed and unpaid lines keep their stored interest.
+    """
+    return accrue_interest(apply_inflow_to_lines(requester_lines, invoice_changes), as_of)
+
+
+def inflow_then_interest_job(
+    spark: SparkSession, base_dir: str, as_of: str | dt.datetime | None = None
+) -> DataFrame:
+    when = as_of if as_of is not None else latest_change_time(spark, base_dir)
+    lines = inflow_then_interest(
+        read_table(spark, base_dir, "requester_lines"), read_table(spark, base_dir, "invoice_changes"),
+        as_of_literal(when),
+    )
+    return lines.select("id", "adv_paid_date", "closing_date", "interest_days", "interest_amt")
+
+
+def run_interest_accrual(spark: SparkSession, lake_root: str, as_of: str | dt.datetime) -> dict[str, str]:
+    """Recompute interest on both published line tables at ``as_of`` and publish both together.
+
+    The run id is derived from ``as_of``, so a rerun after a stop rewrites and commits the same tables.
+    """
+    when = as_of_literal(as_of)
+    run_id = "interest-" + str(as_of).replace(" ", "T").replace(":", "")
+    tables = {
+        name: accrue_interest(read_published(spark, lake_root, name), when)
+        for name in ("requester_lines", "funder_lines")
+    }
+    return publish(spark, lake_root, run_id, tables, parallel_tables=2)
+
+
+def _days_sql(paid: str, as_of: str) -> str:
+    d = f"datediff('day', CAST({paid} AS DATE), CAST({as_of} AS DATE))"
+    return f"CAST(floor({d} + (({d} * 24 + hour({as_of}) - hour({paid})) % 24) / 24.0) AS INTEGER)"
+
+
+INFLOW_THEN_INTEREST_SQL = f"""
+WITH lines AS (SELECT DISTINCT ON (id) * FROM requester_lines),
+ch AS (SELECT *, trim(invoice_no, ' ') AS k FROM (SELECT DISTINCT ON (change_seq) * FROM invoice_changes)
+       WHERE kind = 'payment'),
+f AS (SELECT k, arg_max_null(transaction_date, change_seq) AS adv_paid_date,
+             arg_max(closing_date, change_seq) FILTER (WHERE closing_date IS NOT NULL) AS closing_date
+      FROM ch GROUP BY k),
+upd AS (
+  SELECT l.id, CASE WHEN f.k IS NOT NULL THEN f.adv_paid_date ELSE l.adv_paid_date END AS adv_paid_date,
+         coalesce(f.closing_date, l.closing_date) AS closing_date, l.advance_amount, l.interest_days, l.interest_amt
+  FROM lines l LEFT JOIN f ON trim(l.invoice_no, ' ') = f.k
+),
+t AS (SELECT max(received_at) AS as_of FROM invoice_changes)
+SELECT id, adv_paid_date, closing_date,
+       CASE WHEN adv_paid_date IS NOT NULL AND closing_date IS NULL THEN {_days_sql("adv_paid_date", "t.as_of")}
+            ELSE interest_days END AS interest_days,
+       CASE WHEN adv_paid_date IS NOT NULL AND closing_date IS NULL
+            THEN CAST(coalesce(advance_amount, 0) AS DOUBLE) * 24.0 / 36500.0 * {_days_sql("adv_paid_date", "t.as_of")}
+            ELSE interest_amt END AS interest_amt
+FROM upd, t
+"""

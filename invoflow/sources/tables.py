@@ -16,6 +16,11 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+def table_stream_path(base_dir: str, name: str) -> str:
+    """Glob a file stream can watch for table ``name``: a single Parquet file or a folder of files."""
+    return table_path(base_dir, name) + "*"
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one table with its declared schema (no inference, no schema merging).
 
