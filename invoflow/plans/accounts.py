@@ -8,9 +8,10 @@ the changes are replayed per account with a prefix scan over small transition ma
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from invoflow.operators.ranking import ordinal_within
 from invoflow.operators.statescan import prefix_compose
 from invoflow.schemas import ACCOUNT_FIELDS, BANK_ACCOUNTS
 from invoflow.sources.tables import read_table
@@ -57,9 +58,7 @@ def apply_account_changes(bank_accounts: DataFrame, account_changes: DataFrame)
     initial = bank_accounts.select(
         "acc_id", _owner_code().alias("_initial"), F.struct(*ACCOUNT_FIELDS).alias("_initial_fields")
     )
-    changes = account_changes.withColumn("_owner", _owner_code()).withColumn(
-        "_rank", F.row_number().over(Window.partitionBy("acc_id").orderBy("change_seq"))
-    )
+    changes = ordinal_within(account_changes.withColumn("_owner", _owner_code()), "acc_id", "change_seq", "_rank")
     max_rank = changes.agg(F.max("_rank")).first()[0] or 0
     steps = changes.withColumn("_map", _transition())
     prefix = prefix_compose(steps.select("acc_id", "_rank", "_map"), "acc_id", "_rank", "_map", max_rank)

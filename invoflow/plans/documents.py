@@ -8,12 +8,13 @@ restricting to some invoices is a semi join with a key DataFrame (``only_invoice
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from invoflow.functions.money import as_total, rounded_rate, sum_nulls_as_zero, sum_where_both
 from invoflow.functions.text import blank_if_null, trimmed
 from invoflow.operators.latest import distinct_lines, first_line_values
+from invoflow.operators.ranking import ordinal_within
 from invoflow.schemas import DOCUMENT_SIZES, MONEY, PERCENT
 from invoflow.sources.tables import read_table
 
@@ -179,9 +180,9 @@ def printable_lines(requester_lines: DataFrame) -> DataFrame:
     ])
     qty = F.col("sales_quantity")
     rate = F.when(qty > 0, _zero(rounded_rate("gross_amount", qty), 0)).otherwise(F.lit(0))
-    serial = F.row_number().over(Window.partitionBy("invoice_no").orderBy("id"))
-    return lines.select(
-        "invoice_no", serial.cast("int").alias("serial"), "id", "hsn_code", "category", "item_code", "item_name",
+    numbered = ordinal_within(lines, "invoice_no", "id", "serial")
+    return numbered.select(
+        "invoice_no", "serial", "id", "hsn_code", "category", "item_code", "item_name",
         "size", "sales_quantity", "mrp", rate.cast(MONEY).alias("per_rate"), "gross_amount",
     )
 

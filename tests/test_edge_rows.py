@@ -144,3 +144,17 @@ def test_hsn_net_skips_lines_with_a_null_side(spark):
     got = {r["hsn_code"]: (r["tax_amt"], r["igst_amt"], r["net_amt"]) for r in documents.hsn_summary(lines).collect()}
     assert got == {"6203": (Decimal("150.00"), Decimal("5.00"), Decimal("105.00")),
                    "": (Decimal("0.00"), Decimal("0.00"), Decimal("0.00"))}
+
+
+def test_ordinal_within_matches_row_number_across_buckets(spark):
+    from pyspark.sql import Window
+
+    from invoflow.operators.ranking import ordinal_within
+
+    df = spark.range(0, 2000).select(
+        (F.col("id") * 37 % 2003).alias("id"), F.when(F.col("id") % 3 == 0, "hot").otherwise(
+            (F.col("id") % 17).cast("string")).alias("k"))
+    got = ordinal_within(df, "k", "id", "pos", bucket_width=64)
+    expected = df.withColumn("pos", F.row_number().over(Window.partitionBy("k").orderBy("id")))
+    assert sorted(map(tuple, got.select("k", "id", "pos").collect())) == sorted(
+        map(tuple, expected.select("k", "id", "pos").collect()))
