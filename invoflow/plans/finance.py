@@ -186,7 +186,7 @@ def run_interest_accrual(spark: SparkSession, lake_root: str, as_of: str | dt.da
     return publish(spark, lake_root, run_id, tables, parallel_tables=2)
 
 
-def _days_sql(paid: str, as_of: str) -> str:
+def days_sql(paid: str, as_of: str) -> str:
     d = f"datediff('day', CAST({paid} AS DATE), CAST({as_of} AS DATE))"
     return f"CAST(floor({d} + (({d} * 24 + hour({as_of}) - hour({paid})) % 24) / 24.0) AS INTEGER)"
 
@@ -205,10 +205,10 @@ upd AS (
 ),
 t AS (SELECT max(received_at) AS as_of FROM invoice_changes)
 SELECT id, adv_paid_date, closing_date,
-       CASE WHEN adv_paid_date IS NOT NULL AND closing_date IS NULL THEN {_days_sql("adv_paid_date", "t.as_of")}
+       CASE WHEN adv_paid_date IS NOT NULL AND closing_date IS NULL THEN {days_sql("adv_paid_date", "t.as_of")}
             ELSE interest_days END AS interest_days,
        CASE WHEN adv_paid_date IS NOT NULL AND closing_date IS NULL
-            THEN CAST(coalesce(advance_amount, 0) AS DOUBLE) * 24.0 / 36500.0 * {_days_sql("adv_paid_date", "t.as_of")}
+            THEN CAST(coalesce(advance_amount, 0) AS DOUBLE) * 24.0 / 36500.0 * {days_sql("adv_paid_date", "t.as_of")}
             ELSE interest_amt END AS interest_amt
 FROM upd, t
 """

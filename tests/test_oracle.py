@@ -6,7 +6,7 @@ import pytest
 
 from conftest import assert_same_rows, data_root, duck, spark_rows
 from invoflow.plans import (
-    accounts, changes, dashboards, documents, finance, lookups, notifications, queues, reads, registers, rollup,
+    accounts, changes, dashboards, documents, exposure, finance, lookups, notifications, queues, reads, registers, rollup,
     search,
 )
 from invoflow.sources import cleaning
@@ -73,6 +73,8 @@ CASES = [
     ("load_payment_records", cleaning.load_payment_records_job, cleaning.LOAD_PAYMENT_RECORDS_SQL),
     ("load_invoice_changes", cleaning.load_invoice_changes_job, cleaning.LOAD_INVOICE_CHANGES_SQL),
     ("load_notifications", cleaning.load_notifications_job, cleaning.LOAD_NOTIFICATIONS_SQL),
+    ("party_exposure", exposure.party_exposure_job, exposure.PARTY_EXPOSURE_SQL),
+    ("advance_aging", exposure.advance_aging_job, exposure.ADVANCE_AGING_SQL),
 ]
 
 
