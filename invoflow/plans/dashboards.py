@@ -97,14 +97,18 @@ def credit_period_stats(requester_lines: DataFrame) -> DataFrame:
     return per_invoice.agg(*counts, *sums)
 
 
-def status_counts_approx(requester_lines: DataFrame, relative_error: float = 0.015) -> DataFrame:
-    """Estimated distinct invoices per (buyer GST number, request code), by HyperLogLog++ sketches.
+def status_counts_approx(requester_lines: DataFrame, lg_nominal_entries: int = 14) -> DataFrame:
+    """Estimated distinct invoices per (buyer GST number, request code), from theta sketches.
 
-    Sketches merge map-side, so a buyer holding a large share of all lines costs one sketch per
-    task, not one shuffle of its lines. ``relative_error`` 0.015 gives about 1.2 percent standard error.
+    A theta sketch keeps exact 64-bit hashes until it holds ``2**lg_nominal_entries`` of them, so
+    groups below that size are counted exactly; above it the relative standard error is about
+    ``1 / sqrt(2**lg_nominal_entries)`` (0.8 percent at 14). Sketches merge map-side, so a buyer
+    holding a large share of all lines costs one sketch per task, not a shuffle of its lines.
     """
-    return requester_lines.groupBy("party_gst_no", "request_id").agg(
-        F.approx_count_distinct(trimmed("invoice_no"), rsd=relative_error).cast("double").alias("invoice_estimate")
+    sketch = F.theta_sketch_agg(trimmed("invoice_no"), lg_nominal_entries)
+    grouped = requester_lines.groupBy("party_gst_no", "request_id").agg(sketch.alias("_sketch"))
+    return grouped.select(
+        "party_gst_no", "request_id", F.theta_sketch_estimate("_sketch").cast("double").alias("invoice_estimate")
     )
 
 

@@ -82,7 +82,7 @@ def test_change_stream_equals_one_batch_and_replays_once(spark, scratch):
     change_stream.start_change_stream(spark, os.path.join(source, "*"), root, checkpoint).awaitTermination()
     streamed = lake.read_published(spark, root, "requester_lines")
     batch = changes.change_batch_apply({n: tables[n] for n in changes.BATCH_TABLES}, all_changes)["requester_lines"]
-    assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.collect()))
+    assert_same_rows(spark_rows(streamed), spark_rows(batch))
     # A replayed batch id is skipped: committing it again changes nothing.
     assert changes.run_change_batch(spark, root, late, change_stream.change_batch_run_id(1)) == {}
     notes = lake.read_published(spark, root, "notifications")
