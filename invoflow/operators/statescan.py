@@ -11,14 +11,10 @@ the composition of all maps up to itself. No key's history is ever gathered in o
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Rounds between lineage cuts; each round adds a join to the plan.
-ROUNDS_PER_CHECKPOINT = 4
-
+from invoflow.session import checkpoint_dir
 
 def compose_after(later: Column, earlier: Column) -> Column:
     """Transition map applying ``earlier`` then ``later``: result[s] = later[earlier[s]]."""
@@ -28,11 +24,14 @@ def compose_after(later: Column, earlier: Column) -> Column:
 def prefix_compose(steps: DataFrame, key: str, rank: str, fn: str, max_rank: int) -> DataFrame:
     """For each (key, rank), replace the map ``fn`` by the composition of all maps of ranks 1..rank.
 
-    ``rank`` numbers each key's steps 1, 2, ... in order; ``max_rank`` bounds it.
+    ``rank`` numbers each key's steps 1, 2, ... in order; ``max_rank`` bounds it. Every round reads
+    the previous round twice, so each round is checkpointed (in the shared checkpoint folder):
+    the plan stays one join deep instead of doubling per round, and a lost executor recomputes
+    one round, not the whole history.
     """
-    current = steps.select(key, rank, fn)
+    checkpoint_dir(steps.sparkSession)
+    current = steps.select(key, rank, fn).checkpoint()
     distance = 1
-    rounds = 0
     while distance < max_rank:
         earlier = current.select(
             F.col(key).alias("_prior_key"), (F.col(rank) + distance).alias("_prior_rank"), F.col(fn).alias("_earlier")
@@ -41,14 +40,7 @@ def prefix_compose(steps: DataFrame, key: str, rank: str, fn: str, max_rank: int
             earlier, (current[key] == earlier["_prior_key"]) & (current[rank] == earlier["_prior_rank"]), "left"
         )
         composed = F.when(F.col("_earlier").isNull(), F.col(fn)).otherwise(compose_after(F.col(fn), F.col("_earlier")))
-        current = joined.select(key, rank, composed.alias(fn))
+        current = joined.select(key, rank, composed.alias(fn)).checkpoint()
         distance *= 2
-        rounds += 1
-        if rounds % ROUNDS_PER_CHECKPOINT == 0:
-            current = current.checkpoint()
     return current
 
-
-def rounds_needed(max_rank: int) -> int:
-    """Number of doubling rounds for histories of up to ``max_rank`` steps."""
-    return 0 if max_rank <= 1 else math.ceil(math.log2(max_rank))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from invoflow.operators.ranking import ordinal_within
 from invoflow.operators.statescan import prefix_compose
 from invoflow.schemas import ACCOUNT_FIELDS, BANK_ACCOUNTS
+from invoflow.session import checkpoint_dir
 from invoflow.sources.tables import read_table
 
 # Account states: 0 absent, then one state per owner. Owner codes are the states an account
@@ -58,7 +59,9 @@ def apply_account_changes(bank_accounts: DataFrame, account_changes: DataFrame)
     initial = bank_accounts.select(
         "acc_id", _owner_code().alias("_initial"), F.struct(*ACCOUNT_FIELDS).alias("_initial_fields")
     )
-    changes = ordinal_within(account_changes.withColumn("_owner", _owner_code()), "acc_id", "change_seq", "_rank")
+    checkpoint_dir(account_changes.sparkSession)
+    ranked = ordinal_within(account_changes.withColumn("_owner", _owner_code()), "acc_id", "change_seq", "_rank")
+    changes = ranked.checkpoint()
     max_rank = changes.agg(F.max("_rank")).first()[0] or 0
     steps = changes.withColumn("_map", _transition())
     prefix = prefix_compose(steps.select("acc_id", "_rank", "_map"), "acc_id", "_rank", "_map", max_rank)
