@@ -15,6 +15,7 @@ from invoflow.operators.ranking import ordinal_within
 from invoflow.operators.statescan import prefix_compose
 from invoflow.schemas import ACCOUNT_FIELDS, BANK_ACCOUNTS
 from invoflow.session import checkpoint_dir
+from invoflow.sources.lake import publish, published_path, read_published
 from invoflow.sources.tables import read_table
 
 # Account states: 0 absent, then one state per owner. Owner codes are the states an account
@@ -140,3 +141,24 @@ FROM outlet_remarks
 WHERE funder_invoice_no IS NOT NULL AND funder_invoice_no <> '' AND item_code IS NOT NULL AND item_code <> ''
   AND comments IS NOT NULL AND comments <> ''
 """
+
+
+def run_account_changes(spark: SparkSession, lake_root: str, account_changes: DataFrame, run_id: str) -> dict[str, str]:
+    """Replay account changes on the published accounts; publish the new accounts and the rejections."""
+    accounts, rejected = apply_account_changes(read_published(spark, lake_root, "bank_accounts"), account_changes)
+    return publish(spark, lake_root, run_id, {"bank_accounts": accounts, "rejected_account_changes": rejected})
+
+
+def run_append_remarks(spark: SparkSession, lake_root: str, outlet_remarks: DataFrame, run_id: str) -> dict[str, str]:
+    """Publish the remarks table with the valid remarks appended, and the quarantined ones.
+
+    Remarks already in the table (same ``remark_seq``) are not appended twice.
+    """
+    valid, quarantined = append_remarks(outlet_remarks)
+    path = published_path(spark, lake_root, "remarks")
+    if path is not None:
+        existing = spark.read.parquet(path)
+        table = existing.unionByName(valid.join(existing.select("remark_seq"), "remark_seq", "left_anti"))
+    else:
+        table = valid
+    return publish(spark, lake_root, run_id, {"remarks": table, "quarantined_remarks": quarantined})

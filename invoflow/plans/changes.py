@@ -524,3 +524,43 @@ def change_batch_apply_job(spark: SparkSession, base_dir: str) -> DataFrame:
     tables = {name: read_table(spark, base_dir, name) for name in BATCH_TABLES}
     result = change_batch_apply(tables, read_table(spark, base_dir, "invoice_changes"))
     return result["requester_lines"]
+
+
+# Writing runs over a published lake. Each publishes all of its outputs together under ``run_id``.
+
+def _appended_notifications(spark: SparkSession, lake_root: str, new: DataFrame) -> DataFrame:
+    existing = read_published(spark, lake_root, "notifications")
+    return existing.unionByName(with_new_ids(new, existing))
+
+
+def run_terms(spark: SparkSession, lake_root: str, invoice_changes: DataFrame, run_id: str) -> dict[str, str]:
+    """Apply terms: publish updated requester lines, the rejected changes and the funder notifications."""
+    rl, fl = (read_published(spark, lake_root, n) for n in ("requester_lines", "funder_lines"))
+    terms = invoice_changes.where(F.col("kind") == TERMS)
+    new_notes = derive_notifications(rl, fl, terms)
+    return publish(spark, lake_root, run_id, {
+        "requester_lines": apply_terms(rl, terms),
+        "rejected_changes": change_rejections(rl, fl, terms),
+        "notifications": _appended_notifications(spark, lake_root, new_notes),
+    }, parallel_tables=3)
+
+
+def run_status(spark: SparkSession, lake_root: str, invoice_changes: DataFrame, run_id: str) -> dict[str, str]:
+    """Apply status decisions to both sides from one accepted set and publish both sides together."""
+    rl, fl = (read_published(spark, lake_root, n) for n in ("requester_lines", "funder_lines"))
+    status = invoice_changes.where(F.col("kind") == STATUS)
+    return publish(spark, lake_root, run_id, {
+        "requester_lines": apply_status_requester(rl, fl, status),
+        "funder_lines": apply_status_funder(rl, fl, status),
+        "rejected_changes": change_rejections(rl, fl, status),
+        "notifications": _appended_notifications(spark, lake_root, derive_notifications(rl, fl, status)),
+    }, parallel_tables=4)
+
+
+def run_outlet_payments(spark: SparkSession, lake_root: str, invoice_changes: DataFrame, run_id: str) -> dict[str, str]:
+    """Record outlet payments on transactions and bill lines, published together."""
+    tx, bills = apply_outlet_payment(
+        read_published(spark, lake_root, "outlet_transactions"), read_published(spark, lake_root, "outlet_bill_lines"),
+        invoice_changes,
+    )
+    return publish(spark, lake_root, run_id, {"outlet_transactions": tx, "outlet_bill_lines": bills}, parallel_tables=2)

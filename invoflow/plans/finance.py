@@ -16,7 +16,13 @@ from invoflow.functions.money import as_total, sum_nulls_as_zero
 from invoflow.functions.text import trimmed
 from invoflow.functions.timing import accrual_days, simple_interest
 from invoflow.operators.latest import distinct_lines
-from invoflow.plans.changes import apply_inflow_to_lines
+from invoflow.plans.changes import (
+    PAYMENT,
+    apply_inflow_payment,
+    apply_inflow_to_lines,
+    derive_notifications,
+    with_new_ids,
+)
 from invoflow.schemas import MONEY
 from invoflow.sources.lake import publish, read_published
 from invoflow.sources.tables import read_table
@@ -212,3 +218,19 @@ SELECT id, adv_paid_date, closing_date,
             ELSE interest_amt END AS interest_amt
 FROM upd, t
 """
+
+
+def run_payment_flow(
+    spark: SparkSession, lake_root: str, invoice_changes: DataFrame, as_of: str | dt.datetime, run_id: str
+) -> dict[str, str]:
+    """Received payments: update inflow transactions and requester lines, recompute interest on the
+    updated lines, derive the requester notifications, and publish all of it together."""
+    rl, fl, tx = (read_published(spark, lake_root, n) for n in ("requester_lines", "funder_lines", "inflow_transactions"))
+    payments = invoice_changes.where(F.col("kind") == PAYMENT)
+    notes = read_published(spark, lake_root, "notifications")
+    new_notes = with_new_ids(derive_notifications(rl, fl, payments), notes)
+    return publish(spark, lake_root, run_id, {
+        "inflow_transactions": apply_inflow_payment(tx, payments),
+        "requester_lines": inflow_then_interest(rl, payments, as_of_literal(as_of)),
+        "notifications": notes.unionByName(new_notes),
+    }, parallel_tables=3)

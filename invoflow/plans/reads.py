@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from invoflow.functions.text import trimmed
 from invoflow.operators.changes import apply_folded, fold_writes, replace
 from invoflow.operators.latest import distinct_lines
+from invoflow.sources.lake import publish, read_published
 from invoflow.sources.tables import read_table
 
 NOTIFICATION_TARGETS = {"requester_notification": "requester", "funder_notification": "funder"}
@@ -104,3 +105,15 @@ UNION ALL
 SELECT 'funder', l.id, CASE WHEN lf.k IS NOT NULL THEN lf.is_read ELSE l.is_read END
 FROM (SELECT DISTINCT ON (id) * FROM funder_lines) l LEFT JOIN lf ON trim(l.funder_invoice_no, ' ') = lf.k
 """
+
+
+def run_read_marks(spark: SparkSession, lake_root: str, read_marks: DataFrame, run_id: str) -> dict[str, str]:
+    """Apply read marks to notifications and to both line tables; publish them with the rejected marks."""
+    notes, rejected_notes = mark_notifications_read(read_published(spark, lake_root, "notifications"), read_marks)
+    rl, fl, rejected_lines = mark_invoices_read(
+        read_published(spark, lake_root, "requester_lines"), read_published(spark, lake_root, "funder_lines"), read_marks
+    )
+    return publish(spark, lake_root, run_id, {
+        "notifications": notes, "requester_lines": rl, "funder_lines": fl,
+        "rejected_marks": rejected_notes.unionByName(rejected_lines),
+    }, parallel_tables=4)

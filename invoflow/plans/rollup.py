@@ -20,6 +20,7 @@ from invoflow.schemas import (
     REQUEST_CODE,
     REQUEST_LABEL,
 )
+from invoflow.sources.lake import publish, read_published
 from invoflow.sources.tables import read_table
 
 INVOICE_GROUP_COLUMNS = [
@@ -196,3 +197,14 @@ SELECT l.id, l.funder_invoice_no,
 FROM lines l LEFT JOIN (SELECT funder_invoice_no FROM rollup WHERE request_id = 6) r
   ON trim(l.funder_invoice_no, ' ') = r.funder_invoice_no
 """
+
+
+def run_ineligible_marking(spark: SparkSession, lake_root: str, run_id: str) -> dict[str, str]:
+    """Mark not-eligible invoices on both published line tables and publish both (all columns).
+
+    Marking is idempotent: a marked invoice stays not eligible, so a rerun changes nothing.
+    """
+    return publish(spark, lake_root, run_id, {
+        "requester_lines": ineligible_marking(read_published(spark, lake_root, "requester_lines")),
+        "funder_lines": funder_ineligible_marking(read_published(spark, lake_root, "funder_lines")),
+    }, parallel_tables=2)

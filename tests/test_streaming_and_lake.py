@@ -89,3 +89,44 @@ def test_change_stream_equals_one_batch_and_replays_once(spark, scratch):
     assert notes.count() == notes.select("notification_id").distinct().count() + (
         tables["notifications"].count() - tables["notifications"].select("notification_id").distinct().count()
     )
+
+
+def _snapshot(spark, root, base):
+    names = changes.BATCH_TABLES + ["notifications", "bank_accounts"]
+    lake.publish(spark, root, "snapshot", {n: read_table(spark, base, n) for n in names})
+
+
+def test_change_runs_publish_together_and_rerun_cleanly(spark, scratch):
+    from invoflow.plans import accounts, reads, rollup
+
+    base = sf_dir("sf0.001")
+    root = os.path.join(scratch, "lake")
+    _snapshot(spark, root, base)
+    ch = read_table(spark, base, "invoice_changes")
+    notes_before = lake.read_published(spark, root, "notifications").count()
+    paths = changes.run_terms(spark, root, ch, "terms-1")
+    assert set(paths) == {"requester_lines", "rejected_changes", "notifications"}
+    added = lake.read_published(spark, root, "notifications").count() - notes_before
+    assert added == changes.derive_notifications(
+        read_table(spark, base, "requester_lines"), read_table(spark, base, "funder_lines"),
+        ch.where(F.col("kind") == "terms")).count()
+    assert changes.run_terms(spark, root, ch, "terms-1") == paths
+    status = changes.run_status(spark, root, ch, "status-1")
+    assert lake.published_path(spark, root, "funder_lines") == status["funder_lines"]
+    finance.run_payment_flow(spark, root, ch, "2025-07-01 00:00:00", "pay-1")
+    changes.run_outlet_payments(spark, root, ch, "outlet-1")
+    reads.run_read_marks(spark, root, read_table(spark, base, "read_marks"), "marks-1")
+    accounts.run_account_changes(spark, root, read_table(spark, base, "account_changes"), "acc-1")
+    remarks = read_table(spark, base, "outlet_remarks")
+    accounts.run_append_remarks(spark, root, remarks, "remarks-1")
+    accounts.run_append_remarks(spark, root, remarks, "remarks-2")
+    assert lake.read_published(spark, root, "remarks").count() == accounts.append_remarks(remarks)[0].count()
+    first = rollup.run_ineligible_marking(spark, root, "mark-1")
+    second = rollup.run_ineligible_marking(spark, root, "mark-2")
+    assert_same_rows(spark_rows(spark.read.parquet(first["requester_lines"])),
+                     spark_rows(spark.read.parquet(second["requester_lines"])))
+    assert_same_rows(spark_rows(spark.read.parquet(first["funder_lines"])),
+                     spark_rows(spark.read.parquet(second["funder_lines"])))
+    ids = lake.read_published(spark, root, "notifications").select("notification_id")
+    assert ids.distinct().count() == read_table(spark, base, "notifications").select("notification_id").distinct().count() + (
+        ids.count() - read_table(spark, base, "notifications").count())
