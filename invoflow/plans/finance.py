@@ -31,8 +31,12 @@ ACCRUAL_COLUMNS = ["id", "advance_amount", "adv_paid_date", "closing_date", "int
 
 
 def as_of_literal(as_of: str | dt.datetime) -> Column:
-    """A valuation time as a timestamp without zone."""
-    return F.lit(as_of).cast("timestamp_ntz")
+    """A valuation time as a timestamp without zone.
+
+    A datetime is passed as text so the wall-clock time is kept whatever the session time zone.
+    """
+    text = as_of.isoformat(sep=" ") if isinstance(as_of, dt.datetime) else as_of
+    return F.lit(text).cast("timestamp_ntz")
 
 
 def is_open(paid: str = "adv_paid_date", closed: str = "closing_date") -> Column:

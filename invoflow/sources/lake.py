@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
+from invoflow.schemas import TABLE_SCHEMAS
+
 COMMIT_SCHEMA = StructType([
     StructField("run_id", StringType(), False),
     StructField("table_name", StringType(), False),
@@ -69,6 +71,19 @@ def publish(
     return paths
 
 
+def register(spark: SparkSession, root: str, run_id: str, paths: dict[str, str]) -> dict[str, str]:
+    """Commit tables that already exist elsewhere (a snapshot written by another job) without copying.
+
+    Later runs read them through the commit log like any published table and write their own
+    outputs under ``root``; the registered files are never modified.
+    """
+    if not is_committed(spark, root, run_id):
+        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        records = [(run_id, name, path, now) for name, path in paths.items()]
+        spark.createDataFrame(records, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(commits_path(root))
+    return dict(paths)
+
+
 def published_path(spark: SparkSession, root: str, name: str) -> str | None:
     """Path of the latest committed version of table ``name``, or None."""
     commits = _commits(spark, root)
@@ -79,9 +94,11 @@ def published_path(spark: SparkSession, root: str, name: str) -> str | None:
 
 
 def read_published(spark: SparkSession, root: str, name: str, schema: StructType | None = None) -> DataFrame:
-    """Read the latest committed version of table ``name``."""
+    """Read the latest committed version of table ``name`` (with its declared schema when it has one)."""
     path = published_path(spark, root, name)
     if path is None:
         raise FileNotFoundError(f"no committed version of {name} under {root}")
-    reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(path)
+    declared = schema or TABLE_SCHEMAS.get(name)
+    if declared is None:
+        return spark.read.parquet(path)
+    return spark.read.schema(declared).parquet(path).select(*declared.fieldNames())

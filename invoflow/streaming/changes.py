@@ -15,8 +15,8 @@ from pyspark.sql.streaming import StreamingQuery
 from invoflow.plans.changes import BATCH_TABLES, run_change_batch
 from invoflow.schemas import INVOICE_CHANGES
 from invoflow.session import checkpoint_dir
-from invoflow.sources.lake import publish, read_published
-from invoflow.sources.tables import read_table, table_stream_path
+from invoflow.sources.lake import read_published, register
+from invoflow.sources.tables import table_path, table_stream_path
 
 
 def change_batch_run_id(batch_id: int) -> str:
@@ -46,11 +46,10 @@ def start_change_stream(
 
 
 def change_stream_apply_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Publish the tables under ``base_dir`` as a snapshot in a fresh lake inside the shared
+    """Register the tables under ``base_dir`` as the snapshot of a fresh lake inside the shared
     checkpoint folder, stream the change table through the change job, return the requester lines."""
     root = f"{checkpoint_dir(spark).rstrip('/')}/invoflow-change-stream-{uuid.uuid4().hex}"
-    snapshot = {name: read_table(spark, base_dir, name) for name in BATCH_TABLES + ["notifications"]}
-    publish(spark, root, "snapshot", snapshot, parallel_tables=4)
+    register(spark, root, "snapshot", {name: table_path(base_dir, name) for name in BATCH_TABLES + ["notifications"]})
     query = start_change_stream(spark, table_stream_path(base_dir, "invoice_changes"), root, f"{root}/_checkpoint")
     query.awaitTermination()
     return read_published(spark, root, "requester_lines")
