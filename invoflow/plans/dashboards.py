@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from invoflow.functions.money import as_total
 from invoflow.functions.text import trimmed
+from invoflow.operators.latest import one_per_line
 from invoflow.schemas import REPORTED_CREDIT_PERIODS
 from invoflow.sources.tables import read_table
 
@@ -87,9 +88,9 @@ def credit_period_stats(requester_lines: DataFrame) -> DataFrame:
     every step combines map-side.
     """
     period = F.col("credit_period")
-    lines = requester_lines.where(period.isin(*REPORTED_CREDIT_PERIODS)).select(
+    lines = one_per_line(requester_lines.where(period.isin(*REPORTED_CREDIT_PERIODS)).select(
         "id", trimmed("invoice_no").alias("k"), "credit_period", (F.col("gross_amount") + F.col("igst_amount")).alias("net")
-    ).distinct()
+    ), ["k", "credit_period"], ["net"])
     per_invoice = lines.groupBy("k", "credit_period").agg(F.sum("net").alias("net"))
     counts = [F.count(F.when(period == p, True)).alias(f"count_{p}") for p in REPORTED_CREDIT_PERIODS]
     sums = [as_total(F.coalesce(F.sum(F.when(period == p, F.col("net"))), F.lit(0))).alias(f"total_net_amount_{p}")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from invoflow.functions.money import as_total, rounded_rate, sum_nulls_as_zero, sum_where_both
 from invoflow.functions.text import blank_if_null, trimmed
-from invoflow.operators.latest import distinct_lines, first_line_values
+from invoflow.operators.latest import distinct_lines, first_line_values, one_per_line
 from invoflow.operators.ranking import ordinal_within
 from invoflow.schemas import DOCUMENT_SIZES, MONEY, PERCENT
 from invoflow.sources.tables import read_table
@@ -26,6 +26,12 @@ def _keyed_lines(requester_lines: DataFrame, columns: list[str]) -> DataFrame:
     return distinct_lines(lines)
 
 
+def _line_values(requester_lines: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
+    """One row per (trimmed invoice number, keys, line id) with numeric line values; copies collapse."""
+    lines = requester_lines.select(trimmed("invoice_no").alias("invoice_no"), "id", *keys, *values)
+    return one_per_line(lines, ["invoice_no", *keys], values)
+
+
 def only_invoices(df: DataFrame, invoice_keys: DataFrame | None, key: str = "invoice_no") -> DataFrame:
     """Restrict a document to the invoices listed in ``invoice_keys`` (column ``key``), if given."""
     if invoice_keys is None:
@@ -138,9 +144,9 @@ def invoice_products(requester_lines: DataFrame) -> DataFrame:
 
 def hsn_summary(requester_lines: DataFrame) -> DataFrame:
     """Per invoice and tax classification code: quantity, highest rates, MRP, taxable, tax, net."""
-    lines = _keyed_lines(requester_lines, [
-        "hsn_code", "sales_quantity", "cgst_percentage", "sgst_percentage", "igst_percentage", "mrp",
-        "taxable_amount", "igst_amount",
+    lines = _line_values(requester_lines, ["hsn_code"], [
+        "sales_quantity", "cgst_percentage", "sgst_percentage", "igst_percentage", "mrp", "taxable_amount",
+        "igst_amount",
     ])
     grouped = lines.groupBy("invoice_no", "hsn_code").agg(
         F.sum("sales_quantity").alias("total_qty"),
@@ -189,9 +195,8 @@ def printable_lines(requester_lines: DataFrame) -> DataFrame:
 
 def printable_tax_summary(requester_lines: DataFrame) -> DataFrame:
     """Tax block of the printable invoice: per tax classification code, first-line rates and sums."""
-    lines = _keyed_lines(requester_lines, [
-        "hsn_code", "cgst_percentage", "sgst_percentage", "igst_percentage", "sales_quantity", "gross_amount",
-        "igst_amount",
+    lines = _line_values(requester_lines, ["hsn_code"], [
+        "cgst_percentage", "sgst_percentage", "igst_percentage", "sales_quantity", "gross_amount", "igst_amount",
     ])
     grouped = lines.groupBy("invoice_no", "hsn_code").agg(
         first_line_values(["cgst_percentage", "sgst_percentage", "igst_percentage"]).alias("_first"),
@@ -212,7 +217,7 @@ def printable_tax_summary(requester_lines: DataFrame) -> DataFrame:
 
 def printable_totals(requester_lines: DataFrame) -> DataFrame:
     """Grand-total block of the printable invoice with its printed date ('05 Mar 2024')."""
-    lines = _keyed_lines(requester_lines, ["invoice_date", "sales_quantity", "gross_amount", "igst_amount"])
+    lines = _line_values(requester_lines, [], ["invoice_date", "sales_quantity", "gross_amount", "igst_amount"])
     grouped = lines.groupBy("invoice_no").agg(
         F.min_by(F.col("invoice_date"), F.col("id")).alias("_date"),
         sum_nulls_as_zero("sales_quantity").alias("_qty"),

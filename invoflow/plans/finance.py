@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from invoflow.functions.money import as_total, sum_nulls_as_zero
 from invoflow.functions.text import trimmed
 from invoflow.functions.timing import accrual_days, simple_interest
-from invoflow.operators.latest import distinct_lines
+from invoflow.operators.latest import one_per_line
 from invoflow.plans.changes import (
     PAYMENT,
     apply_inflow_payment,
@@ -56,7 +56,7 @@ def accrue_interest(lines: DataFrame, as_of: Column) -> DataFrame:
 
 def open_line_interest(lines: DataFrame, as_of: Column, source: str) -> DataFrame:
     """(source, id, interest_days, interest_amt) for every distinct open line."""
-    open_lines = distinct_lines(lines.where(is_open()).select(*ACCRUAL_COLUMNS))
+    open_lines = one_per_line(lines.where(is_open()), [], [c for c in ACCRUAL_COLUMNS if c != "id"])
     days = accrual_days("adv_paid_date", as_of)
     return open_lines.select(
         F.lit(source).alias("source"), "id", days.alias("interest_days"),
@@ -81,7 +81,7 @@ def debit_notes(funder_lines: DataFrame) -> DataFrame:
         "debit_date", "advance_amount", "interest_days", "interest_amt", "sales_quantity", "gross_amount",
         "igst_amount", "cgst_amount", "sgst_amount", "mrp",
     )
-    lines = distinct_lines(lines)
+    lines = one_per_line(lines, keys, ["sales_quantity", "gross_amount", "igst_amount", "cgst_amount", "sgst_amount", "mrp"])
     with_taxes = sum(F.coalesce(F.col(c), F.lit(0)) for c in ("gross_amount", "igst_amount", "cgst_amount", "sgst_amount"))
     grouped = lines.groupBy(*keys).agg(
         sum_nulls_as_zero("sales_quantity").cast("bigint").alias("total_qty"),

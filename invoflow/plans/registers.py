@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from invoflow.functions.money import as_total
 from invoflow.functions.text import trimmed
-from invoflow.operators.latest import latest_groups
+from invoflow.operators.latest import latest_groups, one_per_line
 from invoflow.plans.queues import latest_group_sql
 from invoflow.plans.rollup import with_trimmed
 from invoflow.sources.tables import read_table
@@ -50,7 +50,8 @@ def debit_note_register(debit_note_lines: DataFrame) -> DataFrame:
 def cross_side_reconciliation(requester_lines: DataFrame, funder_lines: DataFrame) -> DataFrame:
     """Per invoice number found on either side: line counts, gross totals, and presence on both."""
     def side(lines: DataFrame, number: str, prefix: str) -> DataFrame:
-        distinct = lines.select("id", trimmed(number).alias("invoice_no"), "gross_amount").distinct()
+        distinct = one_per_line(lines.select("id", trimmed(number).alias("invoice_no"), "gross_amount"),
+                                ["invoice_no"], ["gross_amount"])
         return distinct.groupBy("invoice_no").agg(
             F.count(F.lit(1)).alias(f"{prefix}_line_count"),
             as_total(F.sum("gross_amount")).alias(f"{prefix}_gross"),
