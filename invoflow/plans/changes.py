@@ -293,19 +293,27 @@ def _read(spark: SparkSession, base_dir: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, base_dir, n) for n in names]
 
 
+def _narrow(lines: DataFrame, *columns: str) -> DataFrame:
+    """Keep only what a report shows: copies are dropped after this projection, not over all columns."""
+    return lines.select(*dict.fromkeys(columns))
+
+
 def apply_terms_job(spark: SparkSession, base_dir: str) -> DataFrame:
     rl, ch = _read(spark, base_dir, "requester_lines", "invoice_changes")
-    return apply_terms(rl, ch).select("id", "invoice_no", *_columns(terms_writes()))
+    columns = ["id", "invoice_no", *_columns(terms_writes())]
+    return apply_terms(_narrow(rl, *columns), ch).select(*columns)
 
 
 def apply_status_requester_job(spark: SparkSession, base_dir: str) -> DataFrame:
     rl, fl, ch = _read(spark, base_dir, "requester_lines", "funder_lines", "invoice_changes")
-    return apply_status_requester(rl, fl, ch).select("id", "invoice_no", *_columns(status_requester_writes()))
+    columns = ["id", "invoice_no", *_columns(status_requester_writes())]
+    return apply_status_requester(_narrow(rl, *columns), fl, ch).select(*columns)
 
 
 def apply_status_funder_job(spark: SparkSession, base_dir: str) -> DataFrame:
     rl, fl, ch = _read(spark, base_dir, "requester_lines", "funder_lines", "invoice_changes")
-    return apply_status_funder(rl, fl, ch).select("id", "requester_invoice_no", *_columns(status_funder_writes()))
+    columns = ["id", "requester_invoice_no", *_columns(status_funder_writes())]
+    return apply_status_funder(rl, _narrow(fl, *columns), ch).select(*columns)
 
 
 def change_rejections_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -320,7 +328,8 @@ def apply_inflow_payment_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def apply_inflow_to_lines_job(spark: SparkSession, base_dir: str) -> DataFrame:
     rl, ch = _read(spark, base_dir, "requester_lines", "invoice_changes")
-    return apply_inflow_to_lines(rl, ch).select("id", "invoice_no", *_columns(payment_line_writes()))
+    columns = ["id", "invoice_no", *_columns(payment_line_writes())]
+    return apply_inflow_to_lines(_narrow(rl, *columns), ch).select(*columns)
 
 
 def apply_outlet_payment_job(spark: SparkSession, base_dir: str) -> DataFrame:

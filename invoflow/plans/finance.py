@@ -21,6 +21,7 @@ from invoflow.plans.changes import (
     apply_inflow_payment,
     apply_inflow_to_lines,
     derive_notifications,
+    payment_line_writes,
     with_new_ids,
 )
 from invoflow.schemas import MONEY
@@ -175,8 +176,10 @@ def inflow_then_interest_job(
     spark: SparkSession, base_dir: str, as_of: str | dt.datetime | None = None
 ) -> DataFrame:
     when = as_of if as_of is not None else latest_change_time(spark, base_dir)
+    needed = ["id", "invoice_no", "advance_amount", "interest_days", "interest_amt",
+              *dict.fromkeys(w.column for w in payment_line_writes())]
     lines = inflow_then_interest(
-        read_table(spark, base_dir, "requester_lines"), read_table(spark, base_dir, "invoice_changes"),
+        read_table(spark, base_dir, "requester_lines").select(*needed), read_table(spark, base_dir, "invoice_changes"),
         as_of_literal(when),
     )
     return lines.select("id", "adv_paid_date", "closing_date", "interest_days", "interest_amt")

@@ -71,7 +71,8 @@ def mark_notifications_read_job(spark: SparkSession, base_dir: str) -> DataFrame
 
 def mark_invoices_read_job(spark: SparkSession, base_dir: str) -> DataFrame:
     rl, fl, _ = mark_invoices_read(
-        read_table(spark, base_dir, "requester_lines"), read_table(spark, base_dir, "funder_lines"),
+        read_table(spark, base_dir, "requester_lines").select("id", "invoice_no", "is_read"),
+        read_table(spark, base_dir, "funder_lines").select("id", "funder_invoice_no", "is_read"),
         read_table(spark, base_dir, "read_marks"),
     )
     return rl.select(F.lit("requester").alias("side"), "id", "is_read").unionByName(

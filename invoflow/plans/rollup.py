@@ -92,16 +92,17 @@ def mark_ineligible(lines: DataFrame, ineligible_keys: DataFrame, key: str) -> D
     return updated.select(*lines.columns)
 
 
-def ineligible_marking(requester_lines: DataFrame) -> DataFrame:
-    """Requester lines (one per id, all columns) with not-eligible invoices marked 6 on every line."""
-    lines = distinct_lines(requester_lines)
+def ineligible_marking(requester_lines: DataFrame, shown: list[str] | None = None) -> DataFrame:
+    """Requester lines (one per id, all columns or the ``shown`` ones) with not-eligible invoices
+    marked 6 on every line."""
+    lines = distinct_lines(requester_lines if shown is None else requester_lines.select(*shown))
     keys = invoice_rollup(requester_lines).where(F.col("request_id") == NOT_ELIGIBLE_CODE).select("invoice_no")
     return mark_ineligible(lines, keys, "invoice_no")
 
 
-def funder_ineligible_marking(funder_lines: DataFrame) -> DataFrame:
-    """Funder lines (one per id, all columns) with not-eligible funder invoices marked 6."""
-    lines = distinct_lines(funder_lines)
+def funder_ineligible_marking(funder_lines: DataFrame, shown: list[str] | None = None) -> DataFrame:
+    """Funder lines (one per id, all columns or the ``shown`` ones) with not-eligible funder invoices marked 6."""
+    lines = distinct_lines(funder_lines if shown is None else funder_lines.select(*shown))
     keys = funder_rollup(funder_lines).where(F.col("request_id") == NOT_ELIGIBLE_CODE).select("funder_invoice_no")
     return mark_ineligible(lines, keys, "funder_invoice_no")
 
@@ -117,13 +118,13 @@ def funder_rollup_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def ineligible_marking_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    marked = ineligible_marking(read_table(spark, base_dir, "requester_lines"))
-    return marked.select("id", "invoice_no", "request_id", "request_label")
+    shown = ["id", "invoice_no", "request_id", "request_label"]
+    return ineligible_marking(read_table(spark, base_dir, "requester_lines"), shown).select(*shown)
 
 
 def funder_ineligible_marking_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    marked = funder_ineligible_marking(read_table(spark, base_dir, "funder_lines"))
-    return marked.select("id", "funder_invoice_no", "request_id", "request_label")
+    shown = ["id", "funder_invoice_no", "request_id", "request_label"]
+    return funder_ineligible_marking(read_table(spark, base_dir, "funder_lines"), shown).select(*shown)
 
 
 INVOICE_ROLLUP_SQL = """
