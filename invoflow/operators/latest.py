@@ -21,9 +21,6 @@ from pyspark.sql import functions as F
 
 from invoflow.functions.money import as_total, sum_present
 
-TOTAL_COLUMNS = ["total_amount", "net_amount"]
-
-
 def distinct_lines(lines: DataFrame, line_key: str = "id") -> DataFrame:
     """One row per line id.
 

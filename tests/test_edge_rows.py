@@ -158,3 +158,10 @@ def test_ordinal_within_matches_row_number_across_buckets(spark):
     expected = df.withColumn("pos", F.row_number().over(Window.partitionBy("k").orderBy("id")))
     assert sorted(map(tuple, got.select("k", "id", "pos").collect())) == sorted(
         map(tuple, expected.select("k", "id", "pos").collect()))
+
+
+def test_documents_can_be_restricted_to_listed_invoices(spark):
+    lines = table(spark, "requester_lines", [_line(1, " A", "1.00"), _line(2, "B", "2.00"), _line(3, "C", "3.00")])
+    keys = spark.createDataFrame([("A ",), ("C",), ("C",), ("Z",)], "invoice_no string")
+    got = documents.only_invoices(documents.printable_totals(lines), keys)
+    assert sorted(r["invoice_no"] for r in got.collect()) == ["A", "C"]
