@@ -13,9 +13,12 @@ def trimmed(column: str | Column) -> Column:
 
 
 def contains_term(column: str | Column, term: str) -> Column:
-    """Case-insensitive literal substring test (``%`` and ``_`` are plain characters)."""
+    """Case-insensitive literal substring test (``%`` and ``_`` are plain characters).
+
+    Both sides are lower-cased by Spark, so the column and the term follow the same case rules.
+    """
     col = F.col(column) if isinstance(column, str) else column
-    return F.instr(F.lower(col), term.lower()) > 0
+    return F.lower(col).contains(F.lower(F.lit(term)))
 
 
 def plain_number_text(column: str | Column) -> Column:
