@@ -5,6 +5,7 @@
     python -m invoflow interest --lake ROOT --as-of "2025-07-01 00:00:00"
     python -m invoflow changes --lake ROOT --changes PATH --run-id ID
     python -m invoflow stream-changes --lake ROOT --source GLOB --checkpoint PATH
+    python -m invoflow compact --lake ROOT --run-id ID
 """
 
 from __future__ import annotations
@@ -22,7 +23,8 @@ from invoflow.plans import (
 from invoflow.schemas import INVOICE_CHANGES
 from invoflow.session import build_session
 from invoflow.sources import cleaning
-from invoflow.streaming.changes import start_change_stream
+from invoflow.sources.lake import published_path
+from invoflow.streaming.changes import REQUESTER_FACTS, publish_change_indexes, run_compaction, start_change_stream
 
 # Reports that read a folder of tables and return a DataFrame.
 REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
@@ -109,6 +111,9 @@ def main(argv: list[str] | None = None) -> None:
     stream.add_argument("--source", required=True)
     stream.add_argument("--checkpoint", required=True)
     stream.add_argument("--continuous", action="store_true")
+    compact = sub.add_parser("compact")
+    compact.add_argument("--lake", required=True)
+    compact.add_argument("--run-id", required=True)
     args = parser.parse_args(argv)
 
     spark = build_session(app_name=f"invoflow-{args.command}")
@@ -123,8 +128,12 @@ def main(argv: list[str] | None = None) -> None:
         batch_changes = spark.read.schema(INVOICE_CHANGES).parquet(args.changes)
         print(json.dumps(changes.run_change_batch(spark, args.lake, batch_changes, args.run_id)))
     elif args.command == "stream-changes":
+        if published_path(spark, args.lake, REQUESTER_FACTS) is None:
+            publish_change_indexes(spark, args.lake, "change-indexes")
         query = start_change_stream(spark, args.source, args.lake, args.checkpoint, available_now=not args.continuous)
         query.awaitTermination()
+    elif args.command == "compact":
+        print(json.dumps(run_compaction(spark, args.lake, args.run_id)))
 
 
 if __name__ == "__main__":

@@ -137,9 +137,16 @@ def apply_status_funder(
 
 def change_rejections(requester_lines: DataFrame, funder_lines: DataFrame, invoice_changes: DataFrame) -> DataFrame:
     """Terms and status changes whose invoice is missing on a side, with the reason."""
+    return rejections_against(
+        invoice_changes, invoice_keys(requester_lines, "invoice_no"), invoice_keys(funder_lines, "requester_invoice_no")
+    )
+
+
+def rejections_against(invoice_changes: DataFrame, requester_keys: DataFrame, funder_keys: DataFrame) -> DataFrame:
+    """Rejected terms and status changes, given the key sets (column ``key``) of both sides."""
     changes = prepared_changes(invoice_changes, [TERMS, STATUS])
-    rkeys = invoice_keys(requester_lines, "invoice_no").withColumn("_in_requester", F.lit(True))
-    fkeys = invoice_keys(funder_lines, "requester_invoice_no").withColumn("_in_funder", F.lit(True))
+    rkeys = requester_keys.select("key").withColumn("_in_requester", F.lit(True))
+    fkeys = funder_keys.select("key").withColumn("_in_funder", F.lit(True))
     joined = (
         changes.join(rkeys, changes["invoice_no"] == rkeys["key"], "left").drop("key")
         .join(fkeys, changes["invoice_no"] == fkeys["key"], "left").drop("key")
@@ -183,7 +190,7 @@ def apply_outlet_payment(
     return new_tx, new_bills
 
 
-def _requester_invoice_facts(requester_lines: DataFrame) -> DataFrame:
+def requester_invoice_facts(requester_lines: DataFrame) -> DataFrame:
     """Per trimmed invoice number: presence and the advance percentage of its smallest-id line."""
     lines = requester_lines.select(trimmed("invoice_no").alias("key"), "id", "advance_percentage")
     return lines.groupBy("key").agg(F.min_by("advance_percentage", "id").alias("_stored_pct")).withColumn(
@@ -193,9 +200,16 @@ def _requester_invoice_facts(requester_lines: DataFrame) -> DataFrame:
 
 def derive_notifications(requester_lines: DataFrame, funder_lines: DataFrame, invoice_changes: DataFrame) -> DataFrame:
     """Notifications sent by accepted changes: advance requests to the funder, decisions to the requester."""
+    return notifications_against(
+        invoice_changes, requester_invoice_facts(requester_lines), invoice_keys(funder_lines, "requester_invoice_no")
+    )
+
+
+def notifications_against(invoice_changes: DataFrame, requester_facts: DataFrame, funder_keys: DataFrame) -> DataFrame:
+    """Notifications of accepted changes, given per-invoice requester facts and the funder key set."""
     changes = prepared_changes(invoice_changes, [TERMS, STATUS, PAYMENT])
-    facts = _requester_invoice_facts(requester_lines)
-    fkeys = invoice_keys(funder_lines, "requester_invoice_no").withColumn("_in_funder", F.lit(True))
+    facts = requester_facts
+    fkeys = funder_keys.select("key").withColumn("_in_funder", F.lit(True))
     joined = (
         changes.join(facts, changes["invoice_no"] == facts["key"], "left").drop("key")
         .join(fkeys, changes["invoice_no"] == fkeys["key"], "left").drop("key")
@@ -245,13 +259,58 @@ def batch_writes() -> dict[str, list[Write]]:
 
 def _status_gate(changes: DataFrame, other_side_keys: DataFrame) -> DataFrame:
     """Drop status changes whose invoice is missing on the other side; other kinds pass."""
-    flagged = changes.join(
-        other_side_keys.withColumn("_present", F.lit(True)), changes["invoice_no"] == other_side_keys["key"], "left"
-    ).drop("key")
+    present = other_side_keys.select("key").withColumn("_present", F.lit(True))
+    flagged = changes.join(present, changes["invoice_no"] == present["key"], "left").drop("key")
     keep = (F.col("kind") != STATUS) | F.col("_present").isNotNull()
     return flagged.where(keep).drop("_present")
 
 
+# Where each table's key lives: (column of the table, key of the folded changes).
+TABLE_KEYS = {
+    "requester_lines": ("invoice_no", "invoice_no"),
+    "funder_lines": ("requester_invoice_no", "invoice_no"),
+    "inflow_transactions": ("invoice_no", "invoice_no"),
+    "outlet_transactions": ("funder_invoice_no", "funder_invoice_no"),
+    "outlet_bill_lines": ("funder_invoice_no", "funder_invoice_no"),
+}
+LINE_TABLES = ("requester_lines", "funder_lines")
+
+
+def written_columns(name: str) -> list[str]:
+    """Columns of table ``name`` that a mixed batch may write."""
+    return _columns(batch_writes()[name])
+
+
+def batch_folds(invoice_changes: DataFrame, requester_keys: DataFrame, funder_keys: DataFrame) -> dict[str, DataFrame]:
+    """Fold one batch of mixed changes per target table: one row per key with the last writes.
+
+    Status changes count only for invoices present on both sides, so each side's fold keeps the
+    status changes whose key is on the other side (its own side is implied by the join).
+    """
+    changes = prepared_changes(invoice_changes, [TERMS, STATUS, PAYMENT, OUTLET_PAYMENT])
+    writes = batch_writes()
+    scoped = {
+        "requester_lines": _status_gate(changes, funder_keys),
+        "funder_lines": _status_gate(changes, requester_keys),
+    }
+    return {
+        name: fold_writes(scoped.get(name, changes), fold_key, writes[name])
+        for name, (_, fold_key) in TABLE_KEYS.items()
+    }
+
+
+def apply_fold(name: str, table: DataFrame, folded: DataFrame) -> DataFrame:
+    """Apply folded changes to table ``name``: line tables one row per id, payment tables with trimmed numbers."""
+    column, fold_key = TABLE_KEYS[name]
+    if name in LINE_TABLES:
+        prepared = distinct_lines(table)
+        table_key = trimmed(prepared[column])
+    else:
+        prepared = table.withColumn(column, trimmed(column))
+        table_key = prepared[column]
+    return apply_folded(prepared, table_key, folded, fold_key, written_columns(name))
+
+
 def change_batch_apply(tables: dict[str, DataFrame], invoice_changes: DataFrame) -> dict[str, DataFrame]:
     """Apply one batch of mixed changes to all tables in sequence order.
 
@@ -260,31 +319,12 @@ def change_batch_apply(tables: dict[str, DataFrame], invoice_changes: DataFrame)
     value of the last change in sequence order, exactly as a one-by-one replay would leave them.
     """
     rl, fl = tables["requester_lines"], tables["funder_lines"]
-    changes = prepared_changes(invoice_changes, [TERMS, STATUS, PAYMENT, OUTLET_PAYMENT])
-    writes = batch_writes()
-    r_changes = _status_gate(changes, invoice_keys(fl, "requester_invoice_no"))
-    f_changes = _status_gate(changes, invoice_keys(rl, "invoice_no"))
-
-    def update(name: str, table: DataFrame, key_of_table: Column, scoped: DataFrame, key: str) -> DataFrame:
-        folded = fold_writes(scoped, key, writes[name])
-        return apply_folded(table, key_of_table, folded, key, _columns(writes[name]))
-
-    rl_new = distinct_lines(rl)
-    fl_new = distinct_lines(fl)
-    inflow = tables["inflow_transactions"].withColumn("invoice_no", trimmed("invoice_no"))
-    outlet_tx = tables["outlet_transactions"].withColumn("funder_invoice_no", trimmed("funder_invoice_no"))
-    bills = tables["outlet_bill_lines"].withColumn("funder_invoice_no", trimmed("funder_invoice_no"))
-    return {
-        "requester_lines": update("requester_lines", rl_new, trimmed(rl_new["invoice_no"]), r_changes, "invoice_no"),
-        "funder_lines": update("funder_lines", fl_new, trimmed(fl_new["requester_invoice_no"]), f_changes, "invoice_no"),
-        "inflow_transactions": update("inflow_transactions", inflow, inflow["invoice_no"], changes, "invoice_no"),
-        "outlet_transactions": update(
-            "outlet_transactions", outlet_tx, outlet_tx["funder_invoice_no"], changes, "funder_invoice_no"
-        ),
-        "outlet_bill_lines": update("outlet_bill_lines", bills, bills["funder_invoice_no"], changes, "funder_invoice_no"),
-        "new_notifications": derive_notifications(rl, fl, invoice_changes),
-        "rejected_changes": change_rejections(rl, fl, invoice_changes),
-    }
+    rkeys, fkeys = invoice_keys(rl, "invoice_no"), invoice_keys(fl, "requester_invoice_no")
+    folds = batch_folds(invoice_changes, rkeys, fkeys)
+    result = {name: apply_fold(name, tables[name], folds[name]) for name in TABLE_KEYS}
+    result["new_notifications"] = notifications_against(invoice_changes, requester_invoice_facts(rl), fkeys)
+    result["rejected_changes"] = rejections_against(invoice_changes, rkeys, fkeys)
+    return result
 
 
 # Entry points over a folder of input tables, returning the columns each result is reported with.

@@ -93,6 +93,15 @@ def published_path(spark: SparkSession, root: str, name: str) -> str | None:
     return None if row is None else row["path"]
 
 
+def committed_paths(spark: SparkSession, root: str, name: str) -> list[str]:
+    """Every committed version of ``name``, oldest first (for append-only outputs such as new notifications)."""
+    commits = _commits(spark, root)
+    if commits is None:
+        return []
+    rows = commits.where(F.col("table_name") == name).orderBy("committed_at", "run_id").select("path").distinct().collect()
+    return [r["path"] for r in rows]
+
+
 def read_published(spark: SparkSession, root: str, name: str, schema: StructType | None = None) -> DataFrame:
     """Read the latest committed version of table ``name`` (with its declared schema when it has one)."""
     path = published_path(spark, root, name)

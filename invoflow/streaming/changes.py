@@ -1,8 +1,20 @@
-"""Change requests applied as a stream: every micro-batch goes through the batch change job.
+"""Change requests applied as a stream, merge-on-read.
 
-Each micro-batch is published under a run id made from the batch id. Structured Streaming
-replays an unfinished batch with the same id after a restart, and the publish step skips a run
-id that is already committed, so no batch is lost or applied twice.
+Rewriting the line tables for every micro-batch would cost a full table per batch. Instead the
+stream keeps, per target table, a *pending fold*: one row per invoice with the last value and
+sequence number of every column the changes wrote. "Last write wins per column" is associative,
+so each micro-batch folds its own changes and merges them into the pending fold (a union and a
+``max_by`` aggregate) - work proportional to the batch and to the invoices ever changed, not to
+the tables. Readers see the current tables as base tables with the pending fold applied (one keyed
+join); a compaction run writes the current tables as new bases and empties the folds.
+
+Acceptance gates and notification texts need only per-invoice facts (which invoices exist on
+each side, the requester's stored advance percentage), built once per snapshot. New
+notifications get the id ``base + change_seq``; a change that arrives twice yields the same id.
+
+Every micro-batch publishes its folds, notifications and rejections together under a run id made
+from the batch id; a replayed batch whose run is already committed is skipped, so a restart
+neither loses nor double-applies a batch.
 """
 
 from __future__ import annotations
@@ -10,19 +22,104 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from invoflow.plans.changes import BATCH_TABLES, run_change_batch
+from invoflow.operators.changes import merge_folded
+from invoflow.plans.changes import (
+    BATCH_TABLES,
+    TABLE_KEYS,
+    apply_fold,
+    batch_folds,
+    invoice_keys,
+    notifications_against,
+    rejections_against,
+    requester_invoice_facts,
+    written_columns,
+)
 from invoflow.schemas import INVOICE_CHANGES
 from invoflow.session import checkpoint_dir
-from invoflow.sources.lake import read_published, register
+from invoflow.sources.lake import committed_paths, is_committed, publish, read_published, register
 from invoflow.sources.tables import table_path, table_stream_path
 
+REQUESTER_FACTS = "requester_invoice_facts"
+FUNDER_KEYS = "funder_invoice_keys"
+NOTIFICATION_ID_BASE = "notification_id_base"
+NEW_NOTIFICATIONS = "new_notifications"
+REJECTED_CHANGES = "rejected_changes"
+
+
+def pending_name(table: str) -> str:
+    return f"pending_{table}"
+
 
 def change_batch_run_id(batch_id: int) -> str:
     return f"changes-{batch_id:012d}"
 
 
+def _empty_folds(spark: SparkSession, facts: DataFrame, funder_keys: DataFrame) -> dict[str, DataFrame]:
+    nothing = spark.createDataFrame([], INVOICE_CHANGES)
+    return {pending_name(n): f for n, f in batch_folds(nothing, facts, funder_keys).items()}
+
+
+def publish_change_indexes(spark: SparkSession, lake_root: str, run_id: str) -> dict[str, str]:
+    """Build the per-invoice indexes of the published snapshot and start with empty pending folds."""
+    rl = read_published(spark, lake_root, "requester_lines")
+    fl = read_published(spark, lake_root, "funder_lines")
+    notes = read_published(spark, lake_root, "notifications")
+    facts = requester_invoice_facts(rl)
+    funder_keys = invoice_keys(fl, "requester_invoice_no")
+    id_base = notes.agg(F.coalesce(F.max("notification_id"), F.lit(0)).cast("bigint").alias("notification_id_base"))
+    outputs = {REQUESTER_FACTS: facts, FUNDER_KEYS: funder_keys, NOTIFICATION_ID_BASE: id_base}
+    outputs.update(_empty_folds(spark, facts, funder_keys))
+    return publish(spark, lake_root, run_id, outputs, parallel_tables=4)
+
+
+def run_incremental_batch(spark: SparkSession, lake_root: str, invoice_changes: DataFrame, run_id: str) -> dict[str, str]:
+    """Fold one batch into the pending folds; publish folds, new notifications and rejections together."""
+    if is_committed(spark, lake_root, run_id):
+        return {}
+    facts = read_published(spark, lake_root, REQUESTER_FACTS)
+    funder_keys = read_published(spark, lake_root, FUNDER_KEYS)
+    folds = batch_folds(invoice_changes, facts, funder_keys)
+    outputs = {
+        pending_name(n): merge_folded(
+            read_published(spark, lake_root, pending_name(n)), folds[n], TABLE_KEYS[n][1], written_columns(n)
+        )
+        for n in BATCH_TABLES
+    }
+    base = read_published(spark, lake_root, NOTIFICATION_ID_BASE).first()[0]
+    notes = notifications_against(invoice_changes, facts, funder_keys)
+    outputs[NEW_NOTIFICATIONS] = notes.select(
+        (F.lit(base) + F.col("change_seq")).alias("notification_id"), "audience", "invoice_no", "notification_type",
+        "notification_date", "message", "is_read", "created_at", F.col("created_at").alias("updated_at"),
+    )
+    outputs[REJECTED_CHANGES] = rejections_against(invoice_changes, facts, funder_keys)
+    return publish(spark, lake_root, run_id, outputs, parallel_tables=4)
+
+
+def current_table(spark: SparkSession, lake_root: str, name: str) -> DataFrame:
+    """Table ``name`` as of the last committed batch: its base with the pending fold applied."""
+    return apply_fold(name, read_published(spark, lake_root, name), read_published(spark, lake_root, pending_name(name)))
+
+
+def current_notifications(spark: SparkSession, lake_root: str) -> DataFrame:
+    """Base notifications plus every committed batch's new ones (an id seen twice is one notification)."""
+    notes = read_published(spark, lake_root, "notifications")
+    for path in committed_paths(spark, lake_root, NEW_NOTIFICATIONS):
+        notes = notes.unionByName(spark.read.parquet(path))
+    return notes.distinct()
+
+
+def run_compaction(spark: SparkSession, lake_root: str, run_id: str) -> dict[str, str]:
+    """Write the current tables as new bases and empty the pending folds, in one commit."""
+    facts = read_published(spark, lake_root, REQUESTER_FACTS)
+    funder_keys = read_published(spark, lake_root, FUNDER_KEYS)
+    outputs = {n: current_table(spark, lake_root, n) for n in BATCH_TABLES}
+    outputs.update(_empty_folds(spark, facts, funder_keys))
+    return publish(spark, lake_root, run_id, outputs, parallel_tables=4)
+
+
 def start_change_stream(
     spark: SparkSession,
     changes_source: str,
@@ -31,14 +128,17 @@ def start_change_stream(
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Start applying change files arriving under ``changes_source`` to the tables under ``lake_root``."""
+    """Start folding change files arriving under ``changes_source`` into the lake under ``lake_root``.
+
+    The lake must hold a published snapshot and its indexes (``publish_change_indexes``).
+    """
     reader = spark.readStream.schema(INVOICE_CHANGES)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     changes = reader.parquet(changes_source)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        run_change_batch(batch.sparkSession, lake_root, batch, change_batch_run_id(batch_id))
+        run_incremental_batch(batch.sparkSession, lake_root, batch, change_batch_run_id(batch_id))
 
     writer = changes.writeStream.foreachBatch(apply_batch).option("checkpointLocation", checkpoint_location)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -47,9 +147,10 @@ def start_change_stream(
 
 def change_stream_apply_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Register the tables under ``base_dir`` as the snapshot of a fresh lake inside the shared
-    checkpoint folder, stream the change table through the change job, return the requester lines."""
+    checkpoint folder, stream the change table through the folds, return the current requester lines."""
     root = f"{checkpoint_dir(spark).rstrip('/')}/invoflow-change-stream-{uuid.uuid4().hex}"
     register(spark, root, "snapshot", {name: table_path(base_dir, name) for name in BATCH_TABLES + ["notifications"]})
+    publish_change_indexes(spark, root, "snapshot-indexes")
     query = start_change_stream(spark, table_stream_path(base_dir, "invoice_changes"), root, f"{root}/_checkpoint")
     query.awaitTermination()
-    return read_published(spark, root, "requester_lines")
+    return current_table(spark, root, "requester_lines")

@@ -71,6 +71,7 @@ def test_change_stream_equals_one_batch_and_replays_once(spark, scratch):
     root = os.path.join(scratch, "lake")
     tables = {n: read_table(spark, base, n) for n in changes.BATCH_TABLES + ["notifications"]}
     lake.publish(spark, root, "snapshot", tables)
+    change_stream.publish_change_indexes(spark, root, "indexes")
     all_changes = read_table(spark, base, "invoice_changes")
     source = os.path.join(scratch, "changes")
     early = all_changes.where(F.col("change_seq") <= 40)
@@ -80,15 +81,20 @@ def test_change_stream_equals_one_batch_and_replays_once(spark, scratch):
     change_stream.start_change_stream(spark, os.path.join(source, "*"), root, checkpoint).awaitTermination()
     late.coalesce(1).write.parquet(os.path.join(source, "2"))
     change_stream.start_change_stream(spark, os.path.join(source, "*"), root, checkpoint).awaitTermination()
-    streamed = lake.read_published(spark, root, "requester_lines")
-    batch = changes.change_batch_apply({n: tables[n] for n in changes.BATCH_TABLES}, all_changes)["requester_lines"]
-    assert_same_rows(spark_rows(streamed), spark_rows(batch))
+    batch = changes.change_batch_apply({n: tables[n] for n in changes.BATCH_TABLES}, all_changes)
+    for name in changes.BATCH_TABLES:
+        assert_same_rows(spark_rows(change_stream.current_table(spark, root, name)), spark_rows(batch[name]))
     # A replayed batch id is skipped: committing it again changes nothing.
-    assert changes.run_change_batch(spark, root, late, change_stream.change_batch_run_id(1)) == {}
-    notes = lake.read_published(spark, root, "notifications")
-    assert notes.count() == notes.select("notification_id").distinct().count() + (
-        tables["notifications"].count() - tables["notifications"].select("notification_id").distinct().count()
-    )
+    assert change_stream.run_incremental_batch(spark, root, late, change_stream.change_batch_run_id(1)) == {}
+    notes = change_stream.current_notifications(spark, root)
+    new = notes.join(tables["notifications"].select("notification_id"), "notification_id", "left_anti")
+    assert new.count() == batch["new_notifications"].count()
+    assert notes.count() == notes.select("notification_id").distinct().count()
+    # Compaction moves the folds into the bases without changing what readers see.
+    before = spark_rows(change_stream.current_table(spark, root, "requester_lines"))
+    change_stream.run_compaction(spark, root, "compact-1")
+    assert lake.read_published(spark, root, "pending_requester_lines").count() == 0
+    assert_same_rows(spark_rows(change_stream.current_table(spark, root, "requester_lines")), before)
 
 
 def _snapshot(spark, root, base):
