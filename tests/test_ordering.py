@@ -1,4 +1,4 @@
-"""Sorted outputs keep their contract order (the oracle comparison ignores order)."""
+"""Sorted outputs keep their documented order (the DuckDB comparison ignores order)."""
 
 from __future__ import annotations
 
