@@ -95,6 +95,8 @@ def main(argv: list[str] | None = None) -> None:
     rep.add_argument("--tables", required=True)
     rep.add_argument("--out", required=True)
     rep.add_argument("--param", action="append", default=[], help="name=value passed to the report")
+    rep.add_argument("--format", choices=["parquet", "json", "csv"], default="parquet",
+                     help="json writes one JSON object per row, as API consumers read them")
     load = sub.add_parser("load")
     load.add_argument("--raw", required=True)
     load.add_argument("--lake", required=True)
@@ -119,7 +121,10 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session(app_name=f"invoflow-{args.command}")
     if args.command == "report":
         df = REPORTS[args.name](spark, args.tables, **_parse_params(args.param))
-        df.write.mode("overwrite").parquet(args.out)
+        writer = df.write.mode("overwrite")
+        if args.format == "csv":
+            writer = writer.option("header", "true")
+        writer.format(args.format).save(args.out)
     elif args.command == "load":
         print(json.dumps(cleaning.run_cleaning_loads(spark, args.raw, args.lake, args.run_id)))
     elif args.command == "interest":
