@@ -39,7 +39,7 @@ from invoflow.plans.changes import (
 )
 from invoflow.schemas import INVOICE_CHANGES
 from invoflow.session import checkpoint_dir
-from invoflow.sources.lake import committed_paths, is_committed, publish, read_published, register
+from invoflow.sources.lake import committed_paths, is_committed, publish, published_path, read_published, register
 from invoflow.sources.tables import table_path, table_stream_path
 
 REQUESTER_FACTS = "requester_invoice_facts"
@@ -71,8 +71,14 @@ def publish_change_indexes(spark: SparkSession, lake_root: str, run_id: str) ->
     funder_keys = invoice_keys(fl, "requester_invoice_no")
     id_base = notes.agg(F.coalesce(F.max("notification_id"), F.lit(0)).cast("bigint").alias("notification_id_base"))
     outputs = {REQUESTER_FACTS: facts, FUNDER_KEYS: funder_keys, NOTIFICATION_ID_BASE: id_base}
-    outputs.update(_empty_folds(spark, facts, funder_keys))
-    return publish(spark, lake_root, run_id, outputs, parallel_tables=4)
+    return publish(spark, lake_root, run_id, outputs, parallel_tables=3)
+
+
+def _pending(spark: SparkSession, lake_root: str, name: str) -> DataFrame | None:
+    """The pending fold of table ``name``, or None before the first batch (no changes yet)."""
+    if published_path(spark, lake_root, pending_name(name)) is None:
+        return None
+    return read_published(spark, lake_root, pending_name(name))
 
 
 def run_incremental_batch(spark: SparkSession, lake_root: str, invoice_changes: DataFrame, run_id: str) -> dict[str, str]:
@@ -82,12 +88,11 @@ def run_incremental_batch(spark: SparkSession, lake_root: str, invoice_changes:
     facts = read_published(spark, lake_root, REQUESTER_FACTS)
     funder_keys = read_published(spark, lake_root, FUNDER_KEYS)
     folds = batch_folds(invoice_changes, facts, funder_keys)
-    outputs = {
-        pending_name(n): merge_folded(
-            read_published(spark, lake_root, pending_name(n)), folds[n], TABLE_KEYS[n][1], written_columns(n)
-        )
-        for n in BATCH_TABLES
-    }
+    outputs = {}
+    for n in BATCH_TABLES:
+        older = _pending(spark, lake_root, n)
+        merged = folds[n] if older is None else merge_folded(older, folds[n], TABLE_KEYS[n][1], written_columns(n))
+        outputs[pending_name(n)] = merged
     base = read_published(spark, lake_root, NOTIFICATION_ID_BASE).first()[0]
     notes = notifications_against(invoice_changes, facts, funder_keys)
     outputs[NEW_NOTIFICATIONS] = notes.select(
@@ -100,7 +105,12 @@ def run_incremental_batch(spark: SparkSession, lake_root: str, invoice_changes:
 
 def current_table(spark: SparkSession, lake_root: str, name: str) -> DataFrame:
     """Table ``name`` as of the last committed batch: its base with the pending fold applied."""
-    return apply_fold(name, read_published(spark, lake_root, name), read_published(spark, lake_root, pending_name(name)))
+    base = read_published(spark, lake_root, name)
+    pending = _pending(spark, lake_root, name)
+    if pending is None:
+        pending = _empty_folds(spark, read_published(spark, lake_root, REQUESTER_FACTS),
+                               read_published(spark, lake_root, FUNDER_KEYS))[pending_name(name)]
+    return apply_fold(name, base, pending)
 
 
 def current_notifications(spark: SparkSession, lake_root: str) -> DataFrame:
@@ -130,7 +140,8 @@ def start_change_stream(
 ) -> StreamingQuery:
     """Start folding change files arriving under ``changes_source`` into the lake under ``lake_root``.
 
-    The lake must hold a published snapshot and its indexes (``publish_change_indexes``).
+    The lake must hold a published snapshot and its indexes (``publish_change_indexes``); pending
+    folds appear with the first batch.
     """
     reader = spark.readStream.schema(INVOICE_CHANGES)
     if max_files_per_trigger is not None:
