@@ -66,6 +66,7 @@ def _replay(lines, funder_keys, change_rows):
 
 def test_mixed_batch_equals_sequential_replay(spark):
     rng = random.Random(2024)
+    # Made-up invoices and change requests, with padded numbers, null fields and repeated changes.
     numbers = ["A", "B", "C", "D"]
     lines = []
     for i in range(1, 25):

@@ -82,6 +82,7 @@ def test_notifications_use_sent_or_stored_percentage(spark):
 
 
 def test_read_marks_need_exact_id_text_and_matching_side(spark):
+    # A made-up notification and read marks.
     notes = table(spark, "notifications", [
         {"notification_id": 104, "audience": "requester", "invoice_no": "A1", "is_read": False,
          "created_at": ts("2024-01-01 00:00:00"), "notification_date": ts("2024-01-01 00:00:00"),
@@ -131,6 +132,7 @@ def _replay(initial, change_rows):
 def test_account_replay_matches_sequential_brute_force(spark):
     rng = random.Random(7)
     owners = ["requester", "funder"]
+    # Made-up bank accounts and change requests; holders and numbers are not real.
     initial = [{"acc_id": i, "owner": rng.choice(owners), "acc_holder_name": f"h{i}", "acc_no": str(i),
                 "bank_name": "b", "ifsc_code": "c", "branch_name": None, "acc_type": "Savings"} for i in range(6)]
     change_rows = []
