@@ -6,13 +6,19 @@ import tempfile
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on: ANSI arithmetic, UTC clock, adaptive execution with skew handling.
+# Settings every job relies on: ANSI arithmetic, UTC clock, adaptive execution with skew handling
+# (shuffle partitions are coalesced towards the advisory size, so a generous
+# spark.sql.shuffle.partitions is safe on large inputs), and streaming state kept in RocksDB so
+# large de-duplication state stays off the JVM heap.
 JOB_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.parquet.filterPushdown": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
 }
