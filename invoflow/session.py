@@ -53,7 +53,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
     A cluster must name a shared folder (HDFS, object store). Only a local session without the
     setting, as in tests, gets a fresh folder of its own.
     """
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # A client session without a local SparkContext: the server's checkpoint folder applies.
+        return spark.conf.get("spark.checkpoint.dir", "")
     configured = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not configured:
         if not sc.master.startswith("local"):
