@@ -24,7 +24,13 @@ from invoflow.schemas import INVOICE_CHANGES
 from invoflow.session import build_session
 from invoflow.sources import cleaning
 from invoflow.sources.lake import published_path
-from invoflow.streaming.changes import REQUESTER_FACTS, publish_change_indexes, run_compaction, start_change_stream
+from invoflow.streaming.changes import (
+    REQUESTER_FACTS,
+    publish_change_indexes,
+    run_compaction,
+    run_interest_overlay,
+    start_change_stream,
+)
 
 # Reports that read a folder of tables and return a DataFrame.
 REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
@@ -104,6 +110,8 @@ def main(argv: list[str] | None = None) -> None:
     interest = sub.add_parser("interest")
     interest.add_argument("--lake", required=True)
     interest.add_argument("--as-of", required=True)
+    interest.add_argument("--overlay", action="store_true",
+                          help="write only the interest of open lines as an overlay instead of new line tables")
     batch = sub.add_parser("changes")
     batch.add_argument("--lake", required=True)
     batch.add_argument("--changes", required=True)
@@ -128,7 +136,10 @@ def main(argv: list[str] | None = None) -> None:
     elif args.command == "load":
         print(json.dumps(cleaning.run_cleaning_loads(spark, args.raw, args.lake, args.run_id)))
     elif args.command == "interest":
-        print(json.dumps(finance.run_interest_accrual(spark, args.lake, args.as_of)))
+        if args.overlay:
+            print(json.dumps(run_interest_overlay(spark, args.lake, args.as_of)))
+        else:
+            print(json.dumps(finance.run_interest_accrual(spark, args.lake, args.as_of)))
     elif args.command == "changes":
         batch_changes = spark.read.schema(INVOICE_CHANGES).parquet(args.changes)
         print(json.dumps(changes.run_change_batch(spark, args.lake, batch_changes, args.run_id)))

@@ -2,7 +2,7 @@
 
 Interest is simple interest at 24 percent a year, recomputed from scratch for every open line
 (paid, not closed) as of a given time, so a rerun with the same ``as_of`` gives the same tables.
-It replaces a loop of per-line updates by one projection over both line tables.
+It is one projection over both line tables, not a per-line update.
 """
 
 from __future__ import annotations

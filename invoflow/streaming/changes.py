@@ -19,15 +19,18 @@ neither loses nor double-applies a batch.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from invoflow.operators.changes import merge_folded
+from invoflow.functions.timing import accrual_days, simple_interest
+from invoflow.operators.changes import apply_folded, merge_folded
 from invoflow.plans.changes import (
     BATCH_TABLES,
+    LINE_TABLES,
     TABLE_KEYS,
     apply_fold,
     batch_folds,
@@ -37,6 +40,7 @@ from invoflow.plans.changes import (
     requester_invoice_facts,
     written_columns,
 )
+from invoflow.plans.finance import as_of_literal, is_open
 from invoflow.schemas import INVOICE_CHANGES
 from invoflow.session import checkpoint_dir
 from invoflow.sources.lake import committed_paths, is_committed, publish, published_path, read_published, register
@@ -104,13 +108,54 @@ def run_incremental_batch(spark: SparkSession, lake_root: str, invoice_changes:
 
 
 def current_table(spark: SparkSession, lake_root: str, name: str) -> DataFrame:
-    """Table ``name`` as of the last committed batch: its base with the pending fold applied."""
+    """Table ``name`` as of the last committed run: its base with the pending change fold and, for
+    line tables, the interest overlay applied (changes never write interest, so the order is free)."""
     base = read_published(spark, lake_root, name)
     pending = _pending(spark, lake_root, name)
     if pending is None:
         pending = _empty_folds(spark, read_published(spark, lake_root, REQUESTER_FACTS),
                                read_published(spark, lake_root, FUNDER_KEYS))[pending_name(name)]
-    return apply_fold(name, base, pending)
+    table = apply_fold(name, base, pending)
+    overlay = _interest_overlay(spark, lake_root, name) if name in LINE_TABLES else None
+    if overlay is None:
+        return table
+    return apply_folded(table, table["id"], overlay, "id", INTEREST_COLUMNS)
+
+
+# Interest overlay: the daily accrual writes (id, interest values) for open lines only. Each value
+# carries the valuation time as its sequence, so a later accrual wins and lines that have closed
+# since keep the value of their last accrual.
+INTEREST_COLUMNS = ["interest_days", "interest_amt"]
+
+
+def overlay_name(table: str) -> str:
+    return f"interest_{table}"
+
+
+def _interest_overlay(spark: SparkSession, lake_root: str, name: str) -> DataFrame | None:
+    if published_path(spark, lake_root, overlay_name(name)) is None:
+        return None
+    return read_published(spark, lake_root, overlay_name(name))
+
+
+def run_interest_overlay(spark: SparkSession, lake_root: str, as_of: str | dt.datetime) -> dict[str, str]:
+    """Accrue interest on the open lines of both current line tables at ``as_of`` and merge it into
+    the interest overlays; writes narrow rows for open lines instead of the whole line tables."""
+    when = as_of_literal(as_of)
+    stamp = when.cast("string")
+    outputs = {}
+    for name in LINE_TABLES:
+        lines = current_table(spark, lake_root, name).where(is_open())
+        days = accrual_days("adv_paid_date", when)
+        fresh = lines.select(
+            "id",
+            days.alias("_v_interest_days"), stamp.alias("_s_interest_days"),
+            simple_interest("advance_amount", days).alias("_v_interest_amt"), stamp.alias("_s_interest_amt"),
+        )
+        older = _interest_overlay(spark, lake_root, name)
+        outputs[overlay_name(name)] = fresh if older is None else merge_folded(older, fresh, "id", INTEREST_COLUMNS)
+    run_id = "interest-overlay-" + str(as_of).replace(" ", "T").replace(":", "")
+    return publish(spark, lake_root, run_id, outputs, parallel_tables=2)
 
 
 def current_notifications(spark: SparkSession, lake_root: str) -> DataFrame:
@@ -127,6 +172,10 @@ def run_compaction(spark: SparkSession, lake_root: str, run_id: str) -> dict[str
     funder_keys = read_published(spark, lake_root, FUNDER_KEYS)
     outputs = {n: current_table(spark, lake_root, n) for n in BATCH_TABLES}
     outputs.update(_empty_folds(spark, facts, funder_keys))
+    for name in LINE_TABLES:
+        overlay = _interest_overlay(spark, lake_root, name)
+        if overlay is not None:
+            outputs[overlay_name(name)] = spark.createDataFrame([], overlay.schema)
     return publish(spark, lake_root, run_id, outputs, parallel_tables=4)
 
 

@@ -136,3 +136,23 @@ def test_change_runs_publish_together_and_rerun_cleanly(spark, scratch):
     ids = lake.read_published(spark, root, "notifications").select("notification_id")
     assert ids.distinct().count() == read_table(spark, base, "notifications").select("notification_id").distinct().count() + (
         ids.count() - read_table(spark, base, "notifications").count())
+
+
+def test_interest_overlay_equals_rewriting_the_tables(spark, scratch):
+    base = sf_dir("sf0.001")
+    root = os.path.join(scratch, "lake")
+    tables = {n: read_table(spark, base, n) for n in changes.BATCH_TABLES + ["notifications"]}
+    lake.publish(spark, root, "snapshot", tables)
+    change_stream.publish_change_indexes(spark, root, "indexes")
+    all_changes = read_table(spark, base, "invoice_changes")
+    change_stream.run_incremental_batch(spark, root, all_changes, "batch-1")
+    batch = changes.change_batch_apply({n: tables[n] for n in changes.BATCH_TABLES}, all_changes)
+    for as_of in ("2025-07-01 00:00:00", "2025-08-15 06:30:00"):
+        change_stream.run_interest_overlay(spark, root, as_of)
+        for name in ("requester_lines", "funder_lines"):
+            expected = finance.accrue_interest(batch[name], finance.as_of_literal(as_of))
+            assert_same_rows(spark_rows(change_stream.current_table(spark, root, name)), spark_rows(expected))
+    before = spark_rows(change_stream.current_table(spark, root, "funder_lines"))
+    change_stream.run_compaction(spark, root, "compact-1")
+    assert lake.read_published(spark, root, "interest_funder_lines").count() == 0
+    assert_same_rows(spark_rows(change_stream.current_table(spark, root, "funder_lines")), before)
