@@ -32,6 +32,11 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return df.select(*schema.fieldNames())
 
 
+def jdbc_custom_schema(name: str) -> str:
+    """The declared schema of table ``name`` as the column list the JDBC reader accepts."""
+    return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in TABLE_SCHEMAS[name].fields)
+
+
 def read_jdbc_table(
     spark: SparkSession,
     url: str,
@@ -48,9 +53,8 @@ def read_jdbc_table(
     partition column, Spark issues ``num_partitions`` range queries side by side.
     """
     schema = TABLE_SCHEMAS[name]
-    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields)
     reader = spark.read.format("jdbc").option("url", url).option("dbtable", name)
-    reader = reader.option("customSchema", columns)
+    reader = reader.option("customSchema", jdbc_custom_schema(name))
     for key, value in properties.items():
         reader = reader.option(key, value)
     if partition_column is not None:
