@@ -281,18 +281,22 @@ def _funder_sql(where: str, columns: Sequence[str] = FUNDER_QUEUE_COLUMNS) -> st
     )
 
 
-REQUESTER_QUEUE_BY_CODE_SQL = _requester_sql("request_id = 1")
-REQUESTER_QUEUE_MATCHED_SQL = _requester_with_terms_sql("request_id = 3")
-REQUESTER_QUEUE_FUNDER_PAID_SQL = _requester_with_terms_sql("request_status_id = 2")
-REQUESTER_QUEUE_REVIEW_SQL = _requester_sql("request_id NOT IN (1, 3)", computed=True)
-REQUESTER_QUEUE_INELIGIBLE_SQL = _requester_sql("request_id <> 0 AND advance_amount IS NULL", computed=True)
-REQUESTER_QUEUE_ACTIVE_SQL = _requester_sql("request_id NOT IN (0, 6)")
-REQUESTER_QUEUE_CLOSED_SQL = _requester_sql("request_id = 9")
-REQUESTER_QUEUE_CLOSED_INTEREST_SQL = _requester_sql("request_id = 9 AND interest_amt >= 0.1")
+def requester_queue_by_code_sql(code: int) -> str:
+    """DuckDB statement of ``requester_queue_by_code(code)``."""
+    return _requester_sql(f"request_id = {code}")
+
+
+def requester_queue_matched_sql(code: int) -> str:
+    """DuckDB statement of ``requester_queue_matched(code)``."""
+    return _requester_with_terms_sql(f"request_id = {code}")
 
-FUNDER_QUEUE_BY_CODE_SQL = f"""
-WITH queue AS ({latest_group_sql("funder_lines", "funder_invoice_no", ["funder_invoice_no", "requester_invoice_no"],
-                                 FUNDER_QUEUE_COLUMNS + FUNDER_TERMS_COLUMNS, "funder_request_id = 0")}),
+
+def funder_queue_by_code_sql(code: int) -> str:
+    """DuckDB statement of ``funder_queue_by_code(code)``."""
+    queue = latest_group_sql("funder_lines", "funder_invoice_no", ["funder_invoice_no", "requester_invoice_no"],
+                             FUNDER_QUEUE_COLUMNS + FUNDER_TERMS_COLUMNS, f"funder_request_id = {code}")
+    return f"""
+WITH queue AS ({queue}),
 latest AS (
   SELECT trim(invoice_no, ' ') AS requester_invoice_no, request_status_id, request_status
   FROM (SELECT DISTINCT ON (id) * FROM requester_lines)
@@ -300,6 +304,18 @@ latest AS (
 )
 SELECT queue.*, latest.request_status_id, latest.request_status
 FROM queue JOIN latest USING (requester_invoice_no)"""
+
+
+REQUESTER_QUEUE_BY_CODE_SQL = requester_queue_by_code_sql(1)
+REQUESTER_QUEUE_MATCHED_SQL = requester_queue_matched_sql(3)
+REQUESTER_QUEUE_FUNDER_PAID_SQL = _requester_with_terms_sql("request_status_id = 2")
+REQUESTER_QUEUE_REVIEW_SQL = _requester_sql("request_id NOT IN (1, 3)", computed=True)
+REQUESTER_QUEUE_INELIGIBLE_SQL = _requester_sql("request_id <> 0 AND advance_amount IS NULL", computed=True)
+REQUESTER_QUEUE_ACTIVE_SQL = _requester_sql("request_id NOT IN (0, 6)")
+REQUESTER_QUEUE_CLOSED_SQL = _requester_sql("request_id = 9")
+REQUESTER_QUEUE_CLOSED_INTEREST_SQL = _requester_sql("request_id = 9 AND interest_amt >= 0.1")
+
+FUNDER_QUEUE_BY_CODE_SQL = funder_queue_by_code_sql(0)
 FUNDER_QUEUE_PAID_SQL = _funder_sql("request_id = 2 AND advance_amount IS NOT NULL")
 FUNDER_QUEUE_PAYMENT_DUE_SQL = _funder_sql("funder_request_id = 4")
 FUNDER_QUEUE_OPEN_SQL = _funder_sql("funder_request_id IN (0, 1)")

@@ -82,10 +82,15 @@ def cross_side_reconciliation_job(spark: SparkSession, base_dir: str) -> DataFra
     )
 
 
-OUTLET_BILLS_SQL = latest_group_sql(
-    "outlet_bill_lines", "funder_invoice_no", ["funder_invoice_no", "requester_invoice_no"], OUTLET_BILL_COLUMNS,
-    f"payment_status_id = {DEFAULT_PAYMENT_STATUS}",
-)
+def outlet_bills_sql(payment_status_id: int) -> str:
+    """DuckDB statement of ``outlet_bills(payment_status_id)``."""
+    return latest_group_sql(
+        "outlet_bill_lines", "funder_invoice_no", ["funder_invoice_no", "requester_invoice_no"], OUTLET_BILL_COLUMNS,
+        f"payment_status_id = {payment_status_id}",
+    )
+
+
+OUTLET_BILLS_SQL = outlet_bills_sql(DEFAULT_PAYMENT_STATUS)
 DEBIT_NOTE_REGISTER_SQL = latest_group_sql(
     "debit_note_lines", "funder_invoice_no", ["funder_invoice_no", "requester_invoice_no", "debit_no"],
     DEBIT_NOTE_COLUMNS, "TRUE",

@@ -98,8 +98,28 @@ def funder_search_job(
     return funder_search(read_table(spark, base_dir, "funder_lines"), term, code)
 
 
-def search_sql(table: str, key: str, trims: list[str], columns: list[str], number_col: str, term: str) -> str:
-    """DuckDB statement of a search without code."""
+# DuckDB conditions of the queue codes a search can be narrowed to (any other code: the plain code).
+REQUESTER_CODE_SQL = {
+    8: "request_id = 9 AND interest_amt >= 0.1",
+    7: "request_id NOT IN (0, 6)",
+    6: "request_id = 6 AND advance_amount IS NULL",
+    5: "request_id NOT IN (1, 3)",
+    4: "request_id = 4 AND advance_amount IS NOT NULL",
+    3: "request_id = 3 AND advance_amount IS NOT NULL",
+}
+FUNDER_CODE_SQL = {
+    8: "request_id = 9 AND interest_amt >= 0.1",
+    6: "funder_request_id IN (2, 3, 4)",
+    5: "funder_request_id IN (0, 1)",
+    1: "request_id = 2 AND advance_amount IS NOT NULL",
+    0: "(request_id = 9 OR advance_amount IS NULL)",
+}
+
+
+def search_sql(
+    table: str, key: str, trims: list[str], columns: list[str], number_col: str, term: str, code_sql: str = "TRUE"
+) -> str:
+    """DuckDB statement of a search, optionally narrowed by a code condition."""
     select = ", ".join(f"trim({c}, ' ') AS {c}" if c in trims else c for c in columns)
     others = [c for c in columns if c not in (key, "invoice_date")]
     order = ", ".join(["invoice_date DESC NULLS LAST"] + [f"{c} ASC NULLS LAST" for c in others])
@@ -108,7 +128,8 @@ def search_sql(table: str, key: str, trims: list[str], columns: list[str], numbe
 WITH lines AS (SELECT DISTINCT ON (id) * FROM {table}),
 hits AS (
   SELECT * FROM lines
-  WHERE contains(lower(trim({number_col}, ' ')), '{literal}') OR contains(lower(branch_name), '{literal}')
+  WHERE (contains(lower(trim({number_col}, ' ')), '{literal}') OR contains(lower(branch_name), '{literal}'))
+    AND {code_sql}
 ),
 groups AS (
   SELECT {select},
@@ -119,6 +140,19 @@ groups AS (
 SELECT *, CAST(row_number() OVER (PARTITION BY {key} ORDER BY {order}) AS INTEGER) AS row_num FROM groups"""
 
 
+def requester_search_sql(term: str, code: int | None = None) -> str:
+    """DuckDB statement of ``requester_search(term, code)``."""
+    cond = "TRUE" if code is None else REQUESTER_CODE_SQL.get(code, f"request_id = {code}")
+    return search_sql("requester_lines", "invoice_no", ["invoice_no"], REQUESTER_SEARCH_COLUMNS, "invoice_no", term, cond)
+
+
+def funder_search_sql(term: str, code: int | None = None) -> str:
+    """DuckDB statement of ``funder_search(term, code)``."""
+    cond = "TRUE" if code is None else FUNDER_CODE_SQL.get(code, f"funder_request_id = {code}")
+    return search_sql("funder_lines", "funder_invoice_no", ["funder_invoice_no", "requester_invoice_no"],
+                      FUNDER_SEARCH_COLUMNS, "requester_invoice_no", term, cond)
+
+
 REQUESTER_SEARCH_SQL = search_sql(
     "requester_lines", "invoice_no", ["invoice_no"], REQUESTER_SEARCH_COLUMNS, "invoice_no", DEFAULT_TERM
 )
