@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from invoflow.functions.money import as_total, rounded_rate, sum_nulls_as_zero, sum_where_both
 from invoflow.functions.text import blank_if_null, trimmed
+from invoflow.operators.keys import restrict_to_invoices
 from invoflow.operators.latest import distinct_lines, first_line_values, one_per_line
 from invoflow.operators.ranking import ordinal_within
 from invoflow.schemas import DOCUMENT_SIZES, MONEY, PERCENT
@@ -33,10 +34,14 @@ def _line_values(requester_lines: DataFrame, keys: list[str], values: list[str])
 
 
 def only_invoices(df: DataFrame, invoice_keys: DataFrame | None, key: str = "invoice_no") -> DataFrame:
-    """Restrict a document to the invoices listed in ``invoice_keys`` (column ``key``), if given."""
+    """Restrict a finished document to the invoices listed in ``invoice_keys`` (column ``key``), if given.
+
+    Restricting the input lines with ``operators.keys.restrict_to_invoices`` before building the
+    document does the same with less work.
+    """
     if invoice_keys is None:
         return df
-    return df.join(invoice_keys.select(trimmed(key).alias(key)).distinct(), key, "left_semi")
+    return restrict_to_invoices(df, invoice_keys, key, key)
 
 
 def _zero(c: Column, zero) -> Column:

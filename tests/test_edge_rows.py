@@ -165,3 +165,17 @@ def test_documents_can_be_restricted_to_listed_invoices(spark):
     keys = spark.createDataFrame([("A ",), ("C",), ("C",), ("Z",)], "invoice_no string")
     got = documents.only_invoices(documents.printable_totals(lines), keys)
     assert sorted(r["invoice_no"] for r in got.collect()) == ["A", "C"]
+
+
+def test_restricting_lines_first_equals_filtering_the_result(spark):
+    from conftest import assert_same_rows, sf_dir, spark_rows
+
+    from invoflow.operators.keys import restrict_to_invoices
+    from invoflow.sources.tables import read_table
+
+    lines = read_table(spark, sf_dir(), "requester_lines")
+    keys = lines.select("invoice_no").distinct().orderBy("invoice_no").limit(40)
+    restricted = rollup.invoice_rollup(restrict_to_invoices(lines, keys))
+    full = documents.only_invoices(rollup.invoice_rollup(lines), keys)
+    assert restricted.count() > 0
+    assert_same_rows(spark_rows(restricted), spark_rows(full))
