@@ -89,6 +89,13 @@ def run_incremental_batch(spark: SparkSession, lake_root: str, invoice_changes:
     """Fold one batch into the pending folds; publish folds, new notifications and rejections together."""
     if is_committed(spark, lake_root, run_id):
         return {}
+    return publish(spark, lake_root, run_id, incremental_batch_outputs(spark, lake_root, invoice_changes),
+                   parallel_tables=4)
+
+
+def incremental_batch_outputs(spark: SparkSession, lake_root: str, invoice_changes: DataFrame) -> dict[str, DataFrame]:
+    """Outputs of one micro-batch. They read the batch, the per-invoice indexes and the pending
+    folds only - never the line tables - so a batch costs what it changes."""
     facts = read_published(spark, lake_root, REQUESTER_FACTS)
     funder_keys = read_published(spark, lake_root, FUNDER_KEYS)
     folds = batch_folds(invoice_changes, facts, funder_keys)
@@ -104,7 +111,7 @@ def run_incremental_batch(spark: SparkSession, lake_root: str, invoice_changes:
         "notification_date", "message", "is_read", "created_at", F.col("created_at").alias("updated_at"),
     )
     outputs[REJECTED_CHANGES] = rejections_against(invoice_changes, facts, funder_keys)
-    return publish(spark, lake_root, run_id, outputs, parallel_tables=4)
+    return outputs
 
 
 def current_table(spark: SparkSession, lake_root: str, name: str) -> DataFrame:

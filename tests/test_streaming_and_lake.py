@@ -156,3 +156,17 @@ def test_interest_overlay_equals_rewriting_the_tables(spark, scratch):
     change_stream.run_compaction(spark, root, "compact-1")
     assert lake.read_published(spark, root, "interest_funder_lines").count() == 0
     assert_same_rows(spark_rows(change_stream.current_table(spark, root, "funder_lines")), before)
+
+
+def test_a_change_batch_never_scans_the_line_tables(spark, scratch):
+    base = sf_dir("sf0.001")
+    root = os.path.join(scratch, "lake")
+    lake.publish(spark, root, "snapshot", {n: read_table(spark, base, n) for n in changes.BATCH_TABLES + ["notifications"]})
+    change_stream.publish_change_indexes(spark, root, "indexes")
+    ch = read_table(spark, base, "invoice_changes")
+    change_stream.run_incremental_batch(spark, root, ch.where(F.col("change_seq") <= 30), "batch-0")
+    outputs = change_stream.incremental_batch_outputs(spark, root, ch.where(F.col("change_seq") > 30))
+    line_paths = {lake.published_path(spark, root, n) for n in changes.BATCH_TABLES}
+    for name, df in outputs.items():
+        plan = df._sc._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+        assert not any(p in plan for p in line_paths), name
