@@ -1,0 +1 @@
+"""The jobs: rollups, queues, searches, documents, finance, dashboards, registers, change sets, reads."""
