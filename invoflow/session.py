@@ -56,12 +56,18 @@ def checkpoint_dir(spark: SparkSession) -> str:
     try:
         sc = spark.sparkContext
     except Exception:
-        # A client session without a local SparkContext: the server's checkpoint folder applies.
-        return spark.conf.get("spark.checkpoint.dir", "")
-    configured = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+        # A client session has no local SparkContext: only the cluster's own setting can apply.
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured:
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder for this cluster") from None
+        return configured
+    # Spark adds a folder of its own on every set, so the folder is set once and then returned.
+    if sc.getCheckpointDir():
+        return sc.getCheckpointDir()
+    configured = sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
         if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder for this cluster")
         configured = tempfile.mkdtemp(prefix="invoflow-checkpoint-")
     sc.setCheckpointDir(configured)
-    return configured
+    return sc.getCheckpointDir()
