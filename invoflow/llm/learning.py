@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from invoflow.llm.texts import starts_of
+from invoflow.llm.texts import starts_of, text_slices
 
 
 def remainder(column: str, divisor: int) -> Column:
@@ -55,19 +57,32 @@ class Words:
 def hashed_ngrams(words: list[str], shortest: int, longest: int, buckets: int) -> tuple[np.ndarray, np.ndarray]:
     """Bucket of every character n-gram of ``<word>`` for all words, and the start of each word's."""
     joined = "".join(f"<{w}>" for w in words)
-    chars = np.frombuffer(joined.encode("utf-32-le"), dtype="<u4").astype(np.uint64)
+    chars = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), dtype="<u4")
     sizes = np.fromiter(map(len, words), dtype=np.int64, count=len(words)) + 2
-    starts = starts_of(sizes)
-    left = np.repeat(starts[1:], sizes) - np.arange(len(chars))
-    word = np.repeat(np.arange(len(words)), sizes)
-    key = np.zeros(len(chars), dtype=np.uint64)
-    grams, owners = [], []
+    first = starts_of(sizes)
+    starts = starts_of(sum(np.maximum(0, sizes - n + 1) for n in range(shortest, longest + 1)))
+    left = np.repeat(first[1:], sizes) - np.arange(len(chars))
+    # Place of the next n-gram that begins at each character: one size after another within a word.
+    place = np.repeat(starts[:-1] - first[:-1], sizes) + np.arange(len(chars))
+    width = np.repeat(sizes, sizes)
+    grams = np.zeros(starts[-1], dtype=np.int32)
+    key = np.zeros(len(chars), dtype=np.uint32)
     for n in range(1, longest + 1):
-        key = key[: len(chars) - n + 1] * np.uint64(1_000_003) + chars[n - 1 :]
+        key = key[: max(0, len(chars) - n + 1)] * np.uint32(1_000_003) + chars[n - 1 :]
         if n >= shortest:
-            whole = left[: len(key)] >= n
-            mixed = (key[whole] + np.uint64(n)) * np.uint64(0x9E3779B97F4A7C15)
-            grams.append((mixed >> np.uint64(32)).astype(np.int64) % buckets)
-            owners.append(word[: len(key)][whole])
-    gram, owner = np.concatenate(grams), np.concatenate(owners)
-    return gram[np.argsort(owner, kind="stable")], starts_of(np.bincount(owner, minlength=len(words)))
+            whole = np.flatnonzero(left[: len(key)] >= n)
+            mixed = (key[whole] ^ key[whole] >> np.uint32(15)) * np.uint32(0x9E3779B1)
+            grams[place[whole]] = (mixed >> np.uint32(8)) % np.uint32(buckets)
+            place += np.maximum(0, width - n + 1)
+    return grams, starts
+
+
+def scored(score: Callable[[pa.Array], np.ndarray], text: str | Column = "text") -> Column:
+    """Column with ``score`` of every whole text, computed on slices of bounded size."""
+
+    @F.arrow_udf("double")
+    def of_texts(texts: pa.Array) -> pa.Array:
+        parts = [score(b.column(0)) for b in text_slices([pa.record_batch({"text": texts})])]
+        return pa.array(np.concatenate([np.zeros(0), *parts]))
+
+    return of_texts(text)

@@ -9,23 +9,23 @@ learns from the passage that scores highest in each document.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from invoflow.llm.learning import Words, hashed_ngrams, labelled_texts, remainder
-from invoflow.llm.texts import SLICE_BYTES, read_corpus_table, run_sums, starts_of, take_runs, text_slices
+from invoflow.llm.learning import Words, hashed_ngrams, labelled_texts, remainder, scored
+from invoflow.llm.texts import read_corpus_table, run_sums, starts_of, take_runs
 
 # Documents of each label that training takes at most.
-TRAINING_DOCUMENTS = 1500
-# Leading and closing words of a training text beyond which its middle is left out of training only.
-PASSAGE = 6
+TRAINING_DOCUMENTS = 2000
+# Words in a passage.
+PASSAGE = 3
+# Weight of all toxic documents together; clean ones are the rule, so mistakes on them weigh more.
+TOXIC_SHARE = 0.3
 BUCKETS = 1 << 18
 DIMENSIONS = 8
-SHORTEST, LONGEST = 3, 5
+SHORTEST, LONGEST = 3, 6
 
 
 class ToxicityModel:
@@ -65,8 +65,8 @@ def best_passages(values: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, n
     return best, where
 
 
-def train(texts: list[str], labels: np.ndarray, epochs: int = 30, whole_epochs: int = 10, seed: int = 1) -> ToxicityModel:
-    """Train vectors and softmax jointly by AdaGrad on the cross-entropy, both labels weighing the same."""
+def train(texts: list[str], labels: np.ndarray, epochs: int = 20, whole_epochs: int = 3, seed: int = 1) -> ToxicityModel:
+    """Train vectors and softmax jointly by AdaGrad on the cross-entropy."""
     rng = np.random.default_rng(seed)
     words = Words(pa.array(texts, pa.large_string()))
     grams, gram_starts = hashed_ngrams(words.distinct or [""], SHORTEST, LONGEST, BUCKETS)
@@ -75,7 +75,7 @@ def train(texts: list[str], labels: np.ndarray, epochs: int = 30, whole_epochs:
     softmax, bias = rng.normal(0, 0.1, (DIMENSIONS, 2)).astype(np.float32), np.zeros(2, dtype=np.float32)
     squares, softmax_squares = np.full(BUCKETS, 1e-6, dtype=np.float32), np.full((DIMENSIONS, 2), 1e-6)
     target = np.eye(2)[labels]
-    weight = (0.5 / np.maximum(1, np.bincount(labels, minlength=2)))[labels]
+    weight = (np.array([1 - TOXIC_SHARE, TOXIC_SHARE]) / np.maximum(1, np.bincount(labels, minlength=2)))[labels]
     for epoch in range(epochs):
         if epoch < whole_epochs:
             starts, size = words.starts[:-1], words.starts[1:] - words.starts[:-1]
@@ -91,7 +91,7 @@ def train(texts: list[str], labels: np.ndarray, epochs: int = 30, whole_epochs:
             gram = take_runs(grams, gram_starts, code)
             owner = np.repeat(passage, gram_counts[code])
             divisor = size[part] if epoch < whole_epochs else np.full(len(part), PASSAGE)
-            share = np.repeat(1 / (gram_counts[code] * divisor[passage]), gram_counts[code])
+            share = np.repeat(1 / np.maximum(1, gram_counts[code] * divisor[passage]), gram_counts[code])
             bag = np.stack([np.bincount(owner, share * vectors[gram, d], len(part)) for d in range(DIMENSIONS)], 1)
             logits = bag @ softmax + bias
             odds = np.exp(logits - logits.max(axis=1, keepdims=True))
@@ -106,3 +106,25 @@ def train(texts: list[str], labels: np.ndarray, epochs: int = 30, whole_epochs:
             softmax -= (0.1 * slope / np.sqrt(softmax_squares)).astype(np.float32)
             bias -= (0.1 * error.sum(axis=0)).astype(np.float32)
     return ToxicityModel(vectors @ (softmax[:, 1] - softmax[:, 0]), float(bias[1] - bias[0]))
+
+
+def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """Train on the texts of ``docs`` that ``labels`` (doc_id, toxic) covers, at most about
+    TRAINING_DOCUMENTS of each label. Without labels every text scores 0.5."""
+    rows = labelled_texts(docs, labels, "toxic", TRAINING_DOCUMENTS).orderBy("doc_id").toPandas()
+    if not len(rows):
+        return ToxicityModel(np.zeros(BUCKETS), 0.0)
+    return train(rows["text"].tolist(), rows["label"].to_numpy().clip(0, 1))
+
+
+def toxicity_scores_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Toxicity of every document: doc_id, held_out (its label was not learned), score and predicted.
+
+    Null and empty texts are scored as a passage without words.
+    """
+    docs = read_corpus_table(spark, base_dir, "documents")
+    labels = read_corpus_table(spark, base_dir, "labels").where(remainder("doc_id", 5) != 0)
+    model = fit_toxicity(docs, labels)
+    return docs.select(
+        "doc_id", (remainder("doc_id", 5) == 0).alias("held_out"), scored(model.score).alias("score")
+    ).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
