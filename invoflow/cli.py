@@ -1,6 +1,7 @@
 """Command line: run a report into Parquet, or run one of the writing jobs against a lake.
 
     python -m invoflow report invoice_rollup --tables DIR --out PATH
+    python -m invoflow report requester_queue_review --lake ROOT --keys INV-1,INV-2 --out PATH
     python -m invoflow load --raw DIR --lake ROOT --run-id ID
     python -m invoflow interest --lake ROOT --as-of "2025-07-01 00:00:00"
     python -m invoflow changes --lake ROOT --changes PATH --run-id ID
@@ -17,20 +18,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from invoflow.plans import (
-    accounts, changes, dashboards, documents, exposure, finance, lookups, notifications, queues, reads, registers,
+    accounts, changes, current, dashboards, documents, exposure, finance, lookups, notifications, queues, reads, registers,
     rollup, search,
 )
 from invoflow.schemas import INVOICE_CHANGES
 from invoflow.session import build_session
 from invoflow.sources import cleaning
-from invoflow.sources.lake import published_path
-from invoflow.streaming.changes import (
-    REQUESTER_FACTS,
-    publish_change_indexes,
-    run_compaction,
-    run_interest_overlay,
-    start_change_stream,
-)
+from invoflow.sources.tables import Folder, OnlyInvoices
+from invoflow.streaming.changes import start_change_stream
 
 # Reports that read a folder of tables and return a DataFrame.
 REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
@@ -63,6 +58,7 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "printable_totals": documents.printable_totals_job,
     "interest_accrual": finance.interest_accrual_job,
     "debit_notes": finance.debit_notes_job,
+    "invoice_interest": finance.invoice_interest_job,
     "requester_kpis": dashboards.requester_kpis_job,
     "funder_counts": dashboards.funder_counts_job,
     "credit_period_stats": dashboards.credit_period_stats_job,
@@ -98,7 +94,10 @@ def main(argv: list[str] | None = None) -> None:
     sub = parser.add_subparsers(dest="command", required=True)
     rep = sub.add_parser("report")
     rep.add_argument("name", choices=sorted(REPORTS))
-    rep.add_argument("--tables", required=True)
+    source = rep.add_mutually_exclusive_group(required=True)
+    source.add_argument("--tables", help="folder of tables")
+    source.add_argument("--lake", help="lake whose current tables the report reads, logged changes included")
+    rep.add_argument("--keys", help="comma-separated invoice numbers to report on")
     rep.add_argument("--out", required=True)
     rep.add_argument("--param", action="append", default=[], help="name=value passed to the report")
     rep.add_argument("--format", choices=["parquet", "json", "csv"], default="parquet",
@@ -110,8 +109,7 @@ def main(argv: list[str] | None = None) -> None:
     interest = sub.add_parser("interest")
     interest.add_argument("--lake", required=True)
     interest.add_argument("--as-of", required=True)
-    interest.add_argument("--overlay", action="store_true",
-                          help="write only the interest of open lines as an overlay instead of new line tables")
+
     batch = sub.add_parser("changes")
     batch.add_argument("--lake", required=True)
     batch.add_argument("--changes", required=True)
@@ -128,7 +126,10 @@ def main(argv: list[str] | None = None) -> None:
 
     spark = build_session(app_name=f"invoflow-{args.command}")
     if args.command == "report":
-        df = REPORTS[args.name](spark, args.tables, **_parse_params(args.param))
+        tables = current.CurrentLake(spark, args.lake) if args.lake else Folder(spark, args.tables)
+        if args.keys:
+            tables = OnlyInvoices(tables, args.keys.split(","))
+        df = REPORTS[args.name](spark, tables, **_parse_params(args.param))
         writer = df.write.mode("overwrite")
         if args.format == "csv":
             writer = writer.option("header", "true")
@@ -136,20 +137,15 @@ def main(argv: list[str] | None = None) -> None:
     elif args.command == "load":
         print(json.dumps(cleaning.run_cleaning_loads(spark, args.raw, args.lake, args.run_id)))
     elif args.command == "interest":
-        if args.overlay:
-            print(json.dumps(run_interest_overlay(spark, args.lake, args.as_of)))
-        else:
-            print(json.dumps(finance.run_interest_accrual(spark, args.lake, args.as_of)))
+        print(json.dumps(finance.run_interest_accrual(spark, args.lake, args.as_of)))
     elif args.command == "changes":
         batch_changes = spark.read.schema(INVOICE_CHANGES).parquet(args.changes)
-        print(json.dumps(changes.run_change_batch(spark, args.lake, batch_changes, args.run_id)))
+        print(json.dumps(current.run_change_batch(spark, args.lake, batch_changes, args.run_id)))
     elif args.command == "stream-changes":
-        if published_path(spark, args.lake, REQUESTER_FACTS) is None:
-            publish_change_indexes(spark, args.lake, "change-indexes")
         query = start_change_stream(spark, args.source, args.lake, args.checkpoint, available_now=not args.continuous)
         query.awaitTermination()
     elif args.command == "compact":
-        print(json.dumps(run_compaction(spark, args.lake, args.run_id)))
+        print(json.dumps(current.run_compaction(spark, args.lake, args.run_id)))
 
 
 if __name__ == "__main__":

@@ -15,7 +15,7 @@ from invoflow.operators.ranking import ordinal_within
 from invoflow.operators.statescan import prefix_compose
 from invoflow.schemas import ACCOUNT_FIELDS, BANK_ACCOUNTS
 from invoflow.session import checkpoint_dir
-from invoflow.sources.lake import publish, published_path, read_published
+from invoflow.sources.lake import latest_paths, publish, read_published
 from invoflow.sources.tables import read_table
 
 # Account states: 0 absent, then one state per owner. Owner codes are the states an account
@@ -155,7 +155,7 @@ def run_append_remarks(spark: SparkSession, lake_root: str, outlet_remarks: Data
     Remarks already in the table (same ``remark_seq``) are not appended twice.
     """
     valid, quarantined = append_remarks(outlet_remarks)
-    path = published_path(spark, lake_root, "remarks")
+    path = latest_paths(spark, lake_root).get("remarks")
     if path is not None:
         existing = spark.read.parquet(path)
         table = existing.unionByName(valid.join(existing.select("remark_seq"), "remark_seq", "left_anti"))

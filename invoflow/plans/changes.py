@@ -2,7 +2,7 @@
 
 Every job returns new DataFrames instead of updating in place: the updated table (one row per
 line id, all columns), the rejected changes, and the notifications the accepted changes send.
-``run_*`` functions write them and publish all outputs of one run together.
+``plans/current.py`` logs changes in a lake and publishes the outputs together.
 
 Acceptance: a terms change needs its invoice among the requester lines; a status change needs it
 among both the requester lines and the funder lines (otherwise neither side changes); payments
@@ -11,14 +11,13 @@ are always accepted and simply touch nothing when no row matches.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from invoflow.functions.text import plain_number_text, trimmed
 from invoflow.operators.changes import Write, apply_folded, fold_writes, for_kind, patch, replace
 from invoflow.operators.latest import distinct_lines
 from invoflow.schemas import CLOSED_CODE, FUNDER_DECISION_WORDS
-from invoflow.sources.lake import is_committed, publish, read_published
 from invoflow.sources.tables import read_table
 
 TERMS, STATUS, PAYMENT, OUTLET_PAYMENT = "terms", "status", "payment", "outlet_payment"
@@ -206,6 +205,28 @@ def derive_notifications(requester_lines: DataFrame, funder_lines: DataFrame, in
     )
 
 
+# Changes of one invoice are looked through in runs of so many sequence numbers.
+SEQUENCE_RUN = 4096
+
+
+def with_percentage_before(changes: DataFrame, accepted_terms: Column) -> DataFrame:
+    """Add ``_pct_before``: the percentage that the accepted terms before each change left behind.
+
+    Only runs of sequence numbers are sorted; what a run leaves behind is passed on to the later ones
+    as one value, so an invoice with very many changes is spread over many tasks.
+    """
+    sent = F.when(accepted_terms, F.col("advance_percentage"))
+    changes = changes.withColumns({"_sent_pct": sent, "_run": F.floor(F.col("change_seq") / SEQUENCE_RUN)})
+    left = changes.where("_sent_pct IS NOT NULL").groupBy("invoice_no", "_run").agg(
+        F.max_by("_sent_pct", "change_seq").alias("_left"))
+    runs = changes.select("invoice_no", "_run").distinct().join(left, ["invoice_no", "_run"], "left")
+    earlier_runs = Window.partitionBy("invoice_no").orderBy("_run").rowsBetween(Window.unboundedPreceding, -1)
+    runs = runs.select("invoice_no", "_run", F.last("_left", ignorenulls=True).over(earlier_runs).alias("_carried"))
+    within = Window.partitionBy("invoice_no", "_run").orderBy("change_seq").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.last("_sent_pct", ignorenulls=True).over(within), F.col("_carried"))
+    return changes.join(runs, ["invoice_no", "_run"]).withColumn("_pct_before", before)
+
+
 def notifications_against(invoice_changes: DataFrame, requester_facts: DataFrame, funder_keys: DataFrame) -> DataFrame:
     """Notifications of accepted changes, given per-invoice requester facts and the funder key set."""
     changes = prepared_changes(invoice_changes, [TERMS, STATUS, PAYMENT])
@@ -218,13 +239,14 @@ def notifications_against(invoice_changes: DataFrame, requester_facts: DataFrame
     kind = F.col("kind")
     in_r = F.col("_in_requester").isNotNull()
     in_f = F.col("_in_funder").isNotNull()
+    joined = with_percentage_before(joined.where(F.col("invoice_no") != ""), (kind == TERMS) & in_r)
     accepted = (kind == PAYMENT) | ((kind == TERMS) & in_r) | ((kind == STATUS) & in_r & in_f)
     fid = F.col("funder_request_id")
     to_funder = accepted & (kind == TERMS) & (F.col("request_id") == 1)
     to_requester = accepted & kind.isin(STATUS, PAYMENT) & fid.isin(*FUNDER_DECISION_WORDS)
 
     sent_pct = F.coalesce(plain_number_text("advance_percentage"), F.lit("null"))
-    stored_pct = plain_number_text(F.coalesce(F.col("_stored_pct"), F.lit(0).cast("decimal(5,2)")))
+    stored_pct = plain_number_text(F.coalesce("_pct_before", "_stored_pct", F.lit(0).cast("decimal(5,2)")))
     word = F.lit(None).cast("string")
     for code, text in FUNDER_DECISION_WORDS.items():
         word = F.when(fid == code, F.lit(text)).otherwise(word)
@@ -301,11 +323,14 @@ def batch_folds(invoice_changes: DataFrame, requester_keys: DataFrame, funder_ke
     }
 
 
-def apply_fold(name: str, table: DataFrame, folded: DataFrame) -> DataFrame:
-    """Apply folded changes to table ``name``: line tables one row per id, payment tables with trimmed numbers."""
+def apply_fold(name: str, table: DataFrame, folded: DataFrame, unique: bool = False) -> DataFrame:
+    """Apply folded changes to table ``name``: line tables one row per id, payment tables with trimmed numbers.
+
+    ``unique`` says that the lines hold no copies, which spares the shuffle of the whole table.
+    """
     column, fold_key = TABLE_KEYS[name]
     if name in LINE_TABLES:
-        prepared = distinct_lines(table)
+        prepared = table if unique else distinct_lines(table)
         table_key = trimmed(prepared[column])
     else:
         prepared = table.withColumn(column, trimmed(column))
@@ -385,84 +410,17 @@ def derive_notifications_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return derive_notifications(rl, fl, ch)
 
 
-def change_batch_apply_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Requester lines after applying the whole change table as one batch."""
-    tables = {name: read_table(spark, base_dir, name) for name in BATCH_TABLES}
-    result = change_batch_apply(tables, read_table(spark, base_dir, "invoice_changes"))
-    return result["requester_lines"]
+def with_new_ids(new_notifications: DataFrame, base: int) -> DataFrame:
+    """Give derived notifications the ids ``base + change_seq``.
 
-
-# Writing runs over a published lake. Each publishes all of its outputs together under ``run_id``.
-
-def with_new_ids(new_notifications: DataFrame, existing: DataFrame) -> DataFrame:
-    """Give derived notifications ids above every existing one: base + change_seq.
-
-    Each change emits at most one notification, so the ids are unique without numbering rows
-    in one place; ``base`` is a single aggregated value.
+    Each change emits at most one notification, so the ids are unique without numbering rows in one
+    place, and a change that is applied again yields the same id.
     """
-    base = existing.agg(F.max("notification_id")).first()[0] or 0
     return new_notifications.select(
         (F.lit(base) + F.col("change_seq")).alias("notification_id"), "audience", "invoice_no",
         "notification_type", "notification_date", "message", "is_read", "created_at",
-        F.col("created_at").alias("updated_at"),
-    )
-
-
-def run_change_batch(spark: SparkSession, lake_root: str, invoice_changes: DataFrame, run_id: str) -> dict[str, str]:
-    """Apply one batch of changes to the published tables and publish every output together.
-
-    Outputs: the five updated tables, notifications with the new ones appended, and the rejected
-    changes of the batch. A run id that is already committed is skipped, so replaying a batch
-    after a stop never applies it twice.
-    """
-    if is_committed(spark, lake_root, run_id):
-        return {}
-    tables = {name: read_published(spark, lake_root, name) for name in BATCH_TABLES}
-    result = change_batch_apply(tables, invoice_changes)
-    notifications = read_published(spark, lake_root, "notifications")
-    appended = notifications.unionByName(with_new_ids(result["new_notifications"], notifications))
-    outputs = {name: result[name] for name in BATCH_TABLES}
-    outputs["notifications"] = appended
-    outputs["rejected_changes"] = result["rejected_changes"]
-    return publish(spark, lake_root, run_id, outputs, parallel_tables=4)
-
-
-def _appended_notifications(spark: SparkSession, lake_root: str, new: DataFrame) -> DataFrame:
-    existing = read_published(spark, lake_root, "notifications")
-    return existing.unionByName(with_new_ids(new, existing))
-
-
-def run_terms(spark: SparkSession, lake_root: str, invoice_changes: DataFrame, run_id: str) -> dict[str, str]:
-    """Apply terms: publish updated requester lines, the rejected changes and the funder notifications."""
-    rl, fl = (read_published(spark, lake_root, n) for n in ("requester_lines", "funder_lines"))
-    terms = invoice_changes.where(F.col("kind") == TERMS)
-    new_notes = derive_notifications(rl, fl, terms)
-    return publish(spark, lake_root, run_id, {
-        "requester_lines": apply_terms(rl, terms),
-        "rejected_changes": change_rejections(rl, fl, terms),
-        "notifications": _appended_notifications(spark, lake_root, new_notes),
-    }, parallel_tables=3)
-
-
-def run_status(spark: SparkSession, lake_root: str, invoice_changes: DataFrame, run_id: str) -> dict[str, str]:
-    """Apply status decisions to both sides from one accepted set and publish both sides together."""
-    rl, fl = (read_published(spark, lake_root, n) for n in ("requester_lines", "funder_lines"))
-    status = invoice_changes.where(F.col("kind") == STATUS)
-    return publish(spark, lake_root, run_id, {
-        "requester_lines": apply_status_requester(rl, fl, status),
-        "funder_lines": apply_status_funder(rl, fl, status),
-        "rejected_changes": change_rejections(rl, fl, status),
-        "notifications": _appended_notifications(spark, lake_root, derive_notifications(rl, fl, status)),
-    }, parallel_tables=4)
-
-
-def run_outlet_payments(spark: SparkSession, lake_root: str, invoice_changes: DataFrame, run_id: str) -> dict[str, str]:
-    """Record outlet payments on transactions and bill lines, published together."""
-    tx, bills = apply_outlet_payment(
-        read_published(spark, lake_root, "outlet_transactions"), read_published(spark, lake_root, "outlet_bill_lines"),
-        invoice_changes,
+        F.lit(None).cast("timestamp_ntz").alias("updated_at"),
     )
-    return publish(spark, lake_root, run_id, {"outlet_transactions": tx, "outlet_bill_lines": bills}, parallel_tables=2)
 
 
 # DuckDB statements of the change jobs. "Last non-null sent" is arg_max(...) FILTER (non-null);
@@ -597,6 +555,12 @@ fkeys AS (SELECT DISTINCT trim(requester_invoice_no, ' ') AS k FROM funder_lines
 acc AS (
   SELECT ch.*, facts.pct, facts.k IS NOT NULL AS in_r, fkeys.k IS NOT NULL AS in_f
   FROM ch LEFT JOIN facts ON ch.k = facts.k LEFT JOIN fkeys ON ch.k = fkeys.k
+  WHERE ch.k <> ''
+),
+seen AS (
+  SELECT *, last_value(CASE WHEN kind = 'terms' AND in_r THEN advance_percentage END IGNORE NULLS) OVER (
+              PARTITION BY k ORDER BY change_seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before
+  FROM acc
 )
 SELECT change_seq, 'funder' AS audience, k AS invoice_no, 'Advance Request' AS notification_type,
        received_at AS notification_date,
@@ -606,9 +570,9 @@ FROM acc WHERE kind = 'terms' AND in_r AND request_id = 1
 UNION ALL
 SELECT change_seq, 'requester', k, 'Advance Status Update',
        CASE WHEN kind = 'payment' THEN transaction_date ELSE received_at END,
-       {_pct_text_sql("coalesce(pct, CAST(0 AS DECIMAL(5,2)))")} || '% Advance for this invoice ' || k || ' is '
+       {_pct_text_sql("coalesce(before, pct, CAST(0 AS DECIMAL(5,2)))")} || '% Advance for this invoice ' || k || ' is '
          || CASE funder_request_id WHEN 1 THEN 'Approved' WHEN 2 THEN 'on Hold' ELSE 'Rejected' END,
        false, received_at
-FROM acc
+FROM seen
 WHERE funder_request_id IN (1, 2, 3) AND (kind = 'payment' OR (kind = 'status' AND in_r AND in_f))
 """

@@ -129,26 +129,6 @@ def status_counts_approx_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return status_counts_approx(read_table(spark, base_dir, "requester_lines"))
 
 
-REQUESTER_KPIS_SQL = """
-WITH lines AS (SELECT DISTINCT ON (id) *, trim(invoice_no, ' ') AS k FROM requester_lines),
-codes AS (SELECT DISTINCT k, request_id FROM lines)
-SELECT (SELECT count(*) FROM codes WHERE request_id = 0) AS request_count,
-       (SELECT count(*) FROM codes WHERE request_id = 1) AS requested_count,
-       (SELECT count(*) FROM codes WHERE request_id = 2) AS advance_paid_count,
-       (SELECT count(*) FROM codes WHERE request_id = 3) AS hold_count,
-       (SELECT count(*) FROM codes WHERE request_id = 4) AS rejected_count,
-       (SELECT count(*) FROM codes WHERE request_id = 6) AS not_eligible_count,
-       (SELECT count(DISTINCT k) FROM lines) AS total_invoices,
-       (SELECT CAST(sum(advance_amount) AS DECIMAL(38,2))
-          FROM (SELECT DISTINCT k, advance_amount FROM lines WHERE adv_paid_date IS NOT NULL)) AS total_advance_amt,
-       (SELECT CAST(sum(gross_amount + igst_amount) AS DECIMAL(38,2)) FROM lines) AS total_net_amt,
-       (SELECT sum(interest_amt) FROM (SELECT DISTINCT k, interest_amt FROM lines)) AS total_interest_amt,
-       (SELECT sum(interest_amt) FROM (SELECT DISTINCT k, interest_amt FROM lines WHERE request_id = 9))
-         AS total_interest_closed,
-       (SELECT sum(interest_amt) FROM (SELECT DISTINCT k, interest_amt FROM lines WHERE request_id = 2))
-         AS total_interest_paid
-"""
-
 FUNDER_COUNTS_SQL = """
 WITH pairs AS (SELECT DISTINCT trim(requester_invoice_no, ' ') AS k, funder_request_id AS c FROM funder_lines)
 SELECT count(*) FILTER (WHERE c = 0) AS zero_make_payment_count, count(*) FILTER (WHERE c = 1) AS approve_count,

@@ -16,16 +16,9 @@ from invoflow.functions.money import as_total, sum_nulls_as_zero
 from invoflow.functions.text import trimmed
 from invoflow.functions.timing import accrual_days, simple_interest
 from invoflow.operators.latest import one_per_line
-from invoflow.plans.changes import (
-    PAYMENT,
-    apply_inflow_payment,
-    apply_inflow_to_lines,
-    derive_notifications,
-    payment_line_writes,
-    with_new_ids,
-)
+from invoflow.plans.changes import LINE_TABLES, apply_inflow_to_lines, payment_line_writes
+from invoflow.plans.current import CurrentLake, log_changes
 from invoflow.schemas import MONEY
-from invoflow.sources.lake import publish, read_published
 from invoflow.sources.tables import read_table
 
 ACCRUAL_COLUMNS = ["id", "advance_amount", "adv_paid_date", "closing_date", "interest_days", "interest_amt"]
@@ -72,6 +65,31 @@ def interest_accrual(requester_lines: DataFrame, funder_lines: DataFrame, as_of:
     )
 
 
+def invoice_interest(requester_lines: DataFrame, funder_lines: DataFrame, as_of: Column) -> DataFrame:
+    """Interest per invoice and side, taken from the paid line with the smallest id.
+
+    The advance is repeated on every line of an invoice, so it counts once. Closed invoices keep their
+    stored interest, open ones accrue until ``as_of``.
+    """
+    sides = []
+    for source, lines, number in (
+        ("requester", requester_lines, "invoice_no"), ("funder", funder_lines, "requester_invoice_no"),
+    ):
+        line = F.min_by(F.struct(*[c for c in ACCRUAL_COLUMNS if c != "id"]), "id").alias("line")
+        first = lines.where(F.col("adv_paid_date").isNotNull()).groupBy(trimmed(number).alias("invoice_no")).agg(line)
+        accrued = accrue_interest(first.select("invoice_no", "line.*"), as_of)
+        sides.append(accrued.select(
+            F.lit(source).alias("source"), "invoice_no", F.coalesce("advance_amount", F.lit(0)).cast(MONEY).alias("advance_amount"),
+            F.col("closing_date").isNotNull().alias("closed"), "interest_days", "interest_amt",
+        ))
+    return sides[0].unionByName(sides[1])
+
+
+def invoice_interest_job(spark: SparkSession, base_dir: str, as_of: str | dt.datetime | None = None) -> DataFrame:
+    lines = [read_table(spark, base_dir, name) for name in LINE_TABLES]
+    return invoice_interest(*lines, as_of_literal(as_of if as_of is not None else latest_change_time(spark, base_dir)))
+
+
 def debit_notes(funder_lines: DataFrame) -> DataFrame:
     """Debit note figures per funder invoice group: totals with all taxes, advance, interest, net due."""
     keys = ["requester_invoice_no", "invoice_date", "funder_invoice_no", "debit_no", "debit_date",
@@ -186,17 +204,13 @@ def inflow_then_interest_job(
 
 
 def run_interest_accrual(spark: SparkSession, lake_root: str, as_of: str | dt.datetime) -> dict[str, str]:
-    """Recompute interest on both published line tables at ``as_of`` and publish both together.
+    """Recompute interest on both current line tables at ``as_of`` and publish both together.
 
-    The run id is derived from ``as_of``, so a rerun after a stop rewrites and commits the same tables.
+    Every run computes anew, so payments since an earlier run at the same time are included.
     """
-    when = as_of_literal(as_of)
+    lake, when = CurrentLake(spark, lake_root), as_of_literal(as_of)
     run_id = "interest-" + str(as_of).replace(" ", "T").replace(":", "")
-    tables = {
-        name: accrue_interest(read_published(spark, lake_root, name), when)
-        for name in ("requester_lines", "funder_lines")
-    }
-    return publish(spark, lake_root, run_id, tables, parallel_tables=2)
+    return lake.publish(run_id, {name: accrue_interest(lake.table(name), when) for name in LINE_TABLES})
 
 
 def days_sql(paid: str, as_of: str) -> str:
@@ -228,16 +242,26 @@ FROM upd, t
 
 
 def run_payment_flow(
-    spark: SparkSession, lake_root: str, invoice_changes: DataFrame, as_of: str | dt.datetime, run_id: str
+    spark: SparkSession, lake_root: str, invoice_changes: DataFrame, as_of: str | dt.datetime
 ) -> dict[str, str]:
-    """Received payments: update inflow transactions and requester lines, recompute interest on the
-    updated lines, derive the requester notifications, and publish all of it together."""
-    rl, fl, tx = (read_published(spark, lake_root, n) for n in ("requester_lines", "funder_lines", "inflow_transactions"))
-    payments = invoice_changes.where(F.col("kind") == PAYMENT)
-    notes = read_published(spark, lake_root, "notifications")
-    new_notes = with_new_ids(derive_notifications(rl, fl, payments), notes)
-    return publish(spark, lake_root, run_id, {
-        "inflow_transactions": apply_inflow_payment(tx, payments),
-        "requester_lines": inflow_then_interest(rl, payments, as_of_literal(as_of)),
-        "notifications": notes.unionByName(new_notes),
-    }, parallel_tables=3)
+    """Log received payments, then recompute interest on the lines with the payments applied."""
+    log_changes(lake_root, invoice_changes.where(F.col("kind") == "payment"))
+    return run_interest_accrual(spark, lake_root, as_of)
+
+
+def _invoice_interest_sql(table: str, source: str, number: str) -> str:
+    days = days_sql("adv_paid_date", "t.as_of")
+    return f"""
+SELECT '{source}' AS source, trim({number}, ' ') AS invoice_no, CAST(coalesce(advance_amount, 0) AS DECIMAL(18,2)) AS advance_amount,
+       closing_date IS NOT NULL AS closed, CASE WHEN closing_date IS NULL THEN {days} ELSE interest_days END AS interest_days,
+       CASE WHEN closing_date IS NULL THEN CAST(coalesce(advance_amount, 0) AS DOUBLE) * 24.0 / 36500.0 * {days}
+            ELSE interest_amt END AS interest_amt
+FROM {table}, (SELECT max(received_at) AS as_of FROM invoice_changes) t
+WHERE adv_paid_date IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY trim({number}, ' ') ORDER BY id) = 1"""
+
+
+INVOICE_INTEREST_SQL = (
+    _invoice_interest_sql("requester_lines", "requester", "invoice_no") + "\nUNION ALL"
+    + _invoice_interest_sql("funder_lines", "funder", "requester_invoice_no")
+)

@@ -20,7 +20,7 @@ from invoflow.schemas import (
     REQUEST_CODE,
     REQUEST_LABEL,
 )
-from invoflow.sources.lake import publish, read_published
+from invoflow.plans.current import CurrentLake
 from invoflow.sources.tables import read_table
 
 INVOICE_GROUP_COLUMNS = [
@@ -205,7 +205,8 @@ def run_ineligible_marking(spark: SparkSession, lake_root: str, run_id: str) ->
 
     Marking is idempotent: a marked invoice stays not eligible, so a rerun changes nothing.
     """
-    return publish(spark, lake_root, run_id, {
-        "requester_lines": ineligible_marking(read_published(spark, lake_root, "requester_lines")),
-        "funder_lines": funder_ineligible_marking(read_published(spark, lake_root, "funder_lines")),
-    }, parallel_tables=2)
+    lake = CurrentLake(spark, lake_root)
+    return lake.publish(run_id, {
+        "requester_lines": ineligible_marking(lake.table("requester_lines")),
+        "funder_lines": funder_ineligible_marking(lake.table("funder_lines")),
+    })

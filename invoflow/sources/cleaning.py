@@ -7,12 +7,15 @@ Row-count reports come from Parquet metadata of the input and the written output
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from invoflow.functions.text import trimmed
 from invoflow.schemas import DEBIT_NOTE_LINES, INVOICE_CHANGES
-from invoflow.sources.lake import publish
+from invoflow.session import checkpoint_dir
+from invoflow.sources.lake import APPLIED, NOTIFICATION_ID_BASE, publish
 from invoflow.sources.tables import read_jdbc_table, read_table
 
 PAYMENT_COLUMNS = ["invoice_no", "transaction_id", "transaction_date", "from_bank_details", "to_bank_details",
@@ -123,9 +126,16 @@ def run_cleaning_loads(spark: SparkSession, raw_dir: str, lake_root: str, run_id
         "invoice_changes": valid,
         "invoice_changes_quarantine": quarantine,
     }
+    counted = list(outputs)
+    # Newly loaded tables hold none of the logged changes yet.
+    none = spark.createDataFrame([], "change_seq bigint")
+    for name in ("requester_lines", "funder_lines", "outlet_bill_lines", "inflow_transactions", "outlet_transactions", "notifications"):
+        outputs[name + APPLIED] = none
+    outputs[NOTIFICATION_ID_BASE] = outputs["notifications"].agg(
+        F.coalesce(F.max("notification_id"), F.lit(0)).alias("notification_id_base"))
     paths = publish(spark, lake_root, run_id, outputs, parallel_tables=4)
     counts = {f"{name}_in": read_table(spark, raw_dir, name).count() for name in ("requester_lines", "funder_lines")}
-    counts.update({f"{name}_out": spark.read.parquet(path).count() for name, path in paths.items()})
+    counts.update({f"{name}_out": spark.read.parquet(path).count() for name, path in paths.items() if name in counted})
     return counts
 
 
@@ -137,8 +147,10 @@ def run_source_snapshot(
     jdbc_url: str | None = None,
     jdbc_properties: dict[str, str] | None = None,
     parallel_tables: int = 4,
+    slices: int = 32,
 ) -> dict[str, str]:
-    """Copy the operational tables into the lake with declared schemas, several tables at a time.
+    """Copy the operational tables into the lake with declared schemas, several tables at a time and,
+    from a database, each table with a numeric key in ``slices`` side by side.
 
     Reads Parquet exports under ``source_dir`` or, with ``jdbc_url``, the database itself. The
     copies are published together as the input snapshot of all other jobs.
@@ -147,7 +159,7 @@ def run_source_snapshot(
 
     def read(name: str) -> DataFrame:
         if jdbc_url is not None:
-            return read_jdbc_table(spark, jdbc_url, name, jdbc_properties or {})
+            return read_jdbc_table(spark, jdbc_url, name, jdbc_properties or {}, slices)
         return read_table(spark, source_dir, name)
 
     frames = {name: read(name) for name in names}
@@ -161,12 +173,13 @@ SNAPSHOT_TABLES = [
 
 
 def source_snapshot_load_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Snapshot manifest: each source table with its row count, read with its declared schema."""
-    counts = [read_table(spark, base_dir, n).agg(F.count(F.lit(1)).alias("row_count")).select(
-        F.lit(n).alias("table_name"), "row_count") for n in SNAPSHOT_TABLES]
-    manifest = counts[0]
-    for df in counts[1:]:
-        manifest = manifest.unionByName(df)
+    """Copy the tables into a new lake in the shared checkpoint folder; returns each copy with its path and row count."""
+    root = f"{checkpoint_dir(spark).rstrip('/')}/invoflow-snapshot-{uuid.uuid4().hex}"
+    manifest = None
+    for name, path in run_source_snapshot(spark, root, "snapshot", source_dir=base_dir).items():
+        row = spark.read.parquet(path).agg(F.count("*").alias("row_count"))
+        row = row.select(F.lit(name).alias("table_name"), "row_count", F.lit(path).alias("path"))
+        manifest = row if manifest is None else manifest.unionByName(row)
     return manifest
 
 

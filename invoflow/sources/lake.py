@@ -1,15 +1,15 @@
 """Writing job outputs and publishing the outputs of one run together.
 
-Plain Parquet has no multi-table transactions, so a run writes every output under its own run
-folder and only then appends one commit record per table to ``<root>/_commits``. Readers resolve
-a table through the latest commit, so they see all outputs of a run or none of them. A rerun
-with the same run id overwrites its own folder (left half-written by a stop) and commits again;
-a run id that is already committed is not written twice.
+Plain Parquet has no multi-table transactions, so a run writes every output under a new folder of its
+own and only then appends one commit record per table to ``<root>/_commits``. Readers resolve tables
+through their latest commits, so they see all outputs of a run or none of them. A run that was stopped
+leaves files that nobody reads; running it again writes and commits anew.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +25,10 @@ COMMIT_SCHEMA = StructType([
     StructField("committed_at", TimestampNTZType(), False),
 ])
 
+# Beside table NAME, NAME + APPLIED lists the sequence numbers of the changes that the table holds.
+APPLIED = "_applied_changes"
+NOTIFICATION_ID_BASE = "notification_id_base"
+
 
 def run_path(root: str, run_id: str, name: str) -> str:
     return f"{root.rstrip('/')}/runs/{run_id}/{name}.parquet"
@@ -34,18 +38,20 @@ def commits_path(root: str) -> str:
     return f"{root.rstrip('/')}/_commits"
 
 
-def _commits(spark: SparkSession, root: str) -> DataFrame | None:
+def read_if_there(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
+    """The Parquet files under ``path``, or None before anything was written there."""
     try:
-        return spark.read.schema(COMMIT_SCHEMA).parquet(commits_path(root))
+        return spark.read.schema(schema).parquet(path)
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             return None
         raise
 
 
-def is_committed(spark: SparkSession, root: str, run_id: str) -> bool:
-    commits = _commits(spark, root)
-    return commits is not None and commits.where(F.col("run_id") == run_id).limit(1).count() > 0
+def _commit(spark: SparkSession, root: str, run_id: str, paths: dict[str, str]) -> None:
+    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    records = [(run_id, name, path, now) for name, path in paths.items()]
+    spark.createDataFrame(records, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(commits_path(root))
 
 
 def publish(
@@ -56,18 +62,15 @@ def publish(
     With ``parallel_tables`` > 1 the tables are written from several threads, so Spark runs
     their jobs side by side on the cluster.
     """
-    paths = {name: run_path(root, run_id, name) for name in tables}
-    if is_committed(spark, root, run_id):
-        return paths
+    attempt = f"{run_id}-{uuid.uuid4().hex[:12]}"
+    paths = {name: run_path(root, attempt, name) for name in tables}
 
     def write(name: str) -> None:
         tables[name].write.mode("overwrite").parquet(paths[name])
 
     with ThreadPoolExecutor(max_workers=max(1, parallel_tables)) as pool:
         list(pool.map(write, list(tables)))
-    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    records = [(run_id, name, path, now) for name, path in paths.items()]
-    spark.createDataFrame(records, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(commits_path(root))
+    _commit(spark, root, run_id, paths)
     return paths
 
 
@@ -77,37 +80,25 @@ def register(spark: SparkSession, root: str, run_id: str, paths: dict[str, str])
     Later runs read them through the commit log like any published table and write their own
     outputs under ``root``; the registered files are never modified.
     """
-    if not is_committed(spark, root, run_id):
-        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        records = [(run_id, name, path, now) for name, path in paths.items()]
-        spark.createDataFrame(records, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(commits_path(root))
+    _commit(spark, root, run_id, paths)
     return dict(paths)
 
 
-def published_path(spark: SparkSession, root: str, name: str) -> str | None:
-    """Path of the latest committed version of table ``name``, or None."""
-    commits = _commits(spark, root)
-    if commits is None:
-        return None
-    row = commits.where(F.col("table_name") == name).orderBy(F.col("committed_at").desc(), F.col("run_id").desc()).first()
-    return None if row is None else row["path"]
-
-
-def committed_paths(spark: SparkSession, root: str, name: str) -> list[str]:
-    """Every committed version of ``name``, oldest first (for append-only outputs such as new notifications)."""
-    commits = _commits(spark, root)
+def latest_paths(spark: SparkSession, root: str) -> dict[str, str]:
+    """Path of the latest committed version of every table, from one reading of the commit records."""
+    commits = read_if_there(spark, commits_path(root), COMMIT_SCHEMA)
     if commits is None:
-        return []
-    rows = commits.where(F.col("table_name") == name).orderBy("committed_at", "run_id").select("path").distinct().collect()
-    return [r["path"] for r in rows]
+        return {}
+    latest = commits.groupBy("table_name").agg(F.max_by("path", F.struct("committed_at", "run_id")).alias("path"))
+    return {r["table_name"]: r["path"] for r in latest.collect()}
 
 
-def read_published(spark: SparkSession, root: str, name: str, schema: StructType | None = None) -> DataFrame:
+def read_published(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read the latest committed version of table ``name`` (with its declared schema when it has one)."""
-    path = published_path(spark, root, name)
+    path = latest_paths(spark, root).get(name)
     if path is None:
         raise FileNotFoundError(f"no committed version of {name} under {root}")
-    declared = schema or TABLE_SCHEMAS.get(name)
+    declared = TABLE_SCHEMAS.get(name)
     if declared is None:
         return spark.read.parquet(path)
     return spark.read.schema(declared).parquet(path).select(*declared.fieldNames())

@@ -1,189 +1,25 @@
-"""Change requests applied as a stream, merge-on-read.
-
-Rewriting the line tables for every micro-batch would cost a full table per batch. Instead the
-stream keeps, per target table, a *pending fold*: one row per invoice with the last value and
-sequence number of every column the changes wrote. "Last write wins per column" is associative,
-so each micro-batch folds its own changes and merges them into the pending fold (a union and a
-``max_by`` aggregate) - work proportional to the batch and to the invoices ever changed, not to
-the tables. Readers see the current tables as base tables with the pending fold applied (one keyed
-join); a compaction run writes the current tables as new bases and empties the folds.
-
-Acceptance gates and notification texts need only per-invoice facts (which invoices exist on
-each side, the requester's stored advance percentage), built once per snapshot. New
-notifications get the id ``base + change_seq``; a change that arrives twice yields the same id.
-
-Every micro-batch publishes its folds, notifications and rejections together under a run id made
-from the batch id; a replayed batch whose run is already committed is skipped, so a restart
-neither loses nor double-applies a batch.
+"""Change requests applied as a stream.
+
+Each micro-batch is only appended to the lake's change log, so it costs what it holds. Reports fold the
+log into the tables when they read them, and a compaction publishes tables with the changes applied.
+Repeated deliveries, replayed batches and new checkpoints have no effect on the result, because changes
+count by their ``change_seq`` (``plans/current.py``).
 """
 
 from __future__ import annotations
 
-import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from invoflow.functions.timing import accrual_days, simple_interest
-from invoflow.operators.changes import apply_folded, merge_folded
-from invoflow.plans.changes import (
-    BATCH_TABLES,
-    LINE_TABLES,
-    TABLE_KEYS,
-    apply_fold,
-    batch_folds,
-    invoice_keys,
-    notifications_against,
-    rejections_against,
-    requester_invoice_facts,
-    written_columns,
-)
-from invoflow.plans.finance import as_of_literal, is_open
+from invoflow.plans.changes import BATCH_TABLES, change_batch_apply
+from invoflow.plans.current import in_one_shape, log_changes, run_compaction
 from invoflow.schemas import INVOICE_CHANGES
 from invoflow.session import checkpoint_dir
-from invoflow.sources.lake import committed_paths, is_committed, publish, published_path, read_published, register
-from invoflow.sources.tables import table_path, table_stream_path
-
-REQUESTER_FACTS = "requester_invoice_facts"
-FUNDER_KEYS = "funder_invoice_keys"
-NOTIFICATION_ID_BASE = "notification_id_base"
-NEW_NOTIFICATIONS = "new_notifications"
-REJECTED_CHANGES = "rejected_changes"
-
-
-def pending_name(table: str) -> str:
-    return f"pending_{table}"
-
-
-def change_batch_run_id(batch_id: int) -> str:
-    return f"changes-{batch_id:012d}"
-
-
-def _empty_folds(spark: SparkSession, facts: DataFrame, funder_keys: DataFrame) -> dict[str, DataFrame]:
-    nothing = spark.createDataFrame([], INVOICE_CHANGES)
-    return {pending_name(n): f for n, f in batch_folds(nothing, facts, funder_keys).items()}
-
-
-def publish_change_indexes(spark: SparkSession, lake_root: str, run_id: str) -> dict[str, str]:
-    """Build the per-invoice indexes of the published snapshot and start with empty pending folds."""
-    rl = read_published(spark, lake_root, "requester_lines")
-    fl = read_published(spark, lake_root, "funder_lines")
-    notes = read_published(spark, lake_root, "notifications")
-    facts = requester_invoice_facts(rl)
-    funder_keys = invoice_keys(fl, "requester_invoice_no")
-    id_base = notes.agg(F.coalesce(F.max("notification_id"), F.lit(0)).cast("bigint").alias("notification_id_base"))
-    outputs = {REQUESTER_FACTS: facts, FUNDER_KEYS: funder_keys, NOTIFICATION_ID_BASE: id_base}
-    return publish(spark, lake_root, run_id, outputs, parallel_tables=3)
-
-
-def _pending(spark: SparkSession, lake_root: str, name: str) -> DataFrame | None:
-    """The pending fold of table ``name``, or None before the first batch (no changes yet)."""
-    if published_path(spark, lake_root, pending_name(name)) is None:
-        return None
-    return read_published(spark, lake_root, pending_name(name))
-
-
-def run_incremental_batch(spark: SparkSession, lake_root: str, invoice_changes: DataFrame, run_id: str) -> dict[str, str]:
-    """Fold one batch into the pending folds; publish folds, new notifications and rejections together."""
-    if is_committed(spark, lake_root, run_id):
-        return {}
-    return publish(spark, lake_root, run_id, incremental_batch_outputs(spark, lake_root, invoice_changes),
-                   parallel_tables=4)
-
-
-def incremental_batch_outputs(spark: SparkSession, lake_root: str, invoice_changes: DataFrame) -> dict[str, DataFrame]:
-    """Outputs of one micro-batch. They read the batch, the per-invoice indexes and the pending
-    folds only - never the line tables - so a batch costs what it changes."""
-    facts = read_published(spark, lake_root, REQUESTER_FACTS)
-    funder_keys = read_published(spark, lake_root, FUNDER_KEYS)
-    folds = batch_folds(invoice_changes, facts, funder_keys)
-    outputs = {}
-    for n in BATCH_TABLES:
-        older = _pending(spark, lake_root, n)
-        merged = folds[n] if older is None else merge_folded(older, folds[n], TABLE_KEYS[n][1], written_columns(n))
-        outputs[pending_name(n)] = merged
-    base = read_published(spark, lake_root, NOTIFICATION_ID_BASE).first()[0]
-    notes = notifications_against(invoice_changes, facts, funder_keys)
-    outputs[NEW_NOTIFICATIONS] = notes.select(
-        (F.lit(base) + F.col("change_seq")).alias("notification_id"), "audience", "invoice_no", "notification_type",
-        "notification_date", "message", "is_read", "created_at", F.col("created_at").alias("updated_at"),
-    )
-    outputs[REJECTED_CHANGES] = rejections_against(invoice_changes, facts, funder_keys)
-    return outputs
-
-
-def current_table(spark: SparkSession, lake_root: str, name: str) -> DataFrame:
-    """Table ``name`` as of the last committed run: its base with the pending change fold and, for
-    line tables, the interest overlay applied (changes never write interest, so the order is free)."""
-    base = read_published(spark, lake_root, name)
-    pending = _pending(spark, lake_root, name)
-    if pending is None:
-        pending = _empty_folds(spark, read_published(spark, lake_root, REQUESTER_FACTS),
-                               read_published(spark, lake_root, FUNDER_KEYS))[pending_name(name)]
-    table = apply_fold(name, base, pending)
-    overlay = _interest_overlay(spark, lake_root, name) if name in LINE_TABLES else None
-    if overlay is None:
-        return table
-    return apply_folded(table, table["id"], overlay, "id", INTEREST_COLUMNS)
-
-
-# Interest overlay: the daily accrual writes (id, interest values) for open lines only. Each value
-# carries the valuation time as its sequence, so a later accrual wins and lines that have closed
-# since keep the value of their last accrual.
-INTEREST_COLUMNS = ["interest_days", "interest_amt"]
-
-
-def overlay_name(table: str) -> str:
-    return f"interest_{table}"
-
-
-def _interest_overlay(spark: SparkSession, lake_root: str, name: str) -> DataFrame | None:
-    if published_path(spark, lake_root, overlay_name(name)) is None:
-        return None
-    return read_published(spark, lake_root, overlay_name(name))
-
-
-def run_interest_overlay(spark: SparkSession, lake_root: str, as_of: str | dt.datetime) -> dict[str, str]:
-    """Accrue interest on the open lines of both current line tables at ``as_of`` and merge it into
-    the interest overlays; writes narrow rows for open lines instead of the whole line tables."""
-    when = as_of_literal(as_of)
-    stamp = when.cast("string")
-    outputs = {}
-    for name in LINE_TABLES:
-        lines = current_table(spark, lake_root, name).where(is_open())
-        days = accrual_days("adv_paid_date", when)
-        fresh = lines.select(
-            "id",
-            days.alias("_v_interest_days"), stamp.alias("_s_interest_days"),
-            simple_interest("advance_amount", days).alias("_v_interest_amt"), stamp.alias("_s_interest_amt"),
-        )
-        older = _interest_overlay(spark, lake_root, name)
-        outputs[overlay_name(name)] = fresh if older is None else merge_folded(older, fresh, "id", INTEREST_COLUMNS)
-    run_id = "interest-overlay-" + str(as_of).replace(" ", "T").replace(":", "")
-    return publish(spark, lake_root, run_id, outputs, parallel_tables=2)
-
-
-def current_notifications(spark: SparkSession, lake_root: str) -> DataFrame:
-    """Base notifications plus every committed batch's new ones (an id seen twice is one notification)."""
-    notes = read_published(spark, lake_root, "notifications")
-    for path in committed_paths(spark, lake_root, NEW_NOTIFICATIONS):
-        notes = notes.unionByName(spark.read.parquet(path))
-    return notes.distinct()
-
-
-def run_compaction(spark: SparkSession, lake_root: str, run_id: str) -> dict[str, str]:
-    """Write the current tables as new bases and empty the pending folds, in one commit."""
-    facts = read_published(spark, lake_root, REQUESTER_FACTS)
-    funder_keys = read_published(spark, lake_root, FUNDER_KEYS)
-    outputs = {n: current_table(spark, lake_root, n) for n in BATCH_TABLES}
-    outputs.update(_empty_folds(spark, facts, funder_keys))
-    for name in LINE_TABLES:
-        overlay = _interest_overlay(spark, lake_root, name)
-        if overlay is not None:
-            outputs[overlay_name(name)] = spark.createDataFrame([], overlay.schema)
-    return publish(spark, lake_root, run_id, outputs, parallel_tables=4)
+from invoflow.sources.lake import read_published, register
+from invoflow.sources.tables import read_table, table_path, table_stream_path
 
 
 def start_change_stream(
@@ -194,30 +30,52 @@ def start_change_stream(
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Start folding change files arriving under ``changes_source`` into the lake under ``lake_root``.
-
-    The lake must hold a published snapshot and its indexes (``publish_change_indexes``); pending
-    folds appear with the first batch.
-    """
+    """Start logging change files that arrive under ``changes_source`` in the lake under ``lake_root``."""
     reader = spark.readStream.schema(INVOICE_CHANGES)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    changes = reader.parquet(changes_source)
 
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        run_incremental_batch(batch.sparkSession, lake_root, batch, change_batch_run_id(batch_id))
+    def log_batch(batch: DataFrame, batch_id: int) -> None:
+        log_changes(lake_root, batch)
 
-    writer = changes.writeStream.foreachBatch(apply_batch).option("checkpointLocation", checkpoint_location)
+    writer = reader.parquet(changes_source).writeStream.foreachBatch(log_batch)
+    writer = writer.option("checkpointLocation", checkpoint_location)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def change_stream_apply_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Register the tables under ``base_dir`` as the snapshot of a fresh lake inside the shared
-    checkpoint folder, stream the change table through the folds, return the current requester lines."""
+def streamed_lake(spark: SparkSession, base_dir: str) -> str:
+    """A new lake in the shared checkpoint folder: the tables under ``base_dir``, registered without
+    copying, with the change table streamed in and all tables published with it applied."""
     root = f"{checkpoint_dir(spark).rstrip('/')}/invoflow-change-stream-{uuid.uuid4().hex}"
-    register(spark, root, "snapshot", {name: table_path(base_dir, name) for name in BATCH_TABLES + ["notifications"]})
-    publish_change_indexes(spark, root, "snapshot-indexes")
-    query = start_change_stream(spark, table_stream_path(base_dir, "invoice_changes"), root, f"{root}/_checkpoint")
-    query.awaitTermination()
-    return current_table(spark, root, "requester_lines")
+    register(spark, root, "snapshot", {name: table_path(base_dir, name) for name in [*BATCH_TABLES, "notifications"]})
+    start_change_stream(spark, table_stream_path(base_dir, "invoice_changes"), root, f"{root}/_checkpoint").awaitTermination()
+    run_compaction(spark, root, "changes")
+    return root
+
+
+def change_stream_tables_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five tables as the stream of change requests leaves them, in one shape."""
+    root = streamed_lake(spark, base_dir)
+    return in_one_shape({name: read_published(spark, root, name) for name in BATCH_TABLES})
+
+
+def change_stream_apply_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream the change requests into a lake; returns each table published from it with its row count."""
+    root = streamed_lake(spark, base_dir)
+    return table_counts({n: read_published(spark, root, n) for n in [*BATCH_TABLES, "notifications", "rejected_changes"]})
+
+
+def table_counts(tables: dict[str, DataFrame]) -> DataFrame:
+    """One row per table: its name and its number of rows."""
+    out = None
+    for name, table in tables.items():
+        row = table.agg(F.count("*").alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
+        out = row if out is None else out.unionByName(row)
+    return out
+
+
+def change_batch_apply_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five tables after applying the whole change table as one batch, in one shape."""
+    tables = {name: read_table(spark, base_dir, name) for name in BATCH_TABLES}
+    return in_one_shape(change_batch_apply(tables, read_table(spark, base_dir, "invoice_changes")))

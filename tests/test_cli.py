@@ -30,7 +30,7 @@ def test_lake_workflow_from_the_command_line(spark, scratch):
 
     from invoflow.sources import lake
     from invoflow.sources.tables import read_table
-    from invoflow.streaming.changes import current_table
+    from invoflow.plans.current import CurrentLake
 
     base = sf_dir("sf0.001")
     root = os.path.join(scratch, "lake")
@@ -40,7 +40,7 @@ def test_lake_workflow_from_the_command_line(spark, scratch):
     assert lines.count() == read_table(spark, base, "requester_lines").select("id").distinct().count()
     main(["stream-changes", "--lake", root, "--source", os.path.join(base, "invoice_changes.parquet*"),
           "--checkpoint", os.path.join(scratch, "ckpt")])
-    streamed = current_table(spark, root, "requester_lines")
+    streamed = CurrentLake(spark, root).table("requester_lines")
     main(["compact", "--lake", root, "--run-id", "compact-1"])
     compacted = lake.read_published(spark, root, "requester_lines")
     key = F.col("id")

@@ -45,7 +45,6 @@ CASES = [
     ("interest_accrual", finance.interest_accrual_job, finance.INTEREST_ACCRUAL_SQL),
     ("inflow_then_interest", finance.inflow_then_interest_job, finance.INFLOW_THEN_INTEREST_SQL),
     ("debit_notes", finance.debit_notes_job, finance.DEBIT_NOTES_SQL),
-    ("requester_kpis", dashboards.requester_kpis_job, dashboards.REQUESTER_KPIS_SQL),
     ("funder_counts", dashboards.funder_counts_job, dashboards.FUNDER_COUNTS_SQL),
     ("credit_period_stats", dashboards.credit_period_stats_job, dashboards.CREDIT_PERIOD_STATS_SQL),
     ("outlet_bills", registers.outlet_bills_job, registers.OUTLET_BILLS_SQL),

@@ -7,19 +7,22 @@ import os
 from conftest import assert_same_rows, duck, sf_dir, spark_rows
 from pyspark.sql import functions as F
 
-from invoflow.plans import changes, finance, notifications
+from invoflow.plans import changes, current, finance, notifications
 from invoflow.sources import cleaning, lake
 from invoflow.sources.tables import read_table
 from invoflow.streaming import changes as change_stream
 from invoflow.streaming import notifications as note_stream
 
 
-def test_publish_commits_once_and_readers_see_latest(spark, scratch):
+def test_readers_see_the_latest_commit(spark, scratch):
     root = os.path.join(scratch, "lake")
     df = spark.range(5)
-    lake.publish(spark, root, "run-1", {"t": df})
-    lake.publish(spark, root, "run-1", {"t": spark.range(100)})
+    first = lake.publish(spark, root, "run-1", {"t": df})
     assert lake.read_published(spark, root, "t").count() == 5
+    # Another run under the same name counts too, and leaves the files of the first alone.
+    lake.publish(spark, root, "run-1", {"t": spark.range(100)})
+    assert lake.read_published(spark, root, "t").count() == 100
+    assert spark.read.parquet(first["t"]).count() == 5
     lake.publish(spark, root, "run-2", {"t": spark.range(7)})
     assert lake.read_published(spark, root, "t").count() == 7
 
@@ -29,7 +32,8 @@ def test_interest_rerun_gives_the_same_tables(spark, scratch):
     lake.publish(spark, root, "snapshot", {n: read_table(spark, sf_dir("sf0.001"), n) for n in ("requester_lines", "funder_lines")})
     first = finance.run_interest_accrual(spark, root, "2025-07-01 00:00:00")
     again = finance.run_interest_accrual(spark, root, "2025-07-01 00:00:00")
-    assert first == again
+    for name in first:
+        assert_same_rows(spark_rows(spark.read.parquet(first[name])), spark_rows(spark.read.parquet(again[name])))
     lines = spark.read.parquet(first["requester_lines"])
     assert lines.count() == read_table(spark, sf_dir("sf0.001"), "requester_lines").count()
     open_lines = lines.where(F.col("adv_paid_date").isNotNull() & F.col("closing_date").isNull())
@@ -66,61 +70,44 @@ def test_unread_stream_resumes_without_double_counting(spark, scratch):
     assert_same_rows(spark_rows(note_stream.read_unread_counts(spark, sink)), duck(sf_dir(), notifications.UNREAD_COUNTS_SQL))
 
 
-def test_change_stream_equals_one_batch_and_replays_once(spark, scratch):
+def test_change_stream_equals_one_batch(spark, scratch):
     base = sf_dir("sf0.001")
     root = os.path.join(scratch, "lake")
-    tables = {n: read_table(spark, base, n) for n in changes.BATCH_TABLES + ["notifications"]}
-    lake.publish(spark, root, "snapshot", tables)
-    change_stream.publish_change_indexes(spark, root, "indexes")
+    _snapshot(spark, root, base)
     all_changes = read_table(spark, base, "invoice_changes")
     source = os.path.join(scratch, "changes")
-    early = all_changes.where(F.col("change_seq") <= 40)
-    late = all_changes.where(F.col("change_seq") > 40)
-    early.coalesce(1).write.parquet(os.path.join(source, "1"))
-    checkpoint = os.path.join(scratch, "ckpt")
-    change_stream.start_change_stream(spark, os.path.join(source, "*"), root, checkpoint).awaitTermination()
-    late.coalesce(1).write.parquet(os.path.join(source, "2"))
-    change_stream.start_change_stream(spark, os.path.join(source, "*"), root, checkpoint).awaitTermination()
-    batch = changes.change_batch_apply({n: tables[n] for n in changes.BATCH_TABLES}, all_changes)
+    # The later changes arrive first, and some arrive again with a new checkpoint.
+    all_changes.where(F.col("change_seq") > 40).coalesce(1).write.parquet(os.path.join(source, "1"))
+    for checkpoint in ("one", "two"):
+        change_stream.start_change_stream(spark, os.path.join(source, "*"), root, os.path.join(scratch, checkpoint)).awaitTermination()
+        current.run_compaction(spark, root, f"compact-{checkpoint}")
+        all_changes.where(F.col("change_seq") <= 50).coalesce(1).write.mode("overwrite").parquet(os.path.join(source, "2"))
+    tables = {n: read_table(spark, base, n) for n in changes.BATCH_TABLES}
+    batch = changes.change_batch_apply(tables, all_changes)
+    now = current.CurrentLake(spark, root)
     for name in changes.BATCH_TABLES:
-        assert_same_rows(spark_rows(change_stream.current_table(spark, root, name)), spark_rows(batch[name]))
-    # A replayed batch id is skipped: committing it again changes nothing.
-    assert change_stream.run_incremental_batch(spark, root, late, change_stream.change_batch_run_id(1)) == {}
-    notes = change_stream.current_notifications(spark, root)
-    new = notes.join(tables["notifications"].select("notification_id"), "notification_id", "left_anti")
-    assert new.count() == batch["new_notifications"].count()
-    assert notes.count() == notes.select("notification_id").distinct().count()
-    # Compaction moves the folds into the bases without changing what readers see.
-    before = spark_rows(change_stream.current_table(spark, root, "requester_lines"))
-    change_stream.run_compaction(spark, root, "compact-1")
-    assert lake.read_published(spark, root, "pending_requester_lines").count() == 0
-    assert_same_rows(spark_rows(change_stream.current_table(spark, root, "requester_lines")), before)
+        assert_same_rows(spark_rows(now.table(name)), spark_rows(batch[name]))
+    log = current.notification_log_job(spark, base)
+    assert_same_rows(spark_rows(now.table("notifications").select("notification_id")), spark_rows(log.select("notification_id")))
 
 
 def _snapshot(spark, root, base):
-    names = changes.BATCH_TABLES + ["notifications", "bank_accounts"]
+    names = [*changes.BATCH_TABLES, "notifications", "bank_accounts"]
     lake.publish(spark, root, "snapshot", {n: read_table(spark, base, n) for n in names})
 
 
-def test_change_runs_publish_together_and_rerun_cleanly(spark, scratch):
+def test_runs_publish_together_and_repeat_cleanly(spark, scratch):
     from invoflow.plans import accounts, reads, rollup
 
     base = sf_dir("sf0.001")
     root = os.path.join(scratch, "lake")
     _snapshot(spark, root, base)
     ch = read_table(spark, base, "invoice_changes")
-    notes_before = lake.read_published(spark, root, "notifications").count()
-    paths = changes.run_terms(spark, root, ch, "terms-1")
-    assert set(paths) == {"requester_lines", "rejected_changes", "notifications"}
-    added = lake.read_published(spark, root, "notifications").count() - notes_before
-    assert added == changes.derive_notifications(
-        read_table(spark, base, "requester_lines"), read_table(spark, base, "funder_lines"),
-        ch.where(F.col("kind") == "terms")).count()
-    assert changes.run_terms(spark, root, ch, "terms-1") == paths
-    status = changes.run_status(spark, root, ch, "status-1")
-    assert lake.published_path(spark, root, "funder_lines") == status["funder_lines"]
-    finance.run_payment_flow(spark, root, ch, "2025-07-01 00:00:00", "pay-1")
-    changes.run_outlet_payments(spark, root, ch, "outlet-1")
+    for attempt in ("first", "again"):
+        current.run_change_batch(spark, root, ch, attempt)
+        finance.run_payment_flow(spark, root, ch, "2025-07-01 00:00:00")
+        log = spark_rows(current.notification_log_job(spark, base).select("notification_id", "message"))
+        assert_same_rows(spark_rows(lake.read_published(spark, root, "notifications").select("notification_id", "message")), log)
     reads.run_read_marks(spark, root, read_table(spark, base, "read_marks"), "marks-1")
     accounts.run_account_changes(spark, root, read_table(spark, base, "account_changes"), "acc-1")
     remarks = read_table(spark, base, "outlet_remarks")
@@ -129,44 +116,7 @@ def test_change_runs_publish_together_and_rerun_cleanly(spark, scratch):
     assert lake.read_published(spark, root, "remarks").count() == accounts.append_remarks(remarks)[0].count()
     first = rollup.run_ineligible_marking(spark, root, "mark-1")
     second = rollup.run_ineligible_marking(spark, root, "mark-2")
-    assert_same_rows(spark_rows(spark.read.parquet(first["requester_lines"])),
-                     spark_rows(spark.read.parquet(second["requester_lines"])))
-    assert_same_rows(spark_rows(spark.read.parquet(first["funder_lines"])),
-                     spark_rows(spark.read.parquet(second["funder_lines"])))
+    for name in ("requester_lines", "funder_lines"):
+        assert_same_rows(spark_rows(spark.read.parquet(first[name])), spark_rows(spark.read.parquet(second[name])))
     ids = lake.read_published(spark, root, "notifications").select("notification_id")
-    assert ids.distinct().count() == read_table(spark, base, "notifications").select("notification_id").distinct().count() + (
-        ids.count() - read_table(spark, base, "notifications").count())
-
-
-def test_interest_overlay_equals_rewriting_the_tables(spark, scratch):
-    base = sf_dir("sf0.001")
-    root = os.path.join(scratch, "lake")
-    tables = {n: read_table(spark, base, n) for n in changes.BATCH_TABLES + ["notifications"]}
-    lake.publish(spark, root, "snapshot", tables)
-    change_stream.publish_change_indexes(spark, root, "indexes")
-    all_changes = read_table(spark, base, "invoice_changes")
-    change_stream.run_incremental_batch(spark, root, all_changes, "batch-1")
-    batch = changes.change_batch_apply({n: tables[n] for n in changes.BATCH_TABLES}, all_changes)
-    for as_of in ("2025-07-01 00:00:00", "2025-08-15 06:30:00"):
-        change_stream.run_interest_overlay(spark, root, as_of)
-        for name in ("requester_lines", "funder_lines"):
-            expected = finance.accrue_interest(batch[name], finance.as_of_literal(as_of))
-            assert_same_rows(spark_rows(change_stream.current_table(spark, root, name)), spark_rows(expected))
-    before = spark_rows(change_stream.current_table(spark, root, "funder_lines"))
-    change_stream.run_compaction(spark, root, "compact-1")
-    assert lake.read_published(spark, root, "interest_funder_lines").count() == 0
-    assert_same_rows(spark_rows(change_stream.current_table(spark, root, "funder_lines")), before)
-
-
-def test_a_change_batch_never_scans_the_line_tables(spark, scratch):
-    base = sf_dir("sf0.001")
-    root = os.path.join(scratch, "lake")
-    lake.publish(spark, root, "snapshot", {n: read_table(spark, base, n) for n in changes.BATCH_TABLES + ["notifications"]})
-    change_stream.publish_change_indexes(spark, root, "indexes")
-    ch = read_table(spark, base, "invoice_changes")
-    change_stream.run_incremental_batch(spark, root, ch.where(F.col("change_seq") <= 30), "batch-0")
-    outputs = change_stream.incremental_batch_outputs(spark, root, ch.where(F.col("change_seq") > 30))
-    line_paths = {lake.published_path(spark, root, n) for n in changes.BATCH_TABLES}
-    for name, df in outputs.items():
-        plan = df._sc._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
-        assert not any(p in plan for p in line_paths), name
+    assert ids.distinct().count() == ids.count()
