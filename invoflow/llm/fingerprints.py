@@ -17,27 +17,39 @@ from pyspark.sql import functions as F
 from invoflow.llm.texts import read_corpus_table
 
 SHINGLE = 5
-BIN_BITS = 8
+BIN_BITS = 7
 BINS = 1 << BIN_BITS
-BITS = 4
+BITS = 8
+# The bits of a hash behind those that choose its bin.
+REST = (1 << 64 - BIN_BITS) - 1
 # Bins packed into one 64-bit word.
 PER_WORD = 64 // BITS
 LOWEST_BITS = sum(1 << BITS * i for i in range(PER_WORD))
 # Documents in one range of ids; ranges are at most MOST_RANGES.
 RANGE_DOCUMENTS, MOST_RANGES = 4000, 10_000
 
+# Bins that an empty bin tries one by one before it looks through all filled ones.
+DONORS = 8
+
 
 def bound(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with ``value`` computed once, however often ``use`` refers to it."""
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
+def constants(values: list[int], kind: str) -> Column:
+    """Array of constants, which Spark computes once per query and not once per row."""
+    return F.expr(f"array({', '.join(map(str, values))})").cast(f"array<{kind}>")
+
+
 def packed_minima(text: Column) -> Column:
     """Packed fingerprint of a text: an array of 64-bit words.
 
     A text of fewer than five words is one shingle, an empty or blank one the shingle of an empty word.
     """
 
+    donors = constants(np.random.default_rng(1).integers(0, BINS, BINS * DONORS).tolist(), "int")
+
     def shingle_hashes(words: Column) -> Column:
         last = F.greatest(F.size(words) - SHINGLE, F.lit(0))
         return F.transform(F.sequence(F.lit(0), last), lambda i: F.xxhash64(*[F.get(words, i + n) for n in range(SHINGLE)]))
@@ -48,22 +60,23 @@ def packed_minima(text: Column) -> Column:
     def smallest(ordered: Column) -> Column:
         return F.filter(ordered, lambda x, i: (i == 0) | (bin_of(x) != bin_of(F.get(ordered, i - 1))))
 
-    def per_bin(minima: Column) -> Column:
-        return bound(
-            F.transform(minima, bin_of),
-            lambda bins: F.transform(F.sequence(F.lit(0), F.lit(BINS - 1)), lambda i: F.get(minima, F.array_position(bins, i.cast("long")).cast("int") - 1)),
-        )
+    def is_filled(value: Column) -> Column:
+        return value.bitwiseAND(REST) != REST
 
     def densified(bins: Column) -> Column:
-        def borrowed(i: Column) -> Column:
-            # An odd step visits every bin once, so a filled bin is always found.
-            def donor(attempt: Column) -> Column:
-                return F.get(bins, F.pmod(F.xxhash64(i) + attempt * (F.xxhash64(i, F.lit(1)).bitwiseAND(BINS - 1) * 2 + 1), F.lit(BINS)).cast("int"))
+        def borrowed(i: Column, filled: Column) -> Column:
+            def donor(attempt: int) -> Column:
+                value = F.get(bins, F.get(donors, i * DONORS + attempt))
+                return F.when(is_filled(value), value)
 
-            later = F.filter(F.transform(F.sequence(F.lit(4), F.lit(BINS - 1)), donor), lambda x: x.isNotNull())
-            return F.coalesce(F.get(bins, i), *[donor(F.lit(n)) for n in range(4)], F.get(later, F.lit(0)))
+            # Where all of these are empty, few bins are filled: take the first in the bin's own order.
+            ranked = F.transform(filled, lambda x: F.struct(F.xxhash64(i, bin_of(x)).alias("rank"), x.alias("value")))
+            return F.coalesce(*[donor(n) for n in range(DONORS)], F.array_min(ranked)["value"])
 
-        return F.transform(F.sequence(F.lit(0), F.lit(BINS - 1)), borrowed)
+        return bound(
+            F.filter(bins, is_filled),
+            lambda filled: F.transform(bins, lambda x, i: F.when(is_filled(x), x).otherwise(borrowed(i, filled))),
+        )
 
     def packed(bins: Column) -> Column:
         return F.transform(
@@ -74,9 +87,13 @@ def packed_minima(text: Column) -> Column:
             ),
         )
 
-    words = F.split(F.trim(F.coalesce(text, F.lit(""))), r"\s+")
-    ordered = F.sort_array(bound(words, shingle_hashes))
-    return bound(bound(bound(bound(ordered, smallest), per_bin), densified), packed)
+    plain = F.translate(F.coalesce(text, F.lit("")), "\t\n\r\f\v", "     ")
+    words = F.array_remove(F.split(plain, " "), "")
+    # The largest possible hash of every bin is added, so each bin has a first value and stands in its
+    # place; a bin whose first value is that one is empty.
+    ends = constants([(i << 64 - BIN_BITS | REST) - (i >> BIN_BITS - 1 << 64) for i in range(BINS)], "bigint")
+    ordered = F.sort_array(F.concat(bound(words, shingle_hashes), ends))
+    return bound(bound(bound(ordered, smallest), densified), packed)
 
 
 def likeness(a: Column, b: Column) -> Column:
@@ -84,7 +101,7 @@ def likeness(a: Column, b: Column) -> Column:
 
     def differing(x: Column, y: Column) -> Column:
         bits = x.bitwiseXOR(y)
-        for n in (1, 2):
+        for n in (1, 2, 4):
             bits = bits.bitwiseOR(F.shiftrightunsigned(bits, n))
         return F.bit_count(bits.bitwiseAND(F.lit(LOWEST_BITS)))
 
