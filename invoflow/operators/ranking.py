@@ -28,5 +28,6 @@ def ordinal_within(
     sizes = numbered.groupBy(key, "_bucket").agg(F.count(F.lit(1)).alias("_size"))
     earlier = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_size").over(earlier), F.lit(0))).drop("_size")
-    joined = numbered.join(offsets, [key, "_bucket"], "inner")
-    return joined.withColumn(name, (F.col("_offset") + F.col("_local")).cast("int")).drop("_bucket", "_local", "_offset")
+    # Most groups lie in one bucket and need no offset, so only the others are joined.
+    joined = numbered.join(offsets.where("_offset > 0"), [key, "_bucket"], "left")
+    return joined.withColumn(name, (F.coalesce("_offset", F.lit(0)) + F.col("_local")).cast("int")).drop("_bucket", "_local", "_offset")
