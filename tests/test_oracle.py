@@ -6,8 +6,8 @@ import pytest
 
 from conftest import assert_same_rows, data_root, duck, spark_rows
 from invoflow.plans import (
-    accounts, changes, dashboards, documents, exposure, finance, lookups, notifications, queues, reads, registers, rollup,
-    search,
+    accounts, changes, current, dashboards, documents, exposure, finance, lookups, notifications, queues, reads,
+    registers, rollup, search,
 )
 from invoflow.sources import cleaning
 
@@ -45,6 +45,8 @@ CASES = [
     ("interest_accrual", finance.interest_accrual_job, finance.INTEREST_ACCRUAL_SQL),
     ("inflow_then_interest", finance.inflow_then_interest_job, finance.INFLOW_THEN_INTEREST_SQL),
     ("debit_notes", finance.debit_notes_job, finance.DEBIT_NOTES_SQL),
+    ("invoice_interest", finance.invoice_interest_job, finance.INVOICE_INTEREST_SQL),
+    ("notification_log", current.notification_log_job, current.NOTIFICATION_LOG_SQL),
     ("funder_counts", dashboards.funder_counts_job, dashboards.FUNDER_COUNTS_SQL),
     ("credit_period_stats", dashboards.credit_period_stats_job, dashboards.CREDIT_PERIOD_STATS_SQL),
     ("outlet_bills", registers.outlet_bills_job, registers.OUTLET_BILLS_SQL),
