@@ -24,9 +24,11 @@ from invoflow.llm.texts import read_corpus_table, starts_of, stored, text_slices
 
 SHINGLE = 5
 SIMILARITY = 0.8
-# 16 bands of 4 components find 99.98 % of the pairs at the least similarity, in the first round alone.
+# 16 bands of 4 components are shared by 99.98 % of the pairs at the least similarity.
 BANDS, ROWS = 16, 4
 COMPONENTS = BANDS * ROWS
+# Bands that are paired in the second round: each with those so many places on.
+BAND_STEPS = (1, 2, 3)
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -132,64 +134,74 @@ def signed(docs: DataFrame) -> DataFrame:
 def connected(links: DataFrame) -> DataFrame:
     """Classes of linked keys: (key, class) for every key in ``links`` (a, b), class being its smallest key.
 
-    Links are pointed at ever smaller keys, by turns from both ends, until nothing changes. Each turn
-    takes a minimum per key, so a key with very many links is combined before it is shuffled.
+    Links are pointed at ever smaller keys, by turns from both ends, until each key has one link and
+    leads to a key without any. Each turn takes a minimum per key, so a key with very many links is
+    combined before it is shuffled.
     """
-    links, before = stored(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()), None
-    while True:
+    links = stored(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    while not links.select("a").union(links.select("b").distinct()).groupBy("a").count().where("count > 1").isEmpty():
         both = links.union(links.select("b", "a"))
         smallest = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
         large = both.where("b > a").join(smallest, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
         smallest = large.groupBy("a").agg(F.min("b").alias("m"))
         small = large.join(smallest, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
         links = stored(small.union(smallest).distinct())
-        after = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
-        if after == before:
-            return links.select(F.col("a").alias("key"), F.col("b").alias("class")).union(links.select("b", "b").distinct())
-        before = after
+    return links.select(F.col("a").alias("key"), F.col("b").alias("class")).union(links.select("b", "b").distinct())
+
+
+def links_to_pivots(members: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Compare the texts of each band with the highest ranked one of another class; returns the links (a, b).
+
+    ``members`` has band, key, size, class and rank, ``sets`` the shingles of each key.
+    """
+    pivots = members.groupBy("band").agg(F.max_by(F.struct("key", "size", "class"), F.struct("rank", "key")).alias("pivot"))
+    pairs = (
+        members.join(pivots, "band").where("class <> pivot.class")
+        .where(F.least("size", "pivot.size") >= similarity * F.greatest("size", "pivot.size"))
+        .select(F.least("key", "pivot.key").alias("a"), F.greatest("key", "pivot.key").alias("b")).distinct()
+    )
+    both = (
+        pairs.join(sets.select(F.col("key").alias("a"), F.col("shingles").alias("of_a")), "a")
+        .join(sets.select(F.col("key").alias("b"), F.col("shingles").alias("of_b")), "b")
+    )
+    common = F.size(F.array_intersect("of_a", "of_b"))
+    compared = both.select("a", "b", common.alias("common"), (F.size("of_a") + F.size("of_b")).alias("total"))
+    return stored(compared.where(F.col("common") >= similarity * (F.col("total") - F.col("common"))).select("a", "b"))
 
 
 def text_classes(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Classes of different but similar texts among ``signed`` documents: (key, class).
 
-    In each band the texts that share it are compared with one of them; a text not linked to that one is
-    compared with others in later rounds, which choose anew among the classes found so far and end when
-    a round finds no further link. Texts without a near duplicate are left out.
+    First the texts that share a band are compared with the one of them that shares most bands with
+    others: the text that edited copies come from is closer to each copy than the copies are to each
+    other. Where a band still holds several classes, its texts are dealt anew by pairs of bands, which
+    only close texts share, and compared with a random one of each pair. Texts without a near duplicate are left out.
     """
     texts = documents.groupBy("key").agg(F.first("bands").alias("bands"), F.first("size").alias("size"))
     banded = texts.select("key", "size", F.explode("bands").alias("band"))
-    shared = banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
+    shared = banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     banded = stored(banded.join(shared, "band"))
     sets = stored(
-        documents.select("key", "shingles").join(banded.select("key").distinct(), "key", "left_semi")
-        .groupBy("key").agg(F.first("shingles").alias("shingles"))
+        documents.select("key", "size", "shingles", "bands").join(banded.select("key").distinct(), "key", "left_semi")
+        .groupBy("key").agg(*[F.first(c).alias(c) for c in ("size", "shingles", "bands")])
+    )
+    rank = banded.groupBy("key").agg(F.sum("n").alias("rank"))
+    found = links_to_pivots(banded.join(rank, "key").withColumn("class", F.col("key")), sets, similarity)
+    classes = stored(connected(found))
+
+    now = banded.select("band", "key").join(classes, "key", "left").withColumn("class", F.coalesce("class", "key"))
+    several = now.groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low <> high")
+    unfinished = now.join(several, "band").select("key", "class").distinct()
+    pairs_of_bands = F.array(*[
+        F.xxhash64(F.get("bands", F.lit(i)), F.get("bands", F.lit((i + step) % BANDS))) for step in BAND_STEPS for i in range(BANDS)
+    ])
+    finer = (
+        unfinished.join(sets.select("key", "size", "bands"), "key")
+        .select("key", "size", "class", F.explode(pairs_of_bands).alias("band"))
+        .withColumn("rank", F.xxhash64("key", "band"))
     )
-    links, classes, turn = None, None, 0
-    while True:
-        now = banded.withColumn("class", F.col("key"))
-        if classes is not None:
-            now = banded.join(classes, "key", "left").withColumn("class", F.coalesce("class", "key"))
-        # The first round compares with the smallest key, so most texts need one comparison.
-        order = F.col("key") if not turn else F.md5(F.concat("key", F.lit(str(turn)).cast("binary"), F.col("band").cast("string").cast("binary")))
-        pivot = now.groupBy("band").agg(F.min_by(F.struct("key", "size", "class"), order).alias("pivot"))
-        pairs = (
-            now.join(pivot, "band").where("class <> pivot.class")
-            .where(F.least("size", "pivot.size") >= similarity * F.greatest("size", "pivot.size"))
-            .select(F.least("key", "pivot.key").alias("a"), F.greatest("key", "pivot.key").alias("b")).distinct()
-        )
-        both = (
-            pairs.join(sets.select(F.col("key").alias("a"), F.col("shingles").alias("of_a")), "a")
-            .join(sets.select(F.col("key").alias("b"), F.col("shingles").alias("of_b")), "b")
-        )
-        common = F.size(F.array_intersect("of_a", "of_b"))
-        found = stored(
-            both.select("a", "b", common.alias("common"), (F.size("of_a") + F.size("of_b")).alias("total"))
-            .where(F.col("common") >= similarity * (F.col("total") - F.col("common"))).select("a", "b")
-        )
-        if found.isEmpty():
-            return classes if classes is not None else found.select(F.col("a").alias("key"), F.col("b").alias("class"))
-        links = found if links is None else links.union(found)
-        classes, turn = connected(links), turn + 1
+    found = links_to_pivots(finer, sets, similarity)
+    return connected(found.union(classes.select("key", "class")))
 
 
 def classified(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:

@@ -10,7 +10,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from invoflow.session import checkpoint_dir
 
@@ -77,8 +76,3 @@ def run_sums(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Sum of ``values`` within each run bounded by ``starts``; 0 for an empty run."""
     total = np.concatenate([np.zeros(1, values.dtype), np.cumsum(values)])
     return total[starts[1:]] - total[starts[:-1]]
-
-
-def with_letters(text: str | F.Column) -> F.Column:
-    """Whether a text holds any letter; false for null."""
-    return F.coalesce(F.regexp_like(text, F.lit(r"\p{L}")), F.lit(False))
