@@ -103,17 +103,3 @@ def for_kind(kind: str, writes: Sequence[Write], kind_col: str = "kind") -> list
     """Restrict writes to the changes of one kind (used when a batch mixes kinds)."""
     is_kind = F.col(kind_col) == kind
     return [Write(w.column, w.value, w.when & is_kind) for w in writes]
-
-
-def merge_folded(older: DataFrame, newer: DataFrame, key: str | Sequence[str], columns: Iterable[str]) -> DataFrame:
-    """Merge two folds of the same writes (one row per key each) into one.
-
-    "Last write wins per column" is associative: the merged value of a column is the value with
-    the higher sequence number, so folding batch by batch equals folding all changes at once.
-    """
-    keys = [key] if isinstance(key, str) else list(key)
-    aggs = []
-    for c in columns:
-        aggs.append(F.max_by(F.col(f"_v_{c}"), F.col(f"_s_{c}")).alias(f"_v_{c}"))
-        aggs.append(F.max(F.col(f"_s_{c}")).alias(f"_s_{c}"))
-    return older.unionByName(newer).groupBy(*keys).agg(*aggs)

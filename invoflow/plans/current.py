@@ -70,7 +70,8 @@ class CurrentLake:
             return self.log
         applied = self.spark.read.schema("change_seq bigint").parquet(self.paths[name + APPLIED])
         outlet = F.col("kind") == OUTLET_PAYMENT
-        log = self.log.withColumn("_key", F.struct(outlet, F.when(outlet, F.col("funder_invoice_no")).otherwise(F.col("invoice_no"))))
+        number = F.when(outlet, F.col("funder_invoice_no")).otherwise(F.col("invoice_no"))
+        log = self.log.withColumn("_key", F.struct(outlet, number))
         new = log.join(applied, "change_seq", "left_anti")
         first = new.groupBy("_key").agg(F.min("change_seq").alias("_first"))
         return log.join(first, "_key").where(F.col("change_seq") >= F.col("_first")).drop("_key", "_first")

@@ -67,7 +67,7 @@ def test_source_snapshot_copies_every_table(spark, scratch):
     manifest = {r["table_name"]: r["row_count"] for r in cleaning.source_snapshot_load_job(spark, base).collect()}
     for name, path in paths.items():
         assert spark.read.parquet(path).count() == manifest[name]
-    assert lake.published_path(spark, root, "requester_lines") == paths["requester_lines"]
+    assert lake.latest_paths(spark, root)["requester_lines"] == paths["requester_lines"]
 
 
 def test_master_invoices_cover_every_line_once(spark):
