@@ -64,8 +64,9 @@ def test_status_replaces_with_nulls_gates_on_both_sides_and_closes(spark):
     assert rejected == {3: "not_in_funder"}
 
 
-def test_notifications_use_sent_or_stored_percentage(spark):
+def test_notifications_use_the_percentage_of_their_time(spark):
     ch = table(spark, "invoice_changes", [
+        _change(0, "status", "A1", funder_request_id=2),
         _change(1, "terms", "A1", request_id=1, advance_percentage=money("62.50")),
         _change(2, "terms", "A1", request_id=1),
         _change(3, "status", "A1", funder_request_id=2),
@@ -76,7 +77,8 @@ def test_notifications_use_sent_or_stored_percentage(spark):
            for r in changes.derive_notifications(_lines(spark), _funder(spark), ch).collect()}
     assert got[1][:2] == ("funder", "62.5% Advance requested for invoice A1")
     assert got[2][1] == "null% Advance requested for invoice A1"
-    assert got[3][:2] == ("requester", "70% Advance for this invoice A1 is on Hold")
+    assert got[0][:2] == ("requester", "70% Advance for this invoice A1 is on Hold")
+    assert got[3][:2] == ("requester", "62.5% Advance for this invoice A1 is on Hold")
     assert got[4] == ("requester", "0% Advance for this invoice NOPE is Rejected", ts("2024-05-05 00:00:00"))
     assert 5 not in got
 
