@@ -5,8 +5,9 @@ multisets overlap by at least SIMILARITY (weighted Jaccard). A shingle's weight,
 into strips [0, 1), [1, 2), [2, 4), [4, 8) and so on. Each strip is a Poisson process whose points have a
 place within the strip and belong to one of the signature's components; points above the weight do not
 count. A component's first point is then shared by two documents with the probability of their
-similarity. Signatures are cut into bands, documents that share a band are compared exactly, and
-linked documents form classes.
+similarity. Signatures are cut into bands, and documents that share a band are candidates. They are
+first compared with a few central ones; where that leaves several classes, a join on rare shingles finds
+every link that remains. Linked documents form classes.
 """
 
 from __future__ import annotations
@@ -160,6 +161,11 @@ def links_to_pivots(members: DataFrame, sets: DataFrame, similarity: float) -> D
         .where(F.least("size", "pivot.size") >= similarity * F.greatest("size", "pivot.size"))
         .select(F.least("key", "pivot.key").alias("a"), F.greatest("key", "pivot.key").alias("b")).distinct()
     )
+    return similar(pairs, sets, similarity)
+
+
+def similar(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Those of the ``pairs`` (a, b) whose shingles overlap by at least ``similarity``."""
     both = (
         pairs.join(sets.select(F.col("key").alias("a"), F.col("shingles").alias("of_a")), "a")
         .join(sets.select(F.col("key").alias("b"), F.col("shingles").alias("of_b")), "b")
@@ -169,13 +175,56 @@ def links_to_pivots(members: DataFrame, sets: DataFrame, similarity: float) -> D
     return stored(compared.where(F.col("common") >= similarity * (F.col("total") - F.col("common"))).select("a", "b"))
 
 
+def unfinished(banded: DataFrame, classes: DataFrame) -> DataFrame:
+    """Texts of the bands that hold several classes: (key, class)."""
+    now = banded.select("band", "key").join(classes, "key", "left").withColumn("class", F.coalesce("class", "key"))
+    several = now.groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low <> high")
+    return now.join(several, "band").select("key", "class").distinct()
+
+
+def links_across_classes(texts: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Every link (a, b) between ``texts`` (key, class) of different classes.
+
+    The shingles of each text are sorted, the rarest first. The first one that two similar texts share
+    has all their common shingles at or after it, in both texts. So it stands near the start of each, and
+    only pairs with such a shingle are compared.
+    """
+    texts = stored(sets.select("key", "size", "shingles").join(texts, "key"))
+    shingles = texts.select("key", F.explode("shingles").alias("shingle"))
+    counts = shingles.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
+    # Shingles of a single text come first in the order and link nothing, so they can be left out.
+    ordered = shingles.join(counts, "shingle").groupBy("key").agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("shared"))
+    starts = stored(
+        ordered.join(texts.select("key", "size", "class"), "key")
+        .select("key", "size", "class", F.size("shared").alias("shared"), F.posexplode("shared").alias("place", "at"))
+        .select("key", "size", "class", F.col("at.shingle").alias("shingle"), (F.col("shared") - F.col("place")).alias("left"))
+        .where(F.col("left") >= similarity * F.col("size"))
+    )
+    # The largest class of a shingle need not meet itself: the texts of the others meet all.
+    largest = (
+        starts.groupBy("shingle", "class").agg(F.count("*").alias("n"))
+        .groupBy("shingle").agg(F.max_by("class", F.struct("n", "class")).alias("largest"), F.count("*").alias("classes"))
+        .where("classes > 1").select("shingle", "largest")
+    )
+    others = starts.join(largest, "shingle").where("class <> largest")
+    common = F.least("x.left", "y.left")
+    pairs = (
+        others.alias("x").join(starts.alias("y"), (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.class") != F.col("y.class"))
+                               & (common >= similarity * (F.col("x.size") + F.col("y.size") - common)))
+        .select(F.least("x.key", "y.key").alias("a"), F.greatest("x.key", "y.key").alias("b")).distinct()
+    )
+    return similar(pairs, texts, similarity)
+
+
 def text_classes(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Classes of different but similar texts among ``signed`` documents: (key, class).
 
     First the texts that share a band are compared with the one of them that shares most bands with
     others: the text that edited copies come from is closer to each copy than the copies are to each
     other. Where a band still holds several classes, its texts are dealt anew by pairs of bands, which
-    only close texts share, and compared with a random one of each pair. Texts without a near duplicate are left out.
+    only close texts share, and compared with a random one of each pair. Both steps only save comparisons: the
+    texts of bands that hold several classes even then are searched for all links between those classes.
+    Texts without a near duplicate are left out.
     """
     texts = documents.groupBy("key").agg(F.first("bands").alias("bands"), F.first("size").alias("size"))
     banded = texts.select("key", "size", F.explode("bands").alias("band"))
@@ -189,18 +238,18 @@ def text_classes(documents: DataFrame, similarity: float = SIMILARITY) -> DataFr
     found = links_to_pivots(banded.join(rank, "key").withColumn("class", F.col("key")), sets, similarity)
     classes = stored(connected(found))
 
-    now = banded.select("band", "key").join(classes, "key", "left").withColumn("class", F.coalesce("class", "key"))
-    several = now.groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low <> high")
-    unfinished = now.join(several, "band").select("key", "class").distinct()
     pairs_of_bands = F.array(*[
         F.xxhash64(F.get("bands", F.lit(i)), F.get("bands", F.lit((i + step) % BANDS))) for step in BAND_STEPS for i in range(BANDS)
     ])
     finer = (
-        unfinished.join(sets.select("key", "size", "bands"), "key")
+        unfinished(banded, classes).join(sets.select("key", "size", "bands"), "key")
         .select("key", "size", "class", F.explode(pairs_of_bands).alias("band"))
         .withColumn("rank", F.xxhash64("key", "band"))
     )
     found = links_to_pivots(finer, sets, similarity)
+    classes = stored(connected(found.union(classes.select("key", "class"))))
+
+    found = links_across_classes(unfinished(banded, classes), sets, similarity)
     return connected(found.union(classes.select("key", "class")))
 
 

@@ -85,6 +85,34 @@ def test_classes_equal_comparing_every_pair(spark):
     assert kept.columns == docs.columns and kept.count() == len(want)
 
 
+def test_links_inside_large_templated_groups(spark):
+    """Letters from one template: each has one partner just above the limit, most others lie just below it."""
+    rng = random.Random(5)
+    template = [str(rng.randrange(10**6)) for _ in range(150)]
+    texts = []
+    for _ in range(200):
+        letter = edited(template, 2, rng)
+        texts += [letter, edited(letter.split(), 3, rng)]
+    bags, parent = [bag(t) for t in texts], list(range(len(texts)))
+
+    def root(i):
+        while parent[i] != i:
+            i = parent[i]
+        return i
+
+    for i, a in enumerate(bags):
+        for j, b in enumerate(bags[:i]):
+            common = (a & b).total()
+            if common >= 0.8 * (a.total() + b.total() - common):
+                parent[root(i)] = root(j)
+    want, got = {}, {}
+    for i in range(len(texts)):
+        want.setdefault(root(i), []).append(i)
+    for r in classified(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect():
+        got.setdefault(bytes(r["class"]), []).append(r["doc_id"])
+    assert sorted(map(sorted, got.values())) == sorted(want.values())
+
+
 def test_classes_of_long_chains(spark):
     links = [(bytes([i]), bytes([i + 1])) for i in range(1, 40)] + [(b"\x60", b"\x61"), (b"\x61", b"\x61")]
     got = connected(spark.createDataFrame(links, "a binary, b binary")).collect()
