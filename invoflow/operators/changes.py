@@ -99,6 +99,23 @@ def apply_folded(
     return joined.withColumns(updates).select(*table.columns)
 
 
+def only_newer(folded: DataFrame, key: str, last_writes: DataFrame) -> DataFrame:
+    """Drop from ``folded`` the writes to columns that a later change has already written.
+
+    ``last_writes`` has one row per ``invoice_no`` with the sequence number of the last write per column.
+    """
+    written = [c for c in folded.columns if c.startswith("_s_")]
+    stored = last_writes.select(
+        F.col("invoice_no").alias("_stored_key"), *[F.col(c).alias(f"_last{c}") for c in written]
+    )
+    joined = folded.join(stored, folded[key] == stored["_stored_key"], "left")
+    newer = {
+        c: F.when(F.col(f"_last{c}").isNull() | (F.col(c) > F.col(f"_last{c}")), F.col(c))
+        for c in written
+    }
+    return joined.withColumns(newer).select(*folded.columns)
+
+
 def for_kind(kind: str, writes: Sequence[Write], kind_col: str = "kind") -> list[Write]:
     """Restrict writes to the changes of one kind (used when a batch mixes kinds)."""
     is_kind = F.col(kind_col) == kind

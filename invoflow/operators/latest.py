@@ -69,16 +69,17 @@ def group_totals(
     )
 
 
-def group_order(key: str, group_cols: Sequence[str], date_col: str) -> Window:
+def group_order(key: str | Sequence[str], group_cols: Sequence[str], date_col: str) -> Window:
     """Latest date first, then the other group columns ascending with nulls last."""
-    others = [c for c in group_cols if c not in (key, date_col)]
+    keys = [key] if isinstance(key, str) else list(key)
+    others = [c for c in group_cols if c not in (*keys, date_col)]
     ordering = [F.col(date_col).desc_nulls_last()] + [F.col(c).asc_nulls_last() for c in others]
-    return Window.partitionBy(key).orderBy(*ordering)
+    return Window.partitionBy(*keys).orderBy(*ordering)
 
 
 def latest_groups(
     lines: DataFrame,
-    key: str,
+    key: str | Sequence[str],
     group_cols: Sequence[str],
     where: Column | None = None,
     date_col: str = "invoice_date",
@@ -86,7 +87,7 @@ def latest_groups(
 ) -> DataFrame:
     """Keep, per key, the group with the latest date, with its totals; one row per key.
 
-    ``lines`` must already carry the normalised key column. ``group_cols`` lists the key and
+    ``lines`` must already carry the normalised key columns. ``group_cols`` lists the key and
     all grouping columns in output order. ``line_key=None`` keeps every row (unique ids).
     """
     if where is not None:

@@ -15,7 +15,7 @@ from invoflow.operators.ranking import ordinal_within
 from invoflow.operators.statescan import prefix_compose
 from invoflow.schemas import ACCOUNT_FIELDS, BANK_ACCOUNTS
 from invoflow.session import checkpoint_dir
-from invoflow.sources.lake import latest_paths, publish, read_published
+from invoflow.sources.lake import PublishedTables, latest_paths, publish, until_published
 from invoflow.sources.tables import read_table
 
 # Account states: 0 absent, then one state per owner. Owner codes are the states an account
@@ -145,8 +145,14 @@ WHERE funder_invoice_no IS NOT NULL AND funder_invoice_no <> '' AND item_code IS
 
 def run_account_changes(spark: SparkSession, lake_root: str, account_changes: DataFrame, run_id: str) -> dict[str, str]:
     """Replay account changes on the published accounts; publish the new accounts and the rejections."""
-    accounts, rejected = apply_account_changes(read_published(spark, lake_root, "bank_accounts"), account_changes)
-    return publish(spark, lake_root, run_id, {"bank_accounts": accounts, "rejected_account_changes": rejected})
+
+    def run() -> dict[str, str]:
+        paths = latest_paths(spark, lake_root)
+        accounts, rejected = apply_account_changes(PublishedTables(spark, paths).table("bank_accounts"), account_changes)
+        outputs = {"bank_accounts": accounts, "rejected_account_changes": rejected}
+        return publish(spark, lake_root, run_id, outputs, based_on={"bank_accounts": paths["bank_accounts"]})
+
+    return until_published(run)
 
 
 def run_append_remarks(spark: SparkSession, lake_root: str, outlet_remarks: DataFrame, run_id: str) -> dict[str, str]:
@@ -155,10 +161,13 @@ def run_append_remarks(spark: SparkSession, lake_root: str, outlet_remarks: Data
     Remarks already in the table (same ``remark_seq``) are not appended twice.
     """
     valid, quarantined = append_remarks(outlet_remarks)
-    path = latest_paths(spark, lake_root).get("remarks")
-    if path is not None:
-        existing = spark.read.parquet(path)
-        table = existing.unionByName(valid.join(existing.select("remark_seq"), "remark_seq", "left_anti"))
-    else:
-        table = valid
-    return publish(spark, lake_root, run_id, {"remarks": table, "quarantined_remarks": quarantined})
+
+    def run() -> dict[str, str]:
+        path, table = latest_paths(spark, lake_root).get("remarks"), valid
+        if path is not None:
+            existing = spark.read.parquet(path)
+            table = existing.unionByName(valid.join(existing.select("remark_seq"), "remark_seq", "left_anti"))
+        outputs = {"remarks": table, "quarantined_remarks": quarantined}
+        return publish(spark, lake_root, run_id, outputs, based_on={"remarks": path})
+
+    return until_published(run)

@@ -11,10 +11,11 @@ are always accepted and simply touch nothing when no row matches.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from invoflow.functions.text import plain_number_text, trimmed
+from invoflow.operators.carry import with_last_before
 from invoflow.operators.changes import Write, apply_folded, fold_writes, for_kind, patch, replace
 from invoflow.operators.latest import distinct_lines
 from invoflow.schemas import CLOSED_CODE, FUNDER_DECISION_WORDS
@@ -210,21 +211,10 @@ SEQUENCE_RUN = 4096
 
 
 def with_percentage_before(changes: DataFrame, accepted_terms: Column) -> DataFrame:
-    """Add ``_pct_before``: the percentage that the accepted terms before each change left behind.
-
-    Only runs of sequence numbers are sorted; what a run leaves behind is passed on to the later ones
-    as one value, so an invoice with very many changes is spread over many tasks.
-    """
+    """Add ``_pct_before``: the percentage that the accepted terms before each change left behind."""
+    run = F.floor(F.col("change_seq") / SEQUENCE_RUN)
     sent = F.when(accepted_terms, F.col("advance_percentage"))
-    changes = changes.withColumns({"_sent_pct": sent, "_run": F.floor(F.col("change_seq") / SEQUENCE_RUN)})
-    left = changes.where("_sent_pct IS NOT NULL").groupBy("invoice_no", "_run").agg(
-        F.max_by("_sent_pct", "change_seq").alias("_left"))
-    runs = changes.select("invoice_no", "_run").distinct().join(left, ["invoice_no", "_run"], "left")
-    earlier_runs = Window.partitionBy("invoice_no").orderBy("_run").rowsBetween(Window.unboundedPreceding, -1)
-    runs = runs.select("invoice_no", "_run", F.last("_left", ignorenulls=True).over(earlier_runs).alias("_carried"))
-    within = Window.partitionBy("invoice_no", "_run").orderBy("change_seq").rowsBetween(Window.unboundedPreceding, -1)
-    before = F.coalesce(F.last("_sent_pct", ignorenulls=True).over(within), F.col("_carried"))
-    return changes.join(runs, ["invoice_no", "_run"]).withColumn("_pct_before", before)
+    return with_last_before(changes, ["invoice_no"], run, ["change_seq"], sent, "_pct_before")
 
 
 def notifications_against(invoice_changes: DataFrame, requester_facts: DataFrame, funder_keys: DataFrame) -> DataFrame:
@@ -305,22 +295,18 @@ def written_columns(name: str) -> list[str]:
     return _columns(batch_writes()[name])
 
 
-def batch_folds(invoice_changes: DataFrame, requester_keys: DataFrame, funder_keys: DataFrame) -> dict[str, DataFrame]:
-    """Fold one batch of mixed changes per target table: one row per key with the last writes.
+def batch_fold(
+    name: str, invoice_changes: DataFrame, requester_keys: DataFrame, funder_keys: DataFrame
+) -> DataFrame:
+    """Fold one batch of mixed changes for table ``name``: one row per key with the last writes.
 
     Status changes count only for invoices present on both sides, so each side's fold keeps the
     status changes whose key is on the other side (its own side is implied by the join).
     """
     changes = prepared_changes(invoice_changes, [TERMS, STATUS, PAYMENT, OUTLET_PAYMENT])
-    writes = batch_writes()
-    scoped = {
-        "requester_lines": _status_gate(changes, funder_keys),
-        "funder_lines": _status_gate(changes, requester_keys),
-    }
-    return {
-        name: fold_writes(scoped.get(name, changes), fold_key, writes[name])
-        for name, (_, fold_key) in TABLE_KEYS.items()
-    }
+    if name in LINE_TABLES:
+        changes = _status_gate(changes, funder_keys if name == "requester_lines" else requester_keys)
+    return fold_writes(changes, TABLE_KEYS[name][1], batch_writes()[name])
 
 
 def apply_fold(name: str, table: DataFrame, folded: DataFrame, unique: bool = False) -> DataFrame:
@@ -347,8 +333,9 @@ def change_batch_apply(tables: dict[str, DataFrame], invoice_changes: DataFrame)
     """
     rl, fl = tables["requester_lines"], tables["funder_lines"]
     rkeys, fkeys = invoice_keys(rl, "invoice_no"), invoice_keys(fl, "requester_invoice_no")
-    folds = batch_folds(invoice_changes, rkeys, fkeys)
-    result = {name: apply_fold(name, tables[name], folds[name]) for name in TABLE_KEYS}
+    result = {
+        name: apply_fold(name, tables[name], batch_fold(name, invoice_changes, rkeys, fkeys)) for name in TABLE_KEYS
+    }
     result["new_notifications"] = notifications_against(invoice_changes, requester_invoice_facts(rl), fkeys)
     result["rejected_changes"] = rejections_against(invoice_changes, rkeys, fkeys)
     return result

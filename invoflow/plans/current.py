@@ -1,34 +1,56 @@
 """The tables of a lake as of now: published tables with the logged changes they do not hold yet.
 
 Change requests are only ever appended to the lake's change log, by the stream and by batch runs alike.
-Each published table comes with the sequence numbers of the changes it already holds, so readers fold in
-exactly the others, by ``change_seq``. A change delivered twice has no effect, whatever its batch, and a
-change logged while tables are being rewritten simply stays pending for the new ones.
+Each published table comes with the names of the log files it already holds, so readers open only the
+others, however long the log has grown.
+
+Beside the tables lies, per invoice and column, the sequence number of the last change that wrote it. A
+change counts only for columns without a later write, so late, repeated and replayed deliveries end in the
+same tables, and what another run wrote (such as the marks of not eligible invoices) stays.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from invoflow.functions.text import trimmed
+from invoflow.operators.changes import only_newer
+from invoflow.operators.keys import restrict_to_invoices
 from invoflow.plans.changes import (
     BATCH_TABLES,
     DERIVE_NOTIFICATIONS_SQL,
-    OUTLET_PAYMENT,
     TABLE_KEYS,
     apply_fold,
-    batch_folds,
-    change_rejections,
+    batch_fold,
     derive_notifications,
     invoice_keys,
+    notifications_against,
+    rejections_against,
+    requester_invoice_facts,
     with_new_ids,
+    written_columns,
 )
-from invoflow.schemas import INVOICE_CHANGES, TABLE_SCHEMAS
+from invoflow.schemas import INVOICE_CHANGES
+from invoflow.session import checkpoint_dir
 from invoflow.sources.cleaning import split_invoice_changes
-from invoflow.sources.lake import APPLIED, NOTIFICATION_ID_BASE, latest_paths, publish, read_if_there
+from invoflow.sources.lake import (
+    APPLIED,
+    NOTIFICATION_ID_BASE,
+    PublishedTables,
+    latest_paths,
+    publish,
+    read_if_there,
+    until_published,
+)
 from invoflow.sources.tables import read_table
 
+# Beside table NAME, NAME + LAST_WRITES holds the last write of each invoice and column.
+LAST_WRITES = "_last_writes"
+CHANGING = (*BATCH_TABLES, "notifications")
+
 
 def change_log_path(root: str) -> str:
     return f"{root.rstrip('/')}/change_log"
@@ -41,88 +63,188 @@ def log_changes(root: str, invoice_changes: DataFrame) -> None:
     quarantined.write.mode("append").parquet(f"{root.rstrip('/')}/change_quarantine")
 
 
+def log_files(spark: SparkSession, root: str) -> DataFrame:
+    """Path and name of every file of the change log; nothing in the files is read."""
+    if read_if_there(spark, change_log_path(root), INVOICE_CHANGES) is None:
+        return spark.createDataFrame([], "path string, file string")
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(change_log_path(root))
+    return files.select("path", F.element_at(F.split("path", "/"), -1).alias("file"))
+
+
 class CurrentLake:
     """All tables of the lake under ``root`` as of one reading of its commit record and change log."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root
         self.paths = latest_paths(spark, root)
-        log = read_if_there(spark, change_log_path(root), INVOICE_CHANGES)
-        self.log = spark.createDataFrame([], INVOICE_CHANGES) if log is None else log.distinct()
-        self.unchanged = log is None or log.isEmpty()
+        self.files = log_files(spark, root)
+        self._overwritten: list[tuple[str, DataFrame, list[str]]] = []
+        self._folds: dict[str, DataFrame] = {}
+        self._sides: dict[tuple[str, ...], tuple[DataFrame, DataFrame]] = {}
+        each = F.explode(F.array(*map(F.lit, CHANGING))).alias("table_name")
+        missing = self.files.select("path", "file", each)
+        for name in CHANGING:
+            if self._has(name, APPLIED):
+                held = spark.read.schema("file string").parquet(self.paths[name + APPLIED])
+                held = held.select("file", F.lit(name).alias("table_name"))
+                missing = missing.join(held, ["file", "table_name"], "left_anti")
+        self._pending: dict[str, list[str]] = {name: [] for name in CHANGING}
+        for row in missing.select("table_name", "path").collect():
+            self._pending[row["table_name"]].append(row["path"])
+
+    def published_with(self, name: str, other: str) -> bool:
+        """Whether the latest versions of both tables come from one run."""
+        folders = [self.paths.get(n, "").rpartition("/")[0] for n in (name, other)]
+        return folders[0] == folders[1] != ""
+
+    def _has(self, name: str, suffix: str) -> bool:
+        """Whether ``name + suffix`` describes the latest version of table ``name``.
+
+        Tables loaded anew come without, so what lies beside their earlier versions does not count for them.
+        """
+        return self.published_with(name, name + suffix)
 
     def published(self, name: str) -> DataFrame:
         """Table ``name`` as it was last published, without later changes."""
         if name not in self.paths:
             raise FileNotFoundError(f"no published {name} under {self.root}")
-        schema = TABLE_SCHEMAS.get(name)
-        if schema is None:
-            return self.spark.read.parquet(self.paths[name])
-        return self.spark.read.schema(schema).parquet(self.paths[name]).select(*schema.fieldNames())
+        return PublishedTables(self.spark, self.paths).table(name)
 
     def pending(self, name: str) -> DataFrame:
-        """Logged changes to fold into the published table ``name``.
-
-        Where a change arrives after a later one of the same invoice was applied, the later ones are
-        folded again, so the last in sequence order still wins.
-        """
-        if name + APPLIED not in self.paths:
-            return self.log
-        applied = self.spark.read.schema("change_seq bigint").parquet(self.paths[name + APPLIED])
-        outlet = F.col("kind") == OUTLET_PAYMENT
-        number = F.when(outlet, F.col("funder_invoice_no")).otherwise(F.col("invoice_no"))
-        log = self.log.withColumn("_key", F.struct(outlet, number))
-        new = log.join(applied, "change_seq", "left_anti")
-        first = new.groupBy("_key").agg(F.min("change_seq").alias("_first"))
-        return log.join(first, "_key").where(F.col("change_seq") >= F.col("_first")).drop("_key", "_first")
+        """Logged changes that the published table ``name`` does not hold yet, each once."""
+        if not self._pending[name]:
+            return self.spark.createDataFrame([], INVOICE_CHANGES)
+        return self.spark.read.schema(INVOICE_CHANGES).parquet(*self._pending[name]).distinct()
+
+    def sides(self, name: str) -> tuple[DataFrame, DataFrame]:
+        """What both line tables know of the invoices with pending changes, looked up once for all uses."""
+        files = tuple(sorted(self._pending[name]))
+        if files not in self._sides:
+            checkpoint_dir(self.spark)
+            named = self.pending(name).select("invoice_no")
+            requester = restrict_to_invoices(self.published("requester_lines"), named)
+            funder = restrict_to_invoices(self.published("funder_lines"), named, "requester_invoice_no")
+            self._sides[files] = (
+                requester_invoice_facts(requester).checkpoint(), invoice_keys(funder, "requester_invoice_no").checkpoint()
+            )
+        return self._sides[files]
 
     def table(self, name: str) -> DataFrame:
         """Table ``name`` with every logged change applied."""
-        if name == "invoice_changes" and not self.unchanged:
-            return self.log
-        if self.unchanged or name not in (*TABLE_KEYS, "notifications"):
+        if name == "invoice_changes":
+            log = read_if_there(self.spark, change_log_path(self.root), INVOICE_CHANGES)
+            return self.published(name) if log is None else log.distinct()
+        if not self._pending.get(name):
             return self.published(name)
-        requester, funder = self.published("requester_lines"), self.published("funder_lines")
         if name == "notifications":
-            return self._notifications(requester, funder)
-        folds = batch_folds(
-            self.pending(name), invoice_keys(requester, "invoice_no"), invoice_keys(funder, "requester_invoice_no")
-        )
-        return apply_fold(name, self.published(name), folds[name], unique=name + APPLIED in self.paths)
-
-    def _notifications(self, requester: DataFrame, funder: DataFrame) -> DataFrame:
+            return self._notifications()
+        return apply_fold(name, self.published(name), self._fold(name), unique=self._has(name, APPLIED))
+
+    def _fold(self, name: str) -> DataFrame:
+        """The pending writes to table ``name``, one row per invoice, without those that came too late."""
+        if name not in self._folds:
+            folded = batch_fold(name, self.pending(name), *self.sides(name))
+            if self._has(name, LAST_WRITES):
+                folded = only_newer(folded, TABLE_KEYS[name][1], self._last_writes(name))
+            self._folds[name] = folded
+        return self._folds[name]
+
+    def _last_writes(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(self.paths[name + LAST_WRITES])
+
+    def _notifications(self) -> DataFrame:
+        """Stored notifications and those that pending changes send.
+
+        A message names the percentage that stood before its change among the pending ones, or else the
+        one on the published lines.
+        """
         stored = self.published("notifications")
-        new = with_new_ids(derive_notifications(requester, funder, self.log), self.notification_id_base())
-        if "notifications" + APPLIED not in self.paths:
+        new = with_new_ids(
+            notifications_against(self.pending("notifications"), *self.sides("notifications")), self.notification_id_base()
+        )
+        if not self._has("notifications", APPLIED):
             return stored.distinct().unionByName(new)
         return stored.unionByName(new.join(stored.select("notification_id"), "notification_id", "left_anti"))
 
     def notification_id_base(self) -> int:
         """Largest notification id from before any change; new ids are counted from there."""
-        if NOTIFICATION_ID_BASE in self.paths:
+        if self.published_with("notifications", NOTIFICATION_ID_BASE):
             return self.spark.read.parquet(self.paths[NOTIFICATION_ID_BASE]).first()[0]
         return self.published("notifications").agg(F.max("notification_id")).first()[0] or 0
 
     def rejected_changes(self) -> DataFrame:
-        return change_rejections(self.published("requester_lines"), self.published("funder_lines"), self.log)
+        """Changes rejected so far: those published with the requester lines, and pending ones."""
+        new = rejections_against(self.pending("requester_lines"), *self.sides("requester_lines"))
+        if not self.published_with("requester_lines", "rejected_changes"):
+            return new
+        stored = self.spark.read.parquet(self.paths["rejected_changes"])
+        return stored.unionByName(new.join(stored.select("change_seq"), "change_seq", "left_anti"))
+
+    def overwrite(self, name: str, invoices: DataFrame, columns: list[str]) -> None:
+        """Note that the next publishing sets ``columns`` of table ``name`` for ``invoices`` (one column).
+
+        Changes that arrive late, with a lower sequence number than one already logged, leave them as set.
+        """
+        self._overwritten.append((name, invoices, columns))
+
+    def _new_last_writes(self, name: str) -> DataFrame:
+        """Last write of each invoice and column of table ``name``: stored, pending and noted ones."""
+        parts = [self._last_writes(name)] if self._has(name, LAST_WRITES) else []
+        if self._pending[name]:
+            folded = self._fold(name)
+            stamps = [c for c in folded.columns if c.startswith("_s_")]
+            parts.append(folded.select(F.col(TABLE_KEYS[name][1]).alias("invoice_no"), *stamps))
+        if not parts:
+            columns = "".join(f", _s_{c} bigint" for c in written_columns(name))
+            return self.spark.createDataFrame([], "invoice_no string" + columns)
+        writes = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+        stamps = [c for c in writes.columns if c.startswith("_s_")]
+        for table, invoices, columns in self._overwritten:
+            if table == name:
+                latest = writes.agg(F.max(F.greatest(*stamps))).first()[0]
+                set_now = {f"_s_{c}": F.lit(latest).cast("bigint") for c in columns}
+                noted = invoices.select(F.col(invoices.columns[0]).alias("invoice_no")).withColumns(set_now)
+                writes = writes.unionByName(noted, allowMissingColumns=True)
+        return writes.groupBy("invoice_no").agg(*[F.max(c).alias(c) for c in stamps])
 
     def publish(self, run_id: str, tables: dict[str, DataFrame]) -> dict[str, str]:
-        """Publish new versions of ``tables``, made from this lake's tables, with the changes they hold."""
-        outputs = dict(tables)
-        for name in {*tables} & {*BATCH_TABLES, "notifications"}:
-            outputs[name + APPLIED] = self.log.select("change_seq")
-        if "notifications" in tables:
+        """Publish new versions of ``tables``, made from this lake's tables.
+
+        While changes are pending, all tables that changes write are published with them, so they stay in step.
+        """
+        known = [name for name in CHANGING if name in self.paths]
+        outputs, also_as = dict(tables), {}
+        if any(self._pending[name] for name in known):
+            outputs = {name: self.table(name) for name in known} | outputs
+        rewritten = [name for name in known if name in outputs]
+        if rewritten:
+            outputs[APPLIED] = self.files.select("file")
+            also_as = {name + APPLIED: APPLIED for name in rewritten}
+            outputs |= {name + LAST_WRITES: self._new_last_writes(name) for name in rewritten if name in TABLE_KEYS}
+        if "requester_lines" in rewritten and "funder_lines" in known:
+            outputs["rejected_changes"] = self.rejected_changes()
+        if "notifications" in rewritten:
             base = [(self.notification_id_base(),)]
             outputs[NOTIFICATION_ID_BASE] = self.spark.createDataFrame(base, "notification_id_base bigint")
-        paths = publish(self.spark, self.root, run_id, outputs, parallel_tables=4)
-        return {name: paths[name] for name in tables}
+        started_from = {name: self.paths.get(name) for name in {*known, *tables}}
+        return publish(self.spark, self.root, run_id, outputs, 4, started_from, also_as)
+
+
+def publish_current(
+    spark: SparkSession, root: str, run_id: str, compute: Callable[[CurrentLake], dict[str, DataFrame]]
+) -> dict[str, str]:
+    """Publish what ``compute`` makes of the current tables, computing again if another run came between."""
+
+    def run() -> dict[str, str]:
+        lake = CurrentLake(spark, root)
+        return lake.publish(run_id, compute(lake))
+
+    return until_published(run)
 
 
 def run_compaction(spark: SparkSession, root: str, run_id: str) -> dict[str, str]:
     """Publish the current tables and notifications, and the changes rejected so far, together."""
-    lake = CurrentLake(spark, root)
-    tables = {name: lake.table(name) for name in [*BATCH_TABLES, "notifications"]}
-    return lake.publish(run_id, tables | {"rejected_changes": lake.rejected_changes()})
+    return publish_current(spark, root, run_id, lambda lake: {name: lake.table(name) for name in CHANGING})
 
 
 def run_change_batch(spark: SparkSession, root: str, invoice_changes: DataFrame, run_id: str) -> dict[str, str]:

@@ -17,7 +17,7 @@ from invoflow.functions.text import trimmed
 from invoflow.functions.timing import accrual_days, simple_interest
 from invoflow.operators.latest import one_per_line
 from invoflow.plans.changes import LINE_TABLES, apply_inflow_to_lines, payment_line_writes
-from invoflow.plans.current import CurrentLake, log_changes
+from invoflow.plans.current import log_changes, publish_current
 from invoflow.schemas import MONEY
 from invoflow.sources.tables import read_table
 
@@ -65,11 +65,10 @@ def interest_accrual(requester_lines: DataFrame, funder_lines: DataFrame, as_of:
     )
 
 
-def invoice_interest(requester_lines: DataFrame, funder_lines: DataFrame, as_of: Column) -> DataFrame:
-    """Interest per invoice and side, taken from the paid line with the smallest id.
+def paid_advances(requester_lines: DataFrame, funder_lines: DataFrame) -> DataFrame:
+    """One row per invoice and side with a paid advance, taken from the paid line with the smallest id.
 
-    The advance is repeated on every line of an invoice, so it counts once. Closed invoices keep their
-    stored interest, open ones accrue until ``as_of``.
+    The advance is repeated on every line of an invoice, so it counts once.
     """
     sides = []
     for source, lines, number in (
@@ -77,14 +76,41 @@ def invoice_interest(requester_lines: DataFrame, funder_lines: DataFrame, as_of:
     ):
         line = F.min_by(F.struct(*[c for c in ACCRUAL_COLUMNS if c != "id"]), "id").alias("line")
         first = lines.where(F.col("adv_paid_date").isNotNull()).groupBy(trimmed(number).alias("invoice_no")).agg(line)
-        accrued = accrue_interest(first.select("invoice_no", "line.*"), as_of)
-        sides.append(accrued.select(
-            F.lit(source).alias("source"), "invoice_no", F.coalesce("advance_amount", F.lit(0)).cast(MONEY).alias("advance_amount"),
-            F.col("closing_date").isNotNull().alias("closed"), "interest_days", "interest_amt",
-        ))
+        sides.append(first.select(F.lit(source).alias("source"), "invoice_no", "line.*"))
     return sides[0].unionByName(sides[1])
 
 
+def invoice_interest(requester_lines: DataFrame, funder_lines: DataFrame, as_of: Column) -> DataFrame:
+    """Interest per invoice and side: closed advances keep their stored interest, open ones accrue until ``as_of``."""
+    accrued = accrue_interest(paid_advances(requester_lines, funder_lines), as_of)
+    return accrued.select(
+        "source", "invoice_no", F.coalesce("advance_amount", F.lit(0)).cast(MONEY).alias("advance_amount"),
+        F.col("closing_date").isNotNull().alias("closed"), "interest_days", "interest_amt",
+    )
+
+
+def interest_by_month(requester_lines: DataFrame, funder_lines: DataFrame, as_of: Column) -> DataFrame:
+    """Interest of every advance split by the calendar months in which it arose.
+
+    An advance bears interest on each day after the day it was paid, up to the day it was closed or
+    ``as_of``. The months of an open advance add up to its ``invoice_interest``; stored interest is not used.
+    """
+    first_day = F.date_add(F.to_date("adv_paid_date"), 1)
+    last_day = F.to_date(F.coalesce(F.col("closing_date"), as_of))
+    advances = paid_advances(requester_lines, funder_lines).withColumns({"first_day": first_day, "last_day": last_day})
+    months = F.sequence(F.trunc("first_day", "month"), F.trunc("last_day", "month"), F.expr("INTERVAL 1 MONTH"))
+    split = advances.where("first_day <= last_day").withColumn("month", F.explode(months))
+    days = F.datediff(F.least("last_day", F.last_day("month")), F.greatest("first_day", "month")) + 1
+    return split.select(
+        "source", "invoice_no", "month", days.alias("interest_days"), simple_interest("advance_amount", days).alias("interest_amt")
+    )
+
+
+def interest_by_month_job(spark: SparkSession, base_dir: str, as_of: str | dt.datetime | None = None) -> DataFrame:
+    lines = [read_table(spark, base_dir, name) for name in LINE_TABLES]
+    return interest_by_month(*lines, as_of_literal(as_of if as_of is not None else latest_change_time(spark, base_dir)))
+
+
 def invoice_interest_job(spark: SparkSession, base_dir: str, as_of: str | dt.datetime | None = None) -> DataFrame:
     lines = [read_table(spark, base_dir, name) for name in LINE_TABLES]
     return invoice_interest(*lines, as_of_literal(as_of if as_of is not None else latest_change_time(spark, base_dir)))
@@ -208,9 +234,11 @@ def run_interest_accrual(spark: SparkSession, lake_root: str, as_of: str | dt.da
 
     Every run computes anew, so payments since an earlier run at the same time are included.
     """
-    lake, when = CurrentLake(spark, lake_root), as_of_literal(as_of)
+    when = as_of_literal(as_of)
     run_id = "interest-" + str(as_of).replace(" ", "T").replace(":", "")
-    return lake.publish(run_id, {name: accrue_interest(lake.table(name), when) for name in LINE_TABLES})
+    return publish_current(
+        spark, lake_root, run_id, lambda lake: {name: accrue_interest(lake.table(name), when) for name in LINE_TABLES}
+    )
 
 
 def days_sql(paid: str, as_of: str) -> str:
@@ -265,3 +293,23 @@ INVOICE_INTEREST_SQL = (
     _invoice_interest_sql("requester_lines", "requester", "invoice_no") + "\nUNION ALL"
     + _invoice_interest_sql("funder_lines", "funder", "requester_invoice_no")
 )
+
+INTEREST_BY_MONTH_SQL = """
+WITH paid AS (
+  SELECT 'requester' AS source, trim(invoice_no, ' ') AS invoice_no, id, advance_amount, adv_paid_date, closing_date
+  FROM requester_lines WHERE adv_paid_date IS NOT NULL
+  UNION ALL
+  SELECT 'funder', trim(requester_invoice_no, ' '), id, advance_amount, adv_paid_date, closing_date
+  FROM funder_lines WHERE adv_paid_date IS NOT NULL
+),
+advances AS (
+  SELECT *, CAST(coalesce(closing_date, (SELECT max(received_at) FROM invoice_changes)) AS DATE) AS ended
+  FROM paid QUALIFY row_number() OVER (PARTITION BY source, invoice_no ORDER BY id) = 1
+),
+days AS (
+  SELECT *, unnest(generate_series(CAST(adv_paid_date AS DATE) + 1, ended, INTERVAL 1 DAY)) AS day FROM advances
+)
+SELECT source, invoice_no, CAST(date_trunc('month', day) AS DATE) AS month, CAST(count(*) AS INTEGER) AS interest_days,
+       CAST(coalesce(any_value(advance_amount), 0) AS DOUBLE) * 24.0 / 36500.0 * count(*) AS interest_amt
+FROM days GROUP BY ALL
+"""

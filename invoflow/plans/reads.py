@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from invoflow.functions.text import trimmed
 from invoflow.operators.changes import apply_folded, fold_writes, replace
 from invoflow.operators.latest import distinct_lines
-from invoflow.plans.current import CurrentLake
+from invoflow.plans.current import CurrentLake, publish_current
 from invoflow.sources.tables import read_table
 
 NOTIFICATION_TARGETS = {"requester_notification": "requester", "funder_notification": "funder"}
@@ -110,12 +110,15 @@ FROM (SELECT DISTINCT ON (id) * FROM funder_lines) l LEFT JOIN lf ON trim(l.fund
 
 def run_read_marks(spark: SparkSession, lake_root: str, read_marks: DataFrame, run_id: str) -> dict[str, str]:
     """Apply read marks to notifications and to both line tables; publish them with the rejected marks."""
-    lake = CurrentLake(spark, lake_root)
-    notes, rejected_notes = mark_notifications_read(lake.table("notifications"), read_marks)
-    rl, fl, rejected_lines = mark_invoices_read(
-        lake.table("requester_lines"), lake.table("funder_lines"), read_marks
-    )
-    return lake.publish(run_id, {
-        "notifications": notes, "requester_lines": rl, "funder_lines": fl,
-        "rejected_marks": rejected_notes.unionByName(rejected_lines),
-    })
+
+    def marked(lake: CurrentLake) -> dict[str, DataFrame]:
+        notes, rejected_notes = mark_notifications_read(lake.table("notifications"), read_marks)
+        rl, fl, rejected_lines = mark_invoices_read(
+            lake.table("requester_lines"), lake.table("funder_lines"), read_marks
+        )
+        return {
+            "notifications": notes, "requester_lines": rl, "funder_lines": fl,
+            "rejected_marks": rejected_notes.unionByName(rejected_lines),
+        }
+
+    return publish_current(spark, lake_root, run_id, marked)

@@ -20,7 +20,7 @@ from invoflow.schemas import (
     REQUEST_CODE,
     REQUEST_LABEL,
 )
-from invoflow.plans.current import CurrentLake
+from invoflow.plans.current import CurrentLake, publish_current
 from invoflow.sources.tables import read_table
 
 INVOICE_GROUP_COLUMNS = [
@@ -203,10 +203,17 @@ FROM lines l LEFT JOIN (SELECT funder_invoice_no FROM rollup WHERE request_id =
 def run_ineligible_marking(spark: SparkSession, lake_root: str, run_id: str) -> dict[str, str]:
     """Mark not-eligible invoices on both published line tables and publish both (all columns).
 
-    Marking is idempotent: a marked invoice stays not eligible, so a rerun changes nothing.
+    Marking is idempotent: a marked invoice stays not eligible, so a rerun changes nothing. Changes that
+    arrive late leave the marks alone; later changes replace them.
     """
-    lake = CurrentLake(spark, lake_root)
-    return lake.publish(run_id, {
-        "requester_lines": ineligible_marking(lake.table("requester_lines")),
-        "funder_lines": funder_ineligible_marking(lake.table("funder_lines")),
-    })
+
+    def marked(lake: CurrentLake) -> dict[str, DataFrame]:
+        lines = lake.table("requester_lines")
+        small = invoice_rollup(lines).where(F.col("request_id") == NOT_ELIGIBLE_CODE).select("invoice_no")
+        lake.overwrite("requester_lines", small, ["request_id", "request_label"])
+        return {
+            "requester_lines": ineligible_marking(lines),
+            "funder_lines": funder_ineligible_marking(lake.table("funder_lines")),
+        }
+
+    return publish_current(spark, lake_root, run_id, marked)

@@ -28,6 +28,7 @@ ELIGIBILITY_THRESHOLD = 10000
 # Request codes and labels written by the eligibility check.
 REQUEST_CODE = 0
 REQUEST_LABEL = "Request"
+REQUESTED_CODE = 1
 NOT_ELIGIBLE_CODE = 6
 NOT_ELIGIBLE_LABEL = "Not Eligible"
 CLOSED_CODE = 9

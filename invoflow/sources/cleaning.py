@@ -128,7 +128,7 @@ def run_cleaning_loads(spark: SparkSession, raw_dir: str, lake_root: str, run_id
     }
     counted = list(outputs)
     # Newly loaded tables hold none of the logged changes yet.
-    none = spark.createDataFrame([], "change_seq bigint")
+    none = spark.createDataFrame([], "file string")
     for name in ("requester_lines", "funder_lines", "outlet_bill_lines", "inflow_transactions", "outlet_transactions", "notifications"):
         outputs[name + APPLIED] = none
     outputs[NOTIFICATION_ID_BASE] = outputs["notifications"].agg(

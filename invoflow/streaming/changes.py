@@ -8,18 +8,16 @@ count by their ``change_seq`` (``plans/current.py``).
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from invoflow.plans.changes import BATCH_TABLES, change_batch_apply
-from invoflow.plans.current import in_one_shape, log_changes, run_compaction
+from invoflow.plans.changes import BATCH_TABLES
+from invoflow.plans.current import in_one_shape, log_changes, run_change_batch, run_compaction
+from invoflow.plans.day_end import new_lake
 from invoflow.schemas import INVOICE_CHANGES
-from invoflow.session import checkpoint_dir
-from invoflow.sources.lake import read_published, register
-from invoflow.sources.tables import read_table, table_path, table_stream_path
+from invoflow.sources.lake import PublishedTables, read_published
+from invoflow.sources.tables import read_table, table_stream_path
 
 
 def start_change_stream(
@@ -47,8 +45,7 @@ def start_change_stream(
 def streamed_lake(spark: SparkSession, base_dir: str) -> str:
     """A new lake in the shared checkpoint folder: the tables under ``base_dir``, registered without
     copying, with the change table streamed in and all tables published with it applied."""
-    root = f"{checkpoint_dir(spark).rstrip('/')}/invoflow-change-stream-{uuid.uuid4().hex}"
-    register(spark, root, "snapshot", {name: table_path(base_dir, name) for name in [*BATCH_TABLES, "notifications"]})
+    root = new_lake(spark, base_dir)
     start_change_stream(spark, table_stream_path(base_dir, "invoice_changes"), root, f"{root}/_checkpoint").awaitTermination()
     run_compaction(spark, root, "changes")
     return root
@@ -76,6 +73,10 @@ def table_counts(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def change_batch_apply_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The five tables after applying the whole change table as one batch, in one shape."""
-    tables = {name: read_table(spark, base_dir, name) for name in BATCH_TABLES}
-    return in_one_shape(change_batch_apply(tables, read_table(spark, base_dir, "invoice_changes")))
+    """Apply the change table as one batch in a new lake; returns the five tables as published, in one shape.
+
+    Notifications and rejected changes are published in the same commit.
+    """
+    paths = run_change_batch(spark, new_lake(spark, base_dir), read_table(spark, base_dir, "invoice_changes"), "batch")
+    published = PublishedTables(spark, paths)
+    return in_one_shape({name: published.table(name) for name in BATCH_TABLES})

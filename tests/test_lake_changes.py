@@ -33,7 +33,7 @@ def load(spark, root, invoices):
     empty = ("outlet_bill_lines", "inflow_transactions", "outlet_transactions")
     tables = {"requester_lines": lines, "funder_lines": funder, "notifications": [{"notification_id": 5}]} | {n: [] for n in empty}
     outputs = {name: table(spark, name, rows) for name, rows in tables.items()}
-    none = spark.createDataFrame([], "change_seq bigint")
+    none = spark.createDataFrame([], "file string")
     base = spark.createDataFrame([(5,)], "notification_id_base bigint")
     lake.publish(spark, root, "load", outputs | {n + lake.APPLIED: none for n in tables} | {lake.NOTIFICATION_ID_BASE: base})
 
