@@ -256,18 +256,18 @@ def notifications_against(invoice_changes: DataFrame, requester_facts: DataFrame
     )
 
 
-def batch_writes() -> dict[str, list[Write]]:
-    """Writes of a mixed batch per target table, each restricted to its change kind."""
-    return {
-        "requester_lines": (
+def batch_writes(name: str) -> list[Write]:
+    """Writes of a mixed batch to table ``name``, each restricted to its change kind."""
+    if name == "requester_lines":
+        return (
             for_kind(TERMS, terms_writes()) + for_kind(STATUS, status_requester_writes())
             + for_kind(PAYMENT, payment_line_writes())
-        ),
-        "funder_lines": for_kind(STATUS, status_funder_writes()),
-        "inflow_transactions": for_kind(PAYMENT, transaction_writes()),
-        "outlet_transactions": for_kind(OUTLET_PAYMENT, transaction_writes()),
-        "outlet_bill_lines": for_kind(OUTLET_PAYMENT, outlet_bill_writes()),
-    }
+        )
+    if name == "funder_lines":
+        return for_kind(STATUS, status_funder_writes())
+    if name == "inflow_transactions":
+        return for_kind(PAYMENT, transaction_writes())
+    return for_kind(OUTLET_PAYMENT, transaction_writes() if name == "outlet_transactions" else outlet_bill_writes())
 
 
 def _status_gate(changes: DataFrame, other_side_keys: DataFrame) -> DataFrame:
@@ -292,7 +292,7 @@ BATCH_TABLES = list(TABLE_KEYS)
 
 def written_columns(name: str) -> list[str]:
     """Columns of table ``name`` that a mixed batch may write."""
-    return _columns(batch_writes()[name])
+    return _columns(batch_writes(name))
 
 
 def batch_fold(
@@ -306,7 +306,7 @@ def batch_fold(
     changes = prepared_changes(invoice_changes, [TERMS, STATUS, PAYMENT, OUTLET_PAYMENT])
     if name in LINE_TABLES:
         changes = _status_gate(changes, funder_keys if name == "requester_lines" else requester_keys)
-    return fold_writes(changes, TABLE_KEYS[name][1], batch_writes()[name])
+    return fold_writes(changes, TABLE_KEYS[name][1], batch_writes(name))
 
 
 def apply_fold(name: str, table: DataFrame, folded: DataFrame, unique: bool = False) -> DataFrame:

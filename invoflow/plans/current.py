@@ -215,7 +215,7 @@ class CurrentLake:
         known = [name for name in CHANGING if name in self.paths]
         outputs, also_as = dict(tables), {}
         if any(self._pending[name] for name in known):
-            outputs = {name: self.table(name) for name in known} | outputs
+            outputs |= {name: self.table(name) for name in known if name not in outputs}
         rewritten = [name for name in known if name in outputs]
         if rewritten:
             outputs[APPLIED] = self.files.select("file")

@@ -82,7 +82,7 @@ def queue_changes(old_lines: DataFrame, new_lines: DataFrame) -> DataFrame:
 
 def with_queue_changes(queues: DataFrame, changes: DataFrame) -> DataFrame:
     """Stored queues with the changed rows taken out or replaced; all other rows pass as they are."""
-    kept = queues.join(changes.select(*QUEUE_KEY), QUEUE_KEY, "left_anti")
+    kept = queues.join(changes.select(*QUEUE_KEY), QUEUE_KEY, "left_anti").select(*queues.columns)
     return kept.unionByName(changes.where("action <> 'removed'").drop("action"))
 
 

@@ -9,7 +9,8 @@ from pyspark.sql import SparkSession
 # Settings every job relies on: ANSI arithmetic, UTC clock, adaptive execution with skew handling
 # (shuffle partitions are coalesced towards the advisory size, so a generous
 # spark.sql.shuffle.partitions is safe on large inputs), and streaming state kept in RocksDB so
-# large de-duplication state stays off the JVM heap.
+# large de-duplication state stays off the JVM heap. Spark would record the Python call site of every
+# column expression, which takes longer than planning the wide change jobs.
 JOB_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
@@ -21,6 +22,7 @@ JOB_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.parquet.filterPushdown": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

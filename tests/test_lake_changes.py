@@ -8,9 +8,9 @@ import pytest
 from rows import money, table, ts
 
 from invoflow.cli import main
-from invoflow.plans import current, finance
+from invoflow.plans import current, day_end, finance, rollup
 from invoflow.plans.current import CurrentLake
-from invoflow.sources import lake
+from invoflow.sources import cleaning, lake
 from invoflow.sources.tables import jdbc_options
 
 
@@ -127,6 +127,75 @@ def test_rewriting_unique_tables_shuffles_no_whole_lines(spark, root):
         assert "Aggregate" not in line or "party_address" not in line
 
 
+def test_marks_survive_late_changes_and_yield_to_new_ones(spark, root):
+    current.run_change_batch(spark, root, table(spark, "invoice_changes", [change(5, request_id=2)]), "batch")
+    rollup.run_ineligible_marking(spark, root, "mark")
+    assert codes(spark, root) == {"A": 6}
+    current.log_changes(root, table(spark, "invoice_changes", [change(3), change(4, "payment", request_id=9)]))
+    assert codes(spark, root) == {"A": 6}
+    current.run_compaction(spark, root, "compact")
+    assert codes(spark, root) == {"A": 6}
+    current.log_changes(root, table(spark, "invoice_changes", [change(7, request_id=1)]))
+    assert codes(spark, root) == {"A": 1}
+
+
+def test_changes_count_after_a_new_snapshot(spark, root, scratch):
+    current.run_change_batch(spark, root, table(spark, "invoice_changes", [change(1, request_id=3)]), "batch")
+    source = os.path.join(scratch, "source")
+    for name in cleaning.SNAPSHOT_TABLES:
+        rows = {"requester_lines": [{"id": 0, "invoice_no": "A", "request_id": 1}],
+                "funder_lines": [{"id": 0, "requester_invoice_no": "A"}]}.get(name, [])
+        table(spark, name, rows).write.parquet(f"{source}/{name}.parquet")
+    cleaning.run_source_snapshot(spark, root, "snapshot", source_dir=source)
+    assert codes(spark, root) == {"A": 3}
+    current.run_compaction(spark, root, "compact")
+    assert codes(spark, root) == {"A": 3}
+
+
+def test_a_run_computes_again_when_another_publishes_first(spark, root):
+    paid = [change(1, "payment", transaction_date=ts("2024-05-02 00:00:00"))]
+    current.run_change_batch(spark, root, table(spark, "invoice_changes", paid), "batch")
+    started = []
+
+    def compute(lake_now):
+        lines = lake_now.table("requester_lines")
+        if not started:
+            started.append(finance.run_interest_accrual(spark, root, "2024-06-01 00:00:00"))
+        return {"requester_lines": lines}
+
+    current.publish_current(spark, root, "slow", compute)
+    assert lake.read_published(spark, root, "requester_lines").first()["interest_days"] == 30
+
+
+def test_published_changes_are_not_read_again(spark, root):
+    current.run_change_batch(spark, root, table(spark, "invoice_changes", [change(1, request_id=3)]), "batch")
+    assert CurrentLake(spark, root).pending("requester_lines").count() == 0
+    current.log_changes(root, table(spark, "invoice_changes", [change(2, request_id=4)]))
+    assert [r["change_seq"] for r in CurrentLake(spark, root).pending("requester_lines").collect()] == [2]
+
+
+def test_a_day_end_report_stays_with_its_version(spark, root):
+    changes = [change(1, "payment", request_id=2, transaction_date=ts("2024-05-02 00:00:00"))]
+    paths = day_end.run_day_end(spark, root, "2024-06-01 00:00:00", "day-1", table(spark, "invoice_changes", changes))
+    report = day_end.day_end_work_queues(spark, paths)
+    assert [(r["request_id"], r["interest_days"]) for r in report.collect()] == [(2, 30)]
+    day_end.run_day_end(spark, root, "2024-06-02 00:00:00", "day-2", table(spark, "invoice_changes", [change(2, request_id=3)]))
+    assert [(r["request_id"], r["interest_days"]) for r in report.collect()] == [(2, 30)]
+    assert {"requester_lines", "funder_lines", "notifications", "rejected_changes"} <= set(paths)
+
+
+def test_refreshed_queues_equal_new_ones(spark, root):
+    load(spark, root, ["A", "B", "C"])
+    for i, rows in enumerate([[change(1, request_id=2)], [change(2, request_id=3), change(3, invoice_no="B")], []]):
+        current.log_changes(root, table(spark, "invoice_changes", rows))
+        day_end.run_queue_refresh(spark, root, f"refresh-{i}")
+        stored = lake.read_published(spark, root, day_end.QUEUE_TABLE)
+        anew = day_end.requester_work_queues(lake.read_published(spark, root, "requester_lines"))
+        assert sorted(map(str, stored.collect())) == sorted(map(str, anew.collect()))
+    changed = lake.read_published(spark, root, day_end.QUEUE_CHANGES)
+    assert changed.count() == 0 and stored.count() == 2
+
+
 def test_database_tables_are_read_in_slices():
     options = jdbc_options("jdbc:x", "requester_lines", {"user": "u"}, (1, 900), 8)
     assert options["partitionColumn"] == "id" and options["numPartitions"] == "8"

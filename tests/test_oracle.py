@@ -6,8 +6,8 @@ import pytest
 
 from conftest import assert_same_rows, data_root, duck, spark_rows
 from invoflow.plans import (
-    accounts, changes, current, dashboards, documents, exposure, finance, lookups, notifications, queues, reads,
-    registers, rollup, search,
+    accounts, changes, current, dashboards, day_end, documents, exposure, finance, history, lookups, notifications,
+    payments, queues, reads, registers, rollup, search,
 )
 from invoflow.sources import cleaning
 
@@ -76,6 +76,13 @@ CASES = [
     ("load_notifications", cleaning.load_notifications_job, cleaning.LOAD_NOTIFICATIONS_SQL),
     ("party_exposure", exposure.party_exposure_job, exposure.PARTY_EXPOSURE_SQL),
     ("advance_aging", exposure.advance_aging_job, exposure.ADVANCE_AGING_SQL),
+    ("day_end_work_queues", day_end.day_end_work_queues_job, day_end.DAY_END_WORK_QUEUES_SQL),
+    ("work_queue_changes", day_end.work_queue_changes_job, day_end.WORK_QUEUE_CHANGES_SQL),
+    ("invoice_status_history", history.invoice_status_history_job, history.INVOICE_STATUS_HISTORY_SQL),
+    ("request_turnaround", history.request_turnaround_job, history.REQUEST_TURNAROUND_SQL),
+    ("interest_by_month", finance.interest_by_month_job, finance.INTEREST_BY_MONTH_SQL),
+    ("advance_payment_reconciliation", payments.advance_payment_reconciliation_job,
+     payments.ADVANCE_PAYMENT_RECONCILIATION_SQL),
 ]
 
 
