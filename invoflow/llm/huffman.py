@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from invoflow.llm.texts import (
     read_corpus_table, shared_folder, starts_of, stored, text_slices, tokenizer_file,
 )
-from invoflow.llm.token_ids import TextEncoder, load_tokenizer
+from invoflow.llm.token_ids import load_tokenizer, text_encoder
 
 MAX_LENGTH = 18
 STRIDE = 256
@@ -135,35 +135,35 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, end_id: int, folder:
     tokenizer = load_tokenizer(tokenizer_path)
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(tokenizer)
+        encoder = text_encoder(tokenizer)
+        total = np.zeros(1, dtype=np.int64)
         for batch in text_slices(batches):
             ids, starts = encoder.encode(batch.column(1))
             kind = "<u2" if ids.max(initial=end_id) < 1 << 16 else "<u4"
             ids = np.insert(ids.astype(kind), starts[1:], end_id)
+            found = np.bincount(ids, minlength=len(total))
+            found[: len(total)] += total
+            total = found
             raw, starts = ids.tobytes(), (starts + np.arange(len(starts))) * ids.itemsize
             yield pa.record_batch({
                 "doc_id": batch.column(0),
                 "width": pa.array(np.full(len(batch), ids.itemsize, dtype=np.int32)),
                 "ids": pa.array([raw[a:b] for a, b in zip(starts[:-1], starts[1:])], pa.binary()),
+                "counts": pa.nulls(len(batch), pa.list_(pa.int64())),
             })
+        # The last row of a task says how often it met each id.
+        yield pa.record_batch({
+            "doc_id": pa.nulls(1, pa.int64()), "width": pa.nulls(1, pa.int32()), "ids": pa.nulls(1, pa.binary()),
+            "counts": pa.array([total.tolist()], pa.list_(pa.int64())),
+        })
 
     source = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    tokens = stored(source.mapInArrow(tokenize, "doc_id long, width int, ids binary"))
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1, dtype=np.int64)
-        for batch in batches:
-            for width, ids in zip(batch.column(0).to_pylist(), batch.column(1)):
-                found = np.bincount(np.frombuffer(ids.as_buffer(), dtype=f"<u{width}"))
-                if len(found) > len(total):
-                    total = np.pad(total, (0, len(found) - len(total)))
-                total[: len(found)] += found
-        used = np.flatnonzero(total)
-        yield pa.record_batch({"id": pa.array(used, pa.int64()), "n": pa.array(total[used], pa.int64())})
+    written = stored(source.mapInArrow(tokenize, "doc_id long, width int, ids binary, counts array<long>"))
+    tokens = written.where("width IS NOT NULL").select("doc_id", "width", "ids")
 
     # One row per used id: bounded by the vocabulary, whatever the size of the corpus.
     counted = (
-        tokens.select("width", "ids").mapInArrow(count, "id long, n long")
+        written.select(F.posexplode("counts").alias("id", "n")).where("n > 0")
         .groupBy("id").agg(F.sum("n").alias("n")).toPandas()
     )
     counts = np.zeros(int(counted["id"].max()) + 1 if len(counted) else 1, dtype=np.int64)

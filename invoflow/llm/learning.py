@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from invoflow.llm.texts import starts_of, text_slices
+from invoflow.llm.texts import run_sums, starts_of, text_slices
 
 
 def remainder(column: str, divisor: int) -> Column:
@@ -54,6 +54,26 @@ class Words:
         self.starts = split.offsets.to_numpy().astype(np.int64) - split.offsets[0].as_py()
 
 
+# Words whose n-grams are worked on at once: what bounds the arrays in between.
+WORD_BLOCK = 20_000
+
+
+def all_hashed_ngrams(words: list[str], shortest: int, longest: int, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """``hashed_ngrams`` of many words, block by block."""
+    parts = [hashed_ngrams(words[at : at + WORD_BLOCK], shortest, longest, buckets) for at in range(0, len(words), WORD_BLOCK)]
+    return np.concatenate([g for g, _ in parts]), starts_of(np.concatenate([s[1:] - s[:-1] for _, s in parts]))
+
+
+def averages(values: np.ndarray, grams: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Average of the ``values`` of each word's n-grams, block by block; 0 for a word without any."""
+    out = np.zeros(len(starts) - 1)
+    for at in range(0, len(out), WORD_BLOCK):
+        bounds = starts[at : at + WORD_BLOCK + 1]
+        sums = run_sums(values[grams[bounds[0] : bounds[-1]]].astype(np.float64), bounds - bounds[0])
+        out[at : at + WORD_BLOCK] = sums / np.maximum(1, bounds[1:] - bounds[:-1])
+    return out
+
+
 def hashed_ngrams(words: list[str], shortest: int, longest: int, buckets: int) -> tuple[np.ndarray, np.ndarray]:
     """Bucket of every character n-gram of ``<word>`` for all words, and the start of each word's."""
     joined = "".join(f"<{w}>" for w in words)

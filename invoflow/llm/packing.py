@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from invoflow.llm.texts import read_corpus_table, starts_of, stored, text_slices, tokenizer_file
-from invoflow.llm.token_ids import TextEncoder, load_tokenizer
+from invoflow.llm.token_ids import load_tokenizer, text_encoder
 
 CAPACITY = 4096
 # Pieces above a part of a sequence are large: they are grouped and composed, not just fitted. Which
@@ -169,7 +169,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, capacity:
     tokenizer = load_tokenizer(tokenizer_path)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, task = TextEncoder(tokenizer), TaskContext.get().partitionId()
+        encoder, task = text_encoder(tokenizer), TaskContext.get().partitionId()
         seen = np.zeros(capacity + 1, dtype=np.int64)
         for batch in text_slices(batches):
             ids, starts = encoder.encode(batch.column(1))

@@ -6,6 +6,8 @@ distinct piece is encoded once by the ``tokenizers`` library, and the ids are pu
 
 from __future__ import annotations
 
+import functools
+import itertools
 import json
 import os
 import re
@@ -38,6 +40,22 @@ class SpelledLetters(dict):
         return self[code]
 
 
+class LetterEnds(dict):
+    """Character to whether it still ends in a letter once the tokenizer has normalised it.
+
+    Some letters become a letter and a mark, which the tokenizer joins to punctuation behind it.
+    """
+
+    def __init__(self, tokenizer):
+        super().__init__()
+        self.tokenizer = tokenizer
+
+    def __missing__(self, char: str) -> bool:
+        text = self.tokenizer.normalizer.normalize_str(char) if self.tokenizer.normalizer else char
+        self[char] = char.isalpha() and text[-1:].isalpha()
+        return self[char]
+
+
 class TextEncoder:
     """Encodes Arrow text arrays into token ids exactly as ``Tokenizer.encode`` does per text.
 
@@ -46,7 +64,7 @@ class TextEncoder:
     strings of special tokens are encoded whole.
     """
 
-    def __init__(self, tokenizer_json: str, remembered: int = 400_000):
+    def __init__(self, tokenizer_json: str, remembered: int = 250_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -56,8 +74,11 @@ class TextEncoder:
         special = [t["content"] for t in json.loads(tokenizer_json)["added_tokens"]]
         self.whole = "|".join([UNEVEN_BLANKS, *map(re.escape, special)])
         self.spelled = SpelledLetters(self.tokenizer)
+        self.letter_ends = LetterEnds(self.tokenizer)
+        # Ids of the pieces met lately, and of those met before them: words in use stay, others go.
         self.remembered = remembered
-        self.known: dict[str, bytes] = {}
+        self.recent: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row (unsigned 32-bit) and the start of each text's ids."""
@@ -66,11 +87,12 @@ class TextEncoder:
         words = pieces.flatten().dictionary_encode()
         codes = words.indices.to_numpy(zero_copy_only=False).astype(np.int64)
         bounds = pieces.offsets.to_numpy().astype(np.int64) - pieces.offsets[0].as_py()
-        distinct = [" " + w for w in words.dictionary.to_pylist()]
-        # The first piece of a text has no blank before it; a text to encode whole is one piece.
+        distinct = words.dictionary.to_pylist()
+        # The first piece of a text has no blank before it, which a blank behind it says; other pieces hold
+        # none. A text to encode whole is one first piece.
         first = pa.array(pc.if_else(whole, texts, pc.list_element(pieces, 0))).dictionary_encode()
         codes[bounds[:-1]] = len(distinct) + first.indices.to_numpy(zero_copy_only=False)
-        distinct += first.dictionary.to_pylist()
+        distinct += [p + " " for p in first.dictionary.to_pylist()]
         encoded = self._encode_distinct(distinct)
         values = np.frombuffer(b"".join(encoded), dtype="<u4")
         starts = starts_of(np.fromiter(map(len, encoded), dtype=np.int64, count=len(encoded)) // 4)
@@ -79,33 +101,50 @@ class TextEncoder:
         ids = values[np.repeat(starts[:-1][codes] - ends[:-1], lengths) + np.arange(ends[-1])]
         return ids, ends[bounds]
 
-    def _encode_distinct(self, pieces: list[str]) -> list[bytes]:
-        known = self.known
-        if len(known) > self.remembered:
-            known.clear()
-        # Punctuation behind a letter starts a new word for the tokenizer, so "word," costs no
-        # more than "word" and ",".
-        stems = [p.rstrip(MARKS) for p in pieces]
-        stems = [s if s[-1:].isalpha() else p for s, p in zip(stems, pieces)]
-        tails = [p[len(s) :] for s, p in zip(stems, pieces)]
-        new = list({p for p in stems if p not in known} | {p for p in tails if p not in known})
-        others = []
-        for piece in new:
-            if PLAIN_WORD.fullmatch(piece):
-                tokens = self.tokenizer.model.tokenize(piece.translate(self.spelled))
-                known[piece] = array("I", [t.id for t in tokens]).tobytes()
-            else:
-                others.append(piece)
-        for i in range(0, len(others), 4096):
-            part = others[i : i + 4096]
-            for piece, encoding in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                known[piece] = array("I", encoding.ids).tobytes()
-        out = [known[s] + known[t] for s, t in zip(stems, tails)]
-        for piece in new:
-            if len(piece) > 64:
-                del known[piece]
+    def _encode_distinct(self, keys: list[str]) -> list[bytes]:
+        recent, older = self.recent.get, self.older.get
+        out = [recent(k) or older(k) for k in keys]
+        new = [i for i, ids in enumerate(out) if ids is None]
+        for i, ids in zip(new, self._encode_new([keys[i][:-1] if keys[i][-1:] == " " else " " + keys[i] for i in new])):
+            out[i] = ids
+        self.recent.update((k, ids) for k, ids in zip(keys, out) if len(k) <= 64)
+        if len(self.recent) > self.remembered:
+            self.recent, self.older = {}, self.recent
         return out
 
+    def _encode_new(self, pieces: list[str]) -> list[bytes]:
+        tokenize, spelled, plain, ends = self.tokenizer.model.tokenize, self.spelled, PLAIN_WORD.fullmatch, self.letter_ends
+        recent, older = self.recent.get, self.older.get
+        others: dict[str, bytes] = {}
+        out: list[bytes | tuple[str, ...]] = []
+        for piece in pieces:
+            # Punctuation behind a letter starts a new word for the tokenizer, so "word," costs no
+            # more than "word" and ",".
+            stem = piece.rstrip(MARKS)
+            if not stem or not ends[stem[-1]]:
+                stem = piece
+            if plain(stem):
+                ids = stem[0] == " " and (recent(stem[1:]) or older(stem[1:]))
+                out.append(ids or array("I", [t.id for t in tokenize(stem.translate(spelled))]).tobytes())
+            else:
+                others[stem] = b""
+                out.append((stem,))
+            if len(stem) < len(piece):
+                tail = piece[len(stem) :]
+                others[tail] = b""
+                out[-1] = (out[-1], tail) if isinstance(out[-1], bytes) else (stem, tail)
+        for texts in itertools.batched(list(others), 4096):
+            for text, encoding in zip(texts, self.tokenizer.encode_batch_fast(list(texts), add_special_tokens=False)):
+                others[text] = array("I", encoding.ids).tobytes()
+        joined = lambda parts: b"".join(p if isinstance(p, bytes) else others[p] for p in parts)
+        return [ids if isinstance(ids, bytes) else joined(ids) for ids in out]
+
+
+@functools.lru_cache(maxsize=1)
+def text_encoder(tokenizer_json: str) -> TextEncoder:
+    """The encoder of a tokenizer file, kept for the later tasks of a Python worker."""
+    return TextEncoder(tokenizer_json)
+
 
 def load_tokenizer(path: str) -> str:
     """Contents of a tokenizer file, read once where the job is planned and sent to its tasks."""

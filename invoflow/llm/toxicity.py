@@ -14,8 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from invoflow.llm.learning import Words, hashed_ngrams, labelled_texts, remainder, scored
-from invoflow.llm.texts import read_corpus_table, run_sums, starts_of, take_runs
+from invoflow.llm.learning import Words, all_hashed_ngrams, averages, labelled_texts, remainder, scored
+from invoflow.llm.texts import read_corpus_table, starts_of, take_runs
 
 # Documents of each label that training takes at most.
 TRAINING_DOCUMENTS = 2000
@@ -38,8 +38,7 @@ class ToxicityModel:
     def score(self, texts: pa.Array) -> np.ndarray:
         """Probability from 0 to 1 that each text is toxic; that of an empty passage for empty texts."""
         words = Words(texts)
-        grams, starts = hashed_ngrams(words.distinct or [""], SHORTEST, LONGEST, BUCKETS)
-        per_word = run_sums(self.weights[grams].astype(np.float64), starts) / np.maximum(1, starts[1:] - starts[:-1])
+        per_word = averages(self.weights, *all_hashed_ngrams(words.distinct or [""], SHORTEST, LONGEST, BUCKETS))
         best, _ = best_passages(per_word[words.codes], words.starts)
         return 1 / (1 + np.exp(-np.clip(best / PASSAGE + self.bias, -30, 30)))
 
@@ -65,11 +64,24 @@ def best_passages(values: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, n
     return best, where
 
 
+def whole_document(codes: np.ndarray, grams: np.ndarray, gram_starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """N-grams of a document given by its word codes, each once, with their shares of the document's average.
+
+    Long documents repeat their n-grams, so this is far smaller than the n-grams in a row.
+    """
+    distinct, times = np.unique(codes, return_counts=True)
+    sizes = gram_starts[distinct + 1] - gram_starts[distinct]
+    at = np.repeat(gram_starts[distinct] - starts_of(sizes)[:-1], sizes) + np.arange(sizes.sum())
+    used, slot = np.unique(grams[at], return_inverse=True)
+    share = np.repeat(times / np.maximum(1, sizes * len(codes)), sizes)
+    return used, np.bincount(slot, share, len(used)).astype(np.float32)
+
+
 def train(texts: list[str], labels: np.ndarray, epochs: int = 20, whole_epochs: int = 3, seed: int = 1) -> ToxicityModel:
     """Train vectors and softmax jointly by AdaGrad on the cross-entropy."""
     rng = np.random.default_rng(seed)
     words = Words(pa.array(texts, pa.large_string()))
-    grams, gram_starts = hashed_ngrams(words.distinct or [""], SHORTEST, LONGEST, BUCKETS)
+    grams, gram_starts = all_hashed_ngrams(words.distinct or [""], SHORTEST, LONGEST, BUCKETS)
     gram_counts = gram_starts[1:] - gram_starts[:-1]
     vectors = rng.normal(0, 0.1, (BUCKETS, DIMENSIONS)).astype(np.float32)
     softmax, bias = rng.normal(0, 0.1, (DIMENSIONS, 2)).astype(np.float32), np.zeros(2, dtype=np.float32)
@@ -77,21 +89,22 @@ def train(texts: list[str], labels: np.ndarray, epochs: int = 20, whole_epochs:
     target = np.eye(2)[labels]
     weight = (np.array([1 - TOXIC_SHARE, TOXIC_SHARE]) / np.maximum(1, np.bincount(labels, minlength=2)))[labels]
     for epoch in range(epochs):
-        if epoch < whole_epochs:
-            starts, size = words.starts[:-1], words.starts[1:] - words.starts[:-1]
-        else:
-            toward = (vectors @ (softmax[:, 1] - softmax[:, 0]))[grams].astype(np.float64)
-            per_word = run_sums(toward, gram_starts) / np.maximum(1, gram_counts)
+        if epoch >= whole_epochs:
+            per_word = averages(vectors @ (softmax[:, 1] - softmax[:, 0]), grams, gram_starts)
             _, starts = best_passages(per_word[words.codes], words.starts)
             size = np.minimum(PASSAGE, words.starts[1:] - starts)
         for part in np.array_split(rng.permutation(len(labels)), max(1, len(labels) // 64)):
-            passage = np.repeat(np.arange(len(part)), size[part])
-            at = np.repeat(starts[part] - starts_of(size[part])[:-1], size[part]) + np.arange(len(passage))
-            code = words.codes[at]
-            gram = take_runs(grams, gram_starts, code)
-            owner = np.repeat(passage, gram_counts[code])
-            divisor = size[part] if epoch < whole_epochs else np.full(len(part), PASSAGE)
-            share = np.repeat(1 / np.maximum(1, gram_counts[code] * divisor[passage]), gram_counts[code])
+            if epoch < whole_epochs:
+                whole = [whole_document(words.codes[words.starts[d] : words.starts[d + 1]], grams, gram_starts) for d in part]
+                gram, share = (np.concatenate(x) for x in zip(*whole))
+                owner = np.repeat(np.arange(len(part)), [len(used) for used, _ in whole])
+            else:
+                passage = np.repeat(np.arange(len(part)), size[part])
+                at = np.repeat(starts[part] - starts_of(size[part])[:-1], size[part]) + np.arange(len(passage))
+                code = words.codes[at]
+                gram = take_runs(grams, gram_starts, code)
+                owner = np.repeat(passage, gram_counts[code])
+                share = np.repeat(1 / np.maximum(1, gram_counts[code] * PASSAGE), gram_counts[code])
             bag = np.stack([np.bincount(owner, share * vectors[gram, d], len(part)) for d in range(DIMENSIONS)], 1)
             logits = bag @ softmax + bias
             odds = np.exp(logits - logits.max(axis=1, keepdims=True))
