@@ -107,7 +107,10 @@ class TextEncoder:
         new = [i for i, ids in enumerate(out) if ids is None]
         for i, ids in zip(new, self._encode_new([keys[i][:-1] if keys[i][-1:] == " " else " " + keys[i] for i in new])):
             out[i] = ids
-        self.recent.update((k, ids) for k, ids in zip(keys, out) if len(k) <= 64)
+        self.recent.update(zip(keys, out))
+        for i in new:
+            if len(keys[i]) > 64:
+                self.recent.pop(keys[i], None)
         if len(self.recent) > self.remembered:
             self.recent, self.older = {}, self.recent
         return out
