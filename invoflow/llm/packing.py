@@ -23,6 +23,8 @@ from invoflow.llm.texts import read_corpus_table, starts_of, stored, text_slices
 from invoflow.llm.token_ids import load_tokenizer, text_encoder
 
 CAPACITY = 4096
+# Words whose ids a worker keeps at least; more would save time, but takes memory beside the pieces.
+REMEMBERED = 150_000
 # Pieces above a part of a sequence are large: they are grouped and composed, not just fitted. Which
 # part and how many groups serve best depends on the lengths, so the best of these plans is kept.
 GROUPINGS = [(1 / 2, 40), (2 / 5, 160), (1 / 3, 160), (1 / 4, 40), (1 / 8, 40)]
@@ -169,7 +171,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, capacity:
     tokenizer = load_tokenizer(tokenizer_path)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, task = text_encoder(tokenizer), TaskContext.get().partitionId()
+        encoder, task = text_encoder(tokenizer, REMEMBERED), TaskContext.get().partitionId()
         seen = np.zeros(capacity + 1, dtype=np.int64)
         for batch in text_slices(batches):
             ids, starts = encoder.encode(batch.column(1))

@@ -144,9 +144,9 @@ class TextEncoder:
 
 
 @functools.lru_cache(maxsize=1)
-def text_encoder(tokenizer_json: str) -> TextEncoder:
+def text_encoder(tokenizer_json: str, remembered: int = 250_000) -> TextEncoder:
     """The encoder of a tokenizer file, kept for the later tasks of a Python worker."""
-    return TextEncoder(tokenizer_json)
+    return TextEncoder(tokenizer_json, remembered)
 
 
 def load_tokenizer(path: str) -> str:
