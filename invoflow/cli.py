@@ -6,6 +6,7 @@
     python -m invoflow interest --lake ROOT --as-of "2025-07-01 00:00:00"
     python -m invoflow changes --lake ROOT --changes PATH --run-id ID
     python -m invoflow stream-changes --lake ROOT --source GLOB --checkpoint PATH
+    python -m invoflow log-state --lake ROOT
     python -m invoflow compact --lake ROOT --run-id ID
 """
 
@@ -18,8 +19,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from invoflow.plans import (
-    accounts, changes, current, dashboards, documents, exposure, finance, lookups, notifications, queues, reads, registers,
-    rollup, search,
+    accounts, changes, current, dashboards, documents, exposure, finance, links, log_state, lookups, notifications, queues,
+    reads, registers, rollup, search,
 )
 from invoflow.schemas import INVOICE_CHANGES
 from invoflow.session import build_session
@@ -76,6 +77,9 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "derive_notifications": changes.derive_notifications_job,
     "party_exposure": exposure.party_exposure_job,
     "advance_aging": exposure.advance_aging_job,
+    "exposure_history": exposure.exposure_history_job,
+    "orphan_invoice_links": links.orphan_invoice_links_job,
+    "partial_number_search": search.partial_number_search_job,
     "account_changes_preview": accounts.apply_account_changes_job,
     "read_marks_preview": reads.mark_notifications_read_job,
 }
@@ -119,6 +123,8 @@ def main(argv: list[str] | None = None) -> None:
     stream.add_argument("--source", required=True)
     stream.add_argument("--checkpoint", required=True)
     stream.add_argument("--continuous", action="store_true")
+    state = sub.add_parser("log-state", help="print per table how many logged changes it doesn't hold yet")
+    state.add_argument("--lake", required=True)
     compact = sub.add_parser("compact")
     compact.add_argument("--lake", required=True)
     compact.add_argument("--run-id", required=True)
@@ -144,6 +150,9 @@ def main(argv: list[str] | None = None) -> None:
     elif args.command == "stream-changes":
         query = start_change_stream(spark, args.source, args.lake, args.checkpoint, available_now=not args.continuous)
         query.awaitTermination()
+    elif args.command == "log-state":
+        for line in log_state.lake_log_state(current.CurrentLake(spark, args.lake)).toJSON().collect():
+            print(line)
     elif args.command == "compact":
         print(json.dumps(current.run_compaction(spark, args.lake, args.run_id)))
 

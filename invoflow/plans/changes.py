@@ -270,7 +270,7 @@ def batch_writes(name: str) -> list[Write]:
     return for_kind(OUTLET_PAYMENT, transaction_writes() if name == "outlet_transactions" else outlet_bill_writes())
 
 
-def _status_gate(changes: DataFrame, other_side_keys: DataFrame) -> DataFrame:
+def status_gate(changes: DataFrame, other_side_keys: DataFrame) -> DataFrame:
     """Drop status changes whose invoice is missing on the other side; other kinds pass."""
     present = other_side_keys.select("key").withColumn("_present", F.lit(True))
     flagged = changes.join(present, changes["invoice_no"] == present["key"], "left").drop("key")
@@ -305,7 +305,7 @@ def batch_fold(
     """
     changes = prepared_changes(invoice_changes, [TERMS, STATUS, PAYMENT, OUTLET_PAYMENT])
     if name in LINE_TABLES:
-        changes = _status_gate(changes, funder_keys if name == "requester_lines" else requester_keys)
+        changes = status_gate(changes, funder_keys if name == "requester_lines" else requester_keys)
     return fold_writes(changes, TABLE_KEYS[name][1], batch_writes(name))
 
 

@@ -1,7 +1,7 @@
-"""Exposure reports on open advances (paid, not closed): per buyer, and aged per branch.
+"""Exposure reports on advances: open ones (paid, not closed) per buyer and aged per branch, and each buyer's history.
 
-Both reduce the open lines to one row per invoice (its smallest-id open line carries the
-invoice-level advance, paid date, buyer, branch and terms), then aggregate. Each step combines
+All reduce the lines to one row per invoice (its smallest-id paid line carries the
+invoice-level advance, dates, buyer, branch and terms), then aggregate. Each step combines
 map-side, so a buyer holding a large share of all lines costs one partial row per task.
 """
 
@@ -9,13 +9,15 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from invoflow.functions.money import as_total
 from invoflow.functions.text import trimmed
 from invoflow.functions.timing import accrual_days, simple_interest
+from invoflow.operators.latest import first_line_values
 from invoflow.plans.finance import days_sql, as_of_literal, is_open, latest_change_time
+from invoflow.schemas import MONEY
 from invoflow.sources.tables import read_table
 
 # Overdue buckets: days past the credit period, as (label, upper bound inclusive).
@@ -68,6 +70,35 @@ def advance_aging(requester_lines: DataFrame, as_of: Column) -> DataFrame:
     )
 
 
+def exposure_history(requester_lines: DataFrame) -> DataFrame:
+    """Per buyer and day with a payment or closing: both amounts, what is outstanding after it, and the peak so far.
+
+    A closing counts on its own day, even if that lies before the payment. Days are summed first, so the
+    running totals of a buyer pass over one row a day, however many invoices it has.
+    """
+    amount = F.coalesce("advance_amount", F.lit(0).cast(MONEY)).alias("advance_amount")
+    lines = requester_lines.where("adv_paid_date IS NOT NULL").select(
+        trimmed("invoice_no").alias("invoice_no"), "id", "party_gst_no", amount, "adv_paid_date", "closing_date")
+    advance = first_line_values(["party_gst_no", "advance_amount", "adv_paid_date", "closing_date"])
+    advances = lines.groupBy("invoice_no").agg(advance.alias("a")).select("a.*")
+    moves = F.array(*[
+        F.struct(F.to_date(date).alias("day"), F.lit(date == "adv_paid_date").alias("paid")) for date in ("adv_paid_date", "closing_date")
+    ])
+    moved = advances.select("party_gst_no", "advance_amount", F.inline(moves)).where("day IS NOT NULL")
+
+    def total(which: Column) -> Column:
+        return as_total(F.sum(F.when(which, F.col("advance_amount")).otherwise(0)))
+
+    days = moved.groupBy("party_gst_no", "day").agg(total(F.col("paid")).alias("paid_amt"), total(~F.col("paid")).alias("closed_amt"))
+    so_far = Window.partitionBy("party_gst_no").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    outstanding = as_total(F.sum(F.col("paid_amt") - F.col("closed_amt")).over(so_far))
+    return days.withColumn("outstanding_amt", outstanding).withColumn("peak_amt", F.max("outstanding_amt").over(so_far))
+
+
+def exposure_history_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return exposure_history(read_table(spark, base_dir, "requester_lines"))
+
+
 def party_exposure_job(spark: SparkSession, base_dir: str, as_of: str | dt.datetime | None = None) -> DataFrame:
     when = as_of if as_of is not None else latest_change_time(spark, base_dir)
     return party_exposure(read_table(spark, base_dir, "requester_lines"), as_of_literal(when))
@@ -108,3 +139,17 @@ SELECT branch_name,
        max(days) AS max_days_outstanding
 FROM aged GROUP BY ALL
 """
+
+EXPOSURE_HISTORY_SQL = """
+WITH adv AS (
+  SELECT party_gst_no, coalesce(advance_amount, 0) AS amt, adv_paid_date, closing_date FROM requester_lines
+  WHERE adv_paid_date IS NOT NULL QUALIFY row_number() OVER (PARTITION BY trim(invoice_no, ' ') ORDER BY id) = 1
+),
+moves AS (
+  SELECT party_gst_no, CAST(adv_paid_date AS DATE) AS day, amt AS paid, 0 AS closed FROM adv
+  UNION ALL SELECT party_gst_no, CAST(closing_date AS DATE), 0, amt FROM adv WHERE closing_date IS NOT NULL
+),
+days AS (SELECT party_gst_no, day, sum(paid) AS paid, sum(closed) AS closed FROM moves GROUP BY ALL),
+running AS (SELECT *, sum(paid - closed) OVER (PARTITION BY party_gst_no ORDER BY day) AS outstanding FROM days)
+SELECT *, max(outstanding) OVER (PARTITION BY party_gst_no ORDER BY day) FROM running
+"""

@@ -3,16 +3,22 @@
 A line matches when the term is a case-insensitive literal substring of the (trimmed) invoice
 number or of the branch name. Matching lines are grouped like the queues, but every group is
 returned and numbered per key, latest invoice date first.
+
+Many partial invoice numbers at once are looked up in a stored index of the numbers instead.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from invoflow.functions.text import contains_term
+from invoflow.functions.text import contains_term, trimmed
 from invoflow.operators.latest import numbered_groups
+from invoflow.operators.substrings import gram_index, store_gram_index, texts_containing
 from invoflow.plans.rollup import with_trimmed
+from invoflow.session import checkpoint_dir
 from invoflow.sources.tables import read_table
 
 REQUESTER_SEARCH_COLUMNS = [
@@ -86,6 +92,32 @@ def funder_search(funder_lines: DataFrame, term: str, code: int | None = None) -
     return numbered_groups(lines, "funder_invoice_no", FUNDER_SEARCH_COLUMNS, where=where)
 
 
+# Characters at the end of a number that people quote.
+QUOTED = 5
+
+
+def quoted_endings(invoice_changes: DataFrame) -> DataFrame:
+    """Last characters of the invoice numbers in change requests, lower-cased, each once; blank ones are left out."""
+    ending = F.lower(F.right(trimmed("invoice_no"), F.lit(QUOTED))).alias("term")
+    return invoice_changes.select(ending).where(F.col("term").rlike(r"(?U)\S")).distinct()
+
+
+def partial_number_search(terms: DataFrame, number_index: DataFrame) -> DataFrame:
+    """All invoices that each partial number could mean: (term, invoice_no).
+
+    ``number_index`` is a ``gram_index`` of the trimmed invoice numbers. Terms lie anywhere in a number, in any case.
+    """
+    return texts_containing(terms, number_index).withColumnRenamed("text", "invoice_no")
+
+
+def partial_number_search_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store an index of the invoice numbers in the shared checkpoint folder and look up all quoted endings."""
+    folder = f"{checkpoint_dir(spark).rstrip('/')}/invoflow-number-index-{uuid.uuid4().hex}"
+    numbers = read_table(spark, base_dir, "requester_lines").select(trimmed("invoice_no").alias("invoice_no"))
+    store_gram_index(gram_index(numbers, "invoice_no"), folder)
+    return partial_number_search(quoted_endings(read_table(spark, base_dir, "invoice_changes")), spark.read.parquet(folder))
+
+
 def requester_search_job(
     spark: SparkSession, base_dir: str, term: str = DEFAULT_TERM, code: int | None = None
 ) -> DataFrame:
@@ -160,3 +192,9 @@ FUNDER_SEARCH_SQL = search_sql(
     "funder_lines", "funder_invoice_no", ["funder_invoice_no", "requester_invoice_no"], FUNDER_SEARCH_COLUMNS,
     "requester_invoice_no", DEFAULT_TERM,
 )
+
+PARTIAL_NUMBER_SEARCH_SQL = r"""
+WITH terms AS (SELECT DISTINCT lower(right(trim(invoice_no, ' '), 5)) AS term FROM invoice_changes),
+numbers AS (SELECT DISTINCT trim(invoice_no, ' ') AS invoice_no FROM requester_lines)
+SELECT term, invoice_no FROM terms JOIN numbers ON contains(lower(invoice_no), term) WHERE regexp_matches(term, '\S')
+"""

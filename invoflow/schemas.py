@@ -124,6 +124,9 @@ INVOICE_CHANGES = _schema(
     "to_bank_details string, transaction_amt money, remarks string, closing_date ts, closing_amt money"
 )
 
+# Which change each published table already holds.
+PUBLISHED_CHANGES = _schema("change_seq bigint, table_name string, published_at ts")
+
 READ_MARKS = _schema("mark_seq bigint, marked_at ts, target string, target_key string, is_read bool")
 
 OUTLET_REMARKS = _schema(
@@ -150,6 +153,7 @@ TABLE_SCHEMAS: dict[str, StructType] = {
     "outlet_transactions": OUTLET_TRANSACTIONS,
     "notifications": NOTIFICATIONS,
     "invoice_changes": INVOICE_CHANGES,
+    "published_changes": PUBLISHED_CHANGES,
     "read_marks": READ_MARKS,
     "outlet_remarks": OUTLET_REMARKS,
     "bank_accounts": BANK_ACCOUNTS,

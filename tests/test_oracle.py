@@ -6,8 +6,8 @@ import pytest
 
 from conftest import assert_same_rows, data_root, duck, spark_rows
 from invoflow.plans import (
-    accounts, changes, current, dashboards, day_end, documents, exposure, finance, history, lookups, notifications,
-    payments, queues, reads, registers, rollup, search,
+    accounts, changes, current, dashboards, day_end, documents, exposure, finance, history, links, log_state, lookups,
+    notifications, payments, queues, reads, registers, rollup, search,
 )
 from invoflow.sources import cleaning
 
@@ -83,6 +83,10 @@ CASES = [
     ("interest_by_month", finance.interest_by_month_job, finance.INTEREST_BY_MONTH_SQL),
     ("advance_payment_reconciliation", payments.advance_payment_reconciliation_job,
      payments.ADVANCE_PAYMENT_RECONCILIATION_SQL),
+    ("change_log_state", log_state.change_log_state_job, log_state.CHANGE_LOG_STATE_SQL),
+    ("exposure_history", exposure.exposure_history_job, exposure.EXPOSURE_HISTORY_SQL),
+    ("orphan_invoice_links", links.orphan_invoice_links_job, links.ORPHAN_INVOICE_LINKS_SQL),
+    ("partial_number_search", search.partial_number_search_job, search.PARTIAL_NUMBER_SEARCH_SQL),
 ]
 
 
