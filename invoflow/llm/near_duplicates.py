@@ -267,11 +267,16 @@ def classified(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
 
 
 def without_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """Keep one row of each class, the one with the smallest ``doc_id``, with all its columns."""
+    """Keep one row of each class, the one with the smallest ``doc_id``, with all its columns.
+
+    Of several rows with that ``doc_id`` and the same text, any one stays.
+    """
     rows = stored(classified(docs, similarity).select("class", F.struct(F.col("doc_id").isNull(), "doc_id", "row").alias("rank")))
     kept = rows.groupBy("class").agg(F.min("rank").alias("kept"))
-    dropped = rows.join(kept, "class").where("rank.row <> kept.row").select(F.col("rank.row").alias("_row")).distinct()
-    return docs.withColumn("_row", row_key()).join(dropped, "_row", "left_anti").dropDuplicates(["_row"]).select(docs.columns)
+    dropped = rows.join(kept, "class").where("rank.row <> kept.row").select(F.col("rank.row").alias("row")).distinct()
+    # Packed into one column, the columns of ``docs`` may have any names.
+    packed = docs.select(row_key().alias("row"), F.struct("*").alias("doc"))
+    return packed.join(dropped, "row", "left_anti").dropDuplicates(["row"]).select("doc.*")
 
 
 def near_duplicate_classes_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -15,6 +15,8 @@ from invoflow.session import checkpoint_dir
 
 # Texts are worked on in slices of about so many bytes, so memory does not follow the batch size.
 SLICE_BYTES = 8 << 20
+# A slice holds at most so many texts, so a text's number in it fits 16 bits.
+SLICE_TEXTS = 1 << 16
 
 
 def read_corpus_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -41,7 +43,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut Arrow batches so that the texts of one slice hold about ``SLICE_BYTES`` (one text at least).
+    """Cut Arrow batches so that the texts of one slice hold about ``SLICE_BYTES`` (one text at least, SLICE_TEXTS at most).
 
     Null texts become empty ones.
     """
@@ -54,6 +56,7 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iter
         while start < len(texts):
             taken = ends[start - 1] if start else 0
             stop = max(start + 1, int(np.searchsorted(ends, taken + SLICE_BYTES, side="right")))
+            stop = min(stop, start + SLICE_TEXTS)
             yield batch.slice(start, stop - start)
             start = stop
 

@@ -64,6 +64,20 @@ def best_passages(values: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, n
     return best, where
 
 
+# Documents whose passages are compared at once in training: what bounds the arrays in between.
+DOCUMENT_BLOCK = 128
+
+
+def toxic_passages(per_word: np.ndarray, words: Words) -> np.ndarray:
+    """Where the passage with the largest sum of ``per_word`` values starts in each document."""
+    found = []
+    for at in range(0, len(words.starts) - 1, DOCUMENT_BLOCK):
+        bounds = words.starts[at : at + DOCUMENT_BLOCK + 1]
+        _, starts = best_passages(per_word[words.codes[bounds[0] : bounds[-1]]], bounds - bounds[0])
+        found.append(starts + bounds[0])
+    return np.concatenate(found)
+
+
 def whole_document(codes: np.ndarray, grams: np.ndarray, gram_starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """N-grams of a document given by its word codes, each once, with their shares of the document's average.
 
@@ -91,7 +105,7 @@ def train(texts: list[str], labels: np.ndarray, epochs: int = 20, whole_epochs:
     for epoch in range(epochs):
         if epoch >= whole_epochs:
             per_word = averages(vectors @ (softmax[:, 1] - softmax[:, 0]), grams, gram_starts)
-            _, starts = best_passages(per_word[words.codes], words.starts)
+            starts = toxic_passages(per_word, words)
             size = np.minimum(PASSAGE, words.starts[1:] - starts)
         for part in np.array_split(rng.permutation(len(labels)), max(1, len(labels) // 64)):
             if epoch < whole_epochs:

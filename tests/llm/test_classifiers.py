@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import os
 import random
+import zlib
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from invoflow.llm import quality, toxicity
-from invoflow.llm.learning import hashed_ngrams, labelled_texts, sampled_by_class
+from invoflow.llm import language, quality, toxicity
+from invoflow.llm.learning import Words, hashed_ngrams, labelled_texts, sampled_by_class
 
 SYLLABLES = ["ba", "ko", "ri", "tel", "mun", "sa", "do", "ver", "lin", "pa"]
 
@@ -52,6 +53,14 @@ def test_passages_match_a_plain_search():
         assert where[i] == a + int(np.argmax(options))
 
 
+def test_passages_of_a_block_are_those_of_each_document(monkeypatch):
+    monkeypatch.setattr(toxicity, "DOCUMENT_BLOCK", 2)
+    words = Words(pa.array(["a b c d e a b", "", "e d", "c", "b a c a d e b a"]))
+    per_word = np.random.default_rng(4).normal(size=len(words.distinct))
+    _, want = toxicity.best_passages(per_word[words.codes], words.starts)
+    assert toxicity.toxic_passages(per_word, words).tolist() == want.tolist()
+
+
 def test_ngrams_depend_only_on_the_word():
     grams, starts = hashed_ngrams(["ab", "", "héllo", "ab"], 3, 6, 1 << 18)
     runs = [grams[a:b].tolist() for a, b in zip(starts[:-1], starts[1:])]
@@ -78,9 +87,32 @@ def test_samples_are_bounded_and_one_row_per_document(spark):
     assert sorted(map(tuple, labelled_texts(docs, marks, "toxic", 9).collect())) == [(1, "b", 1), (2, "", 0)]
 
 
-@pytest.mark.parametrize("job,held", [(toxicity.toxicity_scores_job, 5), (quality.quality_scores_job, 5)])
+def held_out(doc_id, parts, part):
+    return zlib.crc32(str(doc_id).encode()) % parts == part
+
+
+@pytest.mark.parametrize("job,parts,part,table,label,other", [
+    (toxicity.toxicity_scores_job, 5, 0, "labels", "toxic", "1 - toxic"),
+    (quality.quality_scores_job, 5, 0, "labels", "quality", "1 - quality"),
+    (language.document_languages_job, 4, 2, "documents", "lang", "'made up'"),
+])
+def test_labels_of_held_out_documents_are_not_learned(spark, scratch, job, parts, part, table, label, other):
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    for name in ("documents", "labels"):
+        rows = spark.read.parquet(f"{base}/{name}.parquet")
+        if name == table:
+            rows = rows.selectExpr("*", f"if(crc32(string(doc_id)) % {parts} = {part}, {other}, {label}) AS _new").drop(label)
+            rows = rows.withColumnRenamed("_new", label)
+        rows.coalesce(1).write.parquet(f"{scratch}/{name}.parquet")
+    before, after = ({r["doc_id"]: r.asDict() for r in job(spark, folder).collect()} for folder in (base, scratch))
+    assert before == after
+    assert all(r["held_out"] == held_out(doc_id, parts, part) for doc_id, r in before.items())
+    assert len({r["held_out"] for r in before.values()}) == 2
+
+
+@pytest.mark.parametrize("job", [toxicity.toxicity_scores_job, quality.quality_scores_job])
 @pytest.mark.parametrize("tables", ["odd", "sf0.001"])
-def test_every_document_is_scored(spark, job, held, tables):
+def test_every_document_is_scored(spark, job, tables):
     base = os.path.join(os.environ["TEST_DATA_DIR"], tables)
     rows = job(spark, base).toPandas()
     assert len(rows) == spark.read.parquet(f"{base}/documents.parquet").count()

@@ -9,6 +9,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 
+from invoflow.llm import texts as slices
 from invoflow.llm.near_duplicates import (
     COMPONENTS, bag_signatures, classified, connected, near_duplicate_classes_job, shingle_counts, without_near_duplicates,
 )
@@ -124,3 +125,21 @@ def test_odd_tables_and_no_rows(spark):
     docs = spark.read.parquet(f"{base}/documents.parquet")
     assert near_duplicate_classes_job(spark, base).count() == docs.count()
     assert without_near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_columns_may_have_any_names(spark):
+    docs = spark.createDataFrame([(1, "a b", 7, 8), (2, "a b", 9, 9)], "doc_id long, text string, row int, _row int")
+    kept = without_near_duplicates(docs)
+    assert kept.schema == docs.schema and [tuple(r) for r in kept.collect()] == [(1, "a b", 7, 8)]
+
+
+def test_texts_of_one_slice_can_be_numbered(monkeypatch):
+    batch = pa.record_batch({"text": pa.array([str(n) for n in range(70_000)])})
+    parts = list(slices.text_slices([batch]))
+    assert [t for b in parts for t in b["text"].to_pylist()] == batch["text"].to_pylist()
+    assert [len(set(shingle_counts(b["text"])[0])) for b in parts] == [1 << 16, 70_000 - (1 << 16)]
+    # A text larger than a slice stays whole, between its neighbours.
+    monkeypatch.setattr(slices, "SLICE_BYTES", 10)
+    texts = ["abc", None, "x " * 30, "d", "e"]
+    parts = [b["text"].to_pylist() for b in slices.text_slices([pa.record_batch({"text": pa.array(texts)})])]
+    assert parts == [["abc", ""], ["x " * 30], ["d", "e"]]
