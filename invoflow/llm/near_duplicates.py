@@ -21,13 +21,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from invoflow.llm.texts import read_corpus_table, starts_of, stored, text_slices
+from invoflow.llm.texts import give_back_memory, read_corpus_table, starts_of, stored, text_slices
 
 SHINGLE = 5
 SIMILARITY = 0.8
 # 16 bands of 4 components are shared by 99.98 % of the pairs at the least similarity.
 BANDS, ROWS = 16, 4
 COMPONENTS = BANDS * ROWS
+# Bytes of text worked on at once; every word takes many times its size in between.
+SLICE_BYTES = 2 << 20
 # Bands that are paired in the second round: each with those so many places on.
 BAND_STEPS = (1, 2, 3)
 
@@ -106,7 +108,8 @@ def signed(docs: DataFrame) -> DataFrame:
     """Per document: doc_id, row, key, size, shingles (one number for each place in the multiset) and bands."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        give_back_memory()
+        for batch in text_slices(batches, most=SLICE_BYTES):
             text, shingle, count = shingle_counts(batch["text"])
             signature = bag_signatures(text, shingle, count, len(batch))
             bands = np.zeros((len(batch), BANDS), dtype=np.uint64) + np.arange(1, BANDS + 1, dtype=np.uint64)
@@ -124,6 +127,7 @@ def signed(docs: DataFrame) -> DataFrame:
                 "shingles": pa.ListArray.from_arrays(offsets, pa.array(element.view(np.int32))),
                 "bands": pa.ListArray.from_arrays(band_ends, pa.array(bands[filled].reshape(-1).view(np.int64))),
             })
+        give_back_memory()
 
     rows = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),

@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from invoflow.llm.texts import read_corpus_table, starts_of, stored, text_slices, tokenizer_file
+from invoflow.llm.texts import give_back_memory, read_corpus_table, starts_of, stored, text_slices, tokenizer_file
 from invoflow.llm.token_ids import load_tokenizer, text_encoder
 
 CAPACITY = 4096
@@ -196,6 +196,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, capacity:
                 "ids_crc32": pa.array([zlib.crc32(raw[4 * b : 4 * (b + n)]) for b, n in zip(begin, length)], pa.int64()),
                 "task": pa.array(np.full(len(doc), task), pa.int32()), "nth": pa.array(nth),
             })
+        give_back_memory()
 
     source = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     # Stored, because the numbers hold only for the run of the tasks that gave them.

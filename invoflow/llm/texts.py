@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import os
 import uuid
 from collections.abc import Iterator
@@ -42,11 +43,20 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut Arrow batches so that the texts of one slice hold about ``SLICE_BYTES`` (one text at least, SLICE_TEXTS at most).
+def give_back_memory() -> None:
+    """Return freed memory to the system: Python workers stay beside the JVM between tasks, and what they keep adds up."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
 
-    Null texts become empty ones.
+
+def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text", most: int | None = None) -> Iterator[pa.RecordBatch]:
+    """Cut Arrow batches so that the texts of one slice hold about ``most`` bytes, by default ``SLICE_BYTES``.
+
+    A slice has one text at least and SLICE_TEXTS at most. Null texts become empty ones.
     """
+    most = most or SLICE_BYTES
     for batch in batches:
         at = batch.schema.get_field_index(column)
         texts = pc.fill_null(batch.column(at), "")
@@ -55,7 +65,7 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iter
         start = 0
         while start < len(texts):
             taken = ends[start - 1] if start else 0
-            stop = max(start + 1, int(np.searchsorted(ends, taken + SLICE_BYTES, side="right")))
+            stop = max(start + 1, int(np.searchsorted(ends, taken + most, side="right")))
             stop = min(stop, start + SLICE_TEXTS)
             yield batch.slice(start, stop - start)
             start = stop
