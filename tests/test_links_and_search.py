@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 import itertools
+import json
 import random
 
 from pyspark.sql import functions as F
 from rows import money, table, ts
 
+from invoflow.cli import main
 from invoflow.operators import overlap
 from invoflow.operators.substrings import gram_index, store_gram_index, texts_containing
 from invoflow.plans import exposure, links
@@ -87,7 +89,7 @@ def test_exposure_follows_payments_and_closings(spark):
     }
 
 
-def test_log_state_of_a_lake_before_and_after_compaction(spark, scratch):
+def test_log_state_of_a_lake_before_and_after_compaction(spark, scratch, capsys):
     tables = {
         "requester_lines": [{"id": 1, "invoice_no": "A"}, {"id": 2, "invoice_no": "A "}, {"id": 2, "invoice_no": "A "}, {"id": 3, "invoice_no": "B"}],
         "funder_lines": [{"id": 1, "requester_invoice_no": "A"}],
@@ -110,4 +112,6 @@ def test_log_state_of_a_lake_before_and_after_compaction(spark, scratch):
         "outlet_transactions": (0, 0, 0, 0, None), "outlet_bill_lines": (0, 0, 0, 0, None),
     }
     run_compaction(spark, scratch, "second")
-    assert {r["pending_changes"] for r in lake_log_state(CurrentLake(spark, scratch)).collect()} == {0}
+    main(["log-state", "--lake", scratch])
+    printed = [json.loads(line) for line in capsys.readouterr().out.splitlines() if line.startswith("{")]
+    assert [r["pending_changes"] for r in printed] == [0] * 5
