@@ -78,6 +78,24 @@ def test_ranking_separates_prose_from_junk():
     assert (model.score(pa.array(junk[40:])) < quality.GOOD).all()
 
 
+def test_quality_is_learned_from_every_labelled_document(spark):
+    texts = ["Plain words here. " * (i % 7 + 1) if i % 5 else f"{i}|" * (i % 11 + 1) for i in range(9000)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    model = quality.fit_quality(docs, docs.selectExpr("doc_id", "cast(doc_id % 5 > 0 AS int) AS quality"))
+    np.testing.assert_allclose(model.mean, np.mean([quality.text_statistics(t) for t in texts], axis=0), rtol=1e-9)
+    assert ((model.score(pa.array(texts)) >= quality.GOOD) == (np.arange(9000) % 5 > 0)).all()
+
+
+def test_weights_move_as_all_pairs_ask():
+    rng = np.random.default_rng(5)
+    rows, good = rng.normal(size=(60, 3)), np.arange(60) % 3 // 2
+    model = quality.QualityModel(np.zeros(3), np.ones(3), np.array([0.5, -1.0, 0.2]))
+    differences = (rows[good == 1][:, None] - rows[good == 0]).reshape(-1, 3)
+    want = (1 / (1 + np.exp(differences @ model.weights))) @ differences / len(differences) - quality.DECAY * model.weights
+    groups, sums = quality.by_score(model, quality.LEARNING_PARTS)(rows, good)
+    np.testing.assert_allclose(quality.uphill(model.weights, groups, sums), want, atol=0.01)
+
+
 def test_samples_are_bounded_and_one_row_per_document(spark):
     labels = spark.range(4000).selectExpr("id AS doc_id", "cast(id % 10 = 0 AS int) AS toxic")
     sizes = {r[0]: r[1] for r in sampled_by_class(labels, "toxic", 400).groupBy("toxic").count().collect()}
