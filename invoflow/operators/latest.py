@@ -20,6 +20,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from invoflow.functions.money import as_total, sum_present
+from invoflow.session import checkpoint_dir
+
+# Up to so many repeated ids are sent to every task.
+FEW_IDS = 1_000_000
+
 
 def distinct_lines(lines: DataFrame, line_key: str = "id") -> DataFrame:
     """One row per line id.
@@ -33,6 +38,21 @@ def distinct_lines(lines: DataFrame, line_key: str = "id") -> DataFrame:
     return lines.distinct()
 
 
+def without_copies(lines: DataFrame, line_key: str = "id") -> DataFrame:
+    """One row per line id of a stored wide table, like ``distinct_lines``, but shuffling only lines whose id repeats.
+
+    The repeated ids are looked up first, from the id column alone. If they are too many to send to every
+    task, most lines are copies and all are compared.
+    """
+    checkpoint_dir(lines.sparkSession)
+    ids = lines.groupBy(F.col(line_key).alias("_repeated")).count().where("count > 1").select("_repeated").checkpoint()
+    if ids.count() > FEW_IDS:
+        return distinct_lines(lines, line_key)
+    repeats = lines[line_key].eqNullSafe(F.col("_repeated"))
+    once = lines.join(F.broadcast(ids), repeats, "left_anti")
+    return once.unionByName(lines.join(F.broadcast(ids), repeats, "left_semi").distinct())
+
+
 def one_per_line(lines: DataFrame, keys: Sequence[str], values: Sequence[str], line_key: str = "id") -> DataFrame:
     """One row per (keys, line id) carrying the line's ``values``; re-delivered copies collapse.
 

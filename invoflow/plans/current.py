@@ -19,9 +19,11 @@ from pyspark.sql import functions as F
 from invoflow.functions.text import trimmed
 from invoflow.operators.changes import only_newer
 from invoflow.operators.keys import restrict_to_invoices
+from invoflow.operators.latest import without_copies
 from invoflow.plans.changes import (
     BATCH_TABLES,
     DERIVE_NOTIFICATIONS_SQL,
+    LINE_TABLES,
     TABLE_KEYS,
     apply_fold,
     batch_fold,
@@ -138,7 +140,10 @@ class CurrentLake:
             return self.published(name)
         if name == "notifications":
             return self._notifications()
-        return apply_fold(name, self.published(name), self._fold(name), unique=self._has(name, APPLIED))
+        table = self.published(name)
+        if name in LINE_TABLES and not self._has(name, APPLIED):
+            table = without_copies(table)
+        return apply_fold(name, table, self._fold(name), unique=True)
 
     def _fold(self, name: str) -> DataFrame:
         """The pending writes to table ``name``, one row per invoice, without those that came too late."""

@@ -8,6 +8,7 @@ import pytest
 from rows import money, table, ts
 
 from invoflow.cli import main
+from invoflow.operators import latest
 from invoflow.plans import current, day_end, finance, rollup
 from invoflow.plans.current import CurrentLake
 from invoflow.sources import cleaning, lake
@@ -127,6 +128,25 @@ def test_rewriting_unique_tables_shuffles_no_whole_lines(spark, root):
         assert "Aggregate" not in line or "party_address" not in line
 
 
+def test_first_rewriting_shuffles_whole_lines_once(spark, root):
+    lines = table(spark, "requester_lines", [{"id": i, "invoice_no": "A", "request_id": 1} for i in (1, 2, 2)])
+    lake.publish(spark, root, "anew", {"requester_lines": lines})
+    current.log_changes(root, table(spark, "invoice_changes", [change(1, request_id=3)]))
+    changed = CurrentLake(spark, root).table("requester_lines")
+    assert sorted((r["id"], r["request_id"]) for r in changed.collect()) == [(1, 3), (2, 3)]
+    plan = changed._jdf.queryExecution().optimizedPlan().toString().split("\n")
+    compared = [i for i, line in enumerate(plan) if "Aggregate [" in line and "party_address" in line]
+    assert compared and all("Join LeftSemi" in plan[i + 1] for i in compared)
+
+
+@pytest.mark.parametrize("few", [0, 1_000_000])
+def test_copies_go_whatever_their_number(spark, monkeypatch, few):
+    monkeypatch.setattr(latest, "FEW_IDS", few)
+    rows = [(1, "a"), (1, "a"), (2, "b"), (3, "c"), (3, "c"), (3, "c"), (None, "d"), (None, "d"), (None, "e")]
+    lines = spark.createDataFrame(rows, "id long, text string")
+    assert sorted(map(str, latest.without_copies(lines).collect())) == sorted(map(str, lines.distinct().collect()))
+
+
 def test_marks_survive_late_changes_and_yield_to_new_ones(spark, root):
     current.run_change_batch(spark, root, table(spark, "invoice_changes", [change(5, request_id=2)]), "batch")
     rollup.run_ineligible_marking(spark, root, "mark")
