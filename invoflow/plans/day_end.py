@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from invoflow.functions.text import trimmed
 from invoflow.operators.keys import restrict_to_invoices
-from invoflow.operators.latest import latest_groups
+from invoflow.operators.latest import latest_groups, without_copies
 from invoflow.plans.changes import (
     BATCH_TABLES,
     LINE_TABLES,
@@ -35,10 +35,14 @@ QUEUE_KEY = ["request_id", "invoice_no"]
 QUEUE_TABLE, QUEUE_CHANGES = "requester_work_queues", "requester_work_queue_changes"
 
 
-def requester_work_queues(requester_lines: DataFrame) -> DataFrame:
-    """All requester queues at once: per advance code and invoice the latest group with its totals."""
+def requester_work_queues(requester_lines: DataFrame, line_key: str | None = "id") -> DataFrame:
+    """All requester queues at once: per advance code and invoice the latest group with its totals.
+
+    ``line_key=None`` says that the lines hold no copies.
+    """
     lines = with_trimmed(requester_lines, "invoice_no")
-    return latest_groups(lines, QUEUE_KEY, REQUESTER_QUEUE_COLUMNS, where=F.col("request_id").isNotNull())
+    is_queued = F.col("request_id").isNotNull()
+    return latest_groups(lines, QUEUE_KEY, REQUESTER_QUEUE_COLUMNS, where=is_queued, line_key=line_key)
 
 
 def run_day_end(
@@ -62,7 +66,9 @@ def run_day_end(
 
 def day_end_work_queues(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     """The work queues of one day end, by code and newest request first."""
-    queues = requester_work_queues(PublishedTables(spark, paths).table("requester_lines"))
+    lines = PublishedTables(spark, paths).table("requester_lines")
+    lines = without_copies(lines.select("id", "gross_amount", "igst_amount", *REQUESTER_QUEUE_COLUMNS))
+    queues = requester_work_queues(lines, line_key=None)
     return queues.orderBy("request_id", F.col("request_date").desc_nulls_last(), "invoice_no")
 
 
