@@ -99,6 +99,20 @@ def apply_folded(
     return joined.withColumns(updates).select(*table.columns)
 
 
+# Folded changes of up to so many keys are sent to every task.
+FEW_KEYS = 20_000
+
+
+def joined_unsorted(folded: DataFrame) -> DataFrame:
+    """Checkpointed ``folded`` changes, marked so that a wide table joined to them is never sorted.
+
+    Few changes are sent to every task, and the table stays where it is. Otherwise the table is shuffled
+    by key, and each task looks its rows up in the changes of its keys: one row per key, so a key with
+    very many table rows takes no more memory than any other.
+    """
+    return folded.hint("broadcast" if folded.count() <= FEW_KEYS else "shuffle_hash")
+
+
 def only_newer(folded: DataFrame, key: str, last_writes: DataFrame) -> DataFrame:
     """Drop from ``folded`` the writes to columns that a later change has already written.
 

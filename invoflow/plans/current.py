@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from invoflow.functions.text import trimmed
-from invoflow.operators.changes import only_newer
+from invoflow.operators.changes import joined_unsorted, only_newer
 from invoflow.operators.keys import restrict_to_invoices
 from invoflow.operators.latest import without_copies
 from invoflow.plans.changes import (
@@ -143,15 +143,19 @@ class CurrentLake:
         table = self.published(name)
         if name in LINE_TABLES and not self._has(name, APPLIED):
             table = without_copies(table)
-        return apply_fold(name, table, self._fold(name), unique=True)
+        return apply_fold(name, table, joined_unsorted(self._fold(name)), unique=True)
 
     def _fold(self, name: str) -> DataFrame:
-        """The pending writes to table ``name``, one row per invoice, without those that came too late."""
+        """The pending writes to table ``name``, one row per invoice, without those that came too late.
+
+        They are folded once for all uses.
+        """
         if name not in self._folds:
             folded = batch_fold(name, self.pending(name), *self.sides(name))
             if self._has(name, LAST_WRITES):
                 folded = only_newer(folded, TABLE_KEYS[name][1], self._last_writes(name))
-            self._folds[name] = folded
+            checkpoint_dir(self.spark)
+            self._folds[name] = folded.checkpoint()
         return self._folds[name]
 
     def _last_writes(self, name: str) -> DataFrame:

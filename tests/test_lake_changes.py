@@ -8,7 +8,7 @@ import pytest
 from rows import money, table, ts
 
 from invoflow.cli import main
-from invoflow.operators import latest
+from invoflow.operators import changes, latest
 from invoflow.plans import current, day_end, finance, rollup
 from invoflow.plans.current import CurrentLake
 from invoflow.sources import cleaning, lake
@@ -63,6 +63,22 @@ def test_batches_and_stream_keep_sequence_order(spark, root):
     assert codes(spark, root) == {"A": 2}
 
 
+@pytest.mark.parametrize("few, join", [(0, "ShuffledHashJoin"), (10, "BroadcastHashJoin")])
+def test_lines_are_not_sorted_to_apply_changes(spark, root, monkeypatch, few, join):
+    monkeypatch.setattr(changes, "FEW_KEYS", few)
+    load(spark, root, ["A", "B"])
+    current.log_changes(root, table(spark, "invoice_changes", [change(1, request_id=2), change(2, request_id=3)]))
+    automatic = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        lines = CurrentLake(spark, root).table("requester_lines")
+        plan = lines._jdf.queryExecution().executedPlan().toString()
+        assert join in plan and "SortMergeJoin" not in plan
+        assert {r["invoice_no"]: r["request_id"] for r in lines.collect()} == {"A": 3, "B": 1}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", automatic)
+
+
 def test_invoices_loaded_later_accept_changes(spark, root):
     current.log_changes(root, table(spark, "invoice_changes", [change(1, request_id=3)]))
     load(spark, root, ["A", "B"])
