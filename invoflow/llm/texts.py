@@ -44,7 +44,8 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 def give_back_memory() -> None:
-    """Return freed memory to the system: Python workers stay beside the JVM between tasks, and what they keep adds up."""
+    """Return freed memory to the system: Python processes stay beside the JVM between tasks and after training,
+    and what they keep adds up."""
     pa.default_memory_pool().release_unused()
     trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
     if trim:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from invoflow.llm.learning import Words, all_hashed_ngrams, averages, labelled_texts, remainder, scored
-from invoflow.llm.texts import read_corpus_table, starts_of, take_runs
+from invoflow.llm.texts import give_back_memory, read_corpus_table, starts_of, take_runs
 
 # Documents of each label that training takes at most.
 TRAINING_DOCUMENTS = 2000
@@ -141,7 +141,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     rows = labelled_texts(docs, labels, "toxic", TRAINING_DOCUMENTS).orderBy("doc_id").toPandas()
     if not len(rows):
         return ToxicityModel(np.zeros(BUCKETS), 0.0)
-    return train(rows["text"].tolist(), rows["label"].to_numpy().clip(0, 1))
+    labels = rows["label"].to_numpy().clip(0, 1)
+    model = train(rows.pop("text").tolist(), labels)
+    # Training leaves far more memory behind than the model takes; later steps need it.
+    del rows
+    give_back_memory()
+    return model
 
 
 def toxicity_scores_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -42,6 +42,16 @@ def test_unseen_spellings_in_long_texts_are_found():
     assert (model.score(pa.array([*clean, "", None])) < 0.5).all()
 
 
+def test_memory_of_training_is_given_back(spark, monkeypatch):
+    steps = []
+    train = toxicity.train
+    monkeypatch.setattr(toxicity, "train", lambda *a: steps.append("train") or train(*a))
+    monkeypatch.setattr(toxicity, "give_back_memory", lambda: steps.append("give back"), raising=False)
+    docs = spark.createDataFrame([(1, "a fine day"), (2, "zwurgful quoxhead")], "doc_id long, text string")
+    toxicity.fit_toxicity(docs, spark.createDataFrame([(1, 0), (2, 1)], "doc_id long, toxic int"))
+    assert steps == ["train", "give back"]
+
+
 def test_passages_match_a_plain_search():
     rng = np.random.default_rng(3)
     sizes = [0, 1, 2, 3, 4, 50, 0]
